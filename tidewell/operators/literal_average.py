@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.numeric import present
+from tidewell.session import ship_package
 
 # Halvings that take any finite double to 0 are at most 1023 + 1074 + 2; entry delays lie below.
 MAX_DELAY = 2100
@@ -159,6 +160,7 @@ def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def literal_average(readings: DataFrame, order_cols: list[str], num_partitions: int | None = None) -> DataFrame:
     """Final literal-rule average per device, readings folded in ``order_cols`` order."""
+    ship_package(readings.sparkSession)
     rows = readings.where(F.col("device_id").isNotNull() & present(F.col("reading_value"))).select(
         "device_id", "reading_value", *order_cols
     )

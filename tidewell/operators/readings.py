@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewell.functions.time import event_day, event_time, floor_seconds
+from tidewell.functions.time import event_day, event_time, floor_seconds, truncate_to, utc_day
 from tidewell.operators.ordered import OrderedGroups
 from tidewell.operators.sensor import ANOMALY_THRESHOLD, is_complete
 
@@ -78,7 +78,7 @@ def hot_devices(decoded: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def message_throughput(messages: DataFrame) -> DataFrame:
-    return messages.groupBy("topic", "partition", F.date_trunc("minute", "msg_ts").alias("minute")).agg(
+    return messages.groupBy("topic", "partition", truncate_to("msg_ts", 60).alias("minute")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("bigint").alias("bytes"),
     )
@@ -88,7 +88,7 @@ def late_event_report(decoded: DataFrame) -> DataFrame:
     lateness = floor_seconds("msg_ts") - F.col("timestamp")
     return (
         decoded.where(is_complete())
-        .select(F.to_date("msg_ts").alias("day"), lateness.alias("lateness"))
+        .select(utc_day("msg_ts").alias("day"), lateness.alias("lateness"))
         .groupBy("day")
         .agg(
             F.count(F.lit(1)).alias("readings"),

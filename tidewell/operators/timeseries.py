@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def trailing_range(points: DataFrame, as_of: dt.datetime, hours: int = 24, measurement: str | None = None) -> DataFrame:
     """Points with ``as_of - hours <= time < as_of``; the date bounds prune whole partitions."""
-    end = as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    end = as_of.astimezone(dt.timezone.utc) if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)
     start = end - dt.timedelta(hours=hours)
     cond = (F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end))
     if "date" in points.columns:

@@ -108,3 +108,130 @@ def snapshot_readback(spark: SparkSession, data_dir: str, run_ts: dt.datetime =
     source = order_extract(spark, data_dir)
     snapshot_source(source, zone, run_ts)
     return read_snapshot(spark, zone, "orders", run_ts, source.columns)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names), used by the tests to
+# check the queries above. Casting rules spelled out in SQL: trim spaces/tabs, integers as an
+# optional sign and digits with a dropped fraction, amounts as plain decimals.
+# ---------------------------------------------------------------------------------------------
+
+TYPED_ORDERS_SQL = r"""
+SELECT
+  CASE WHEN regexp_matches(t_id, '^[+-]?[0-9]+(\.[0-9]*)?$') THEN TRY_CAST(regexp_extract(t_id, '^([+-]?[0-9]+)', 1) AS BIGINT) END AS order_id,
+  CASE WHEN regexp_matches(t_cu, '^[+-]?[0-9]+(\.[0-9]*)?$') THEN TRY_CAST(regexp_extract(t_cu, '^([+-]?[0-9]+)', 1) AS BIGINT) END AS customer_id,
+  CASE WHEN regexp_matches(t_am, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN TRY_CAST(t_am AS DOUBLE) END AS amount,
+  order_date
+FROM (
+  SELECT regexp_replace(order_id, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS t_id,
+         regexp_replace(customer_id, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS t_cu,
+         regexp_replace(amount, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS t_am,
+         order_date
+  FROM order_extract
+) AS x
+"""
+
+CLEAN_ORDERS_SQL = f"""
+WITH typed AS ({TYPED_ORDERS_SQL}),
+gate AS (
+  SELECT count_if(order_id IS NULL) = 0 AND count_if(customer_id < 1) = 0 AND count_if(amount < 0.01) = 0 AS ok FROM typed
+),
+survivor AS (
+  SELECT order_id,
+         first(struct_pack(customer_id := customer_id, amount := amount, order_date := order_date)
+               ORDER BY customer_id NULLS FIRST, amount NULLS FIRST, order_date NULLS FIRST) AS r
+  FROM typed GROUP BY order_id
+)
+SELECT order_id, r.customer_id AS customer_id, coalesce(r.amount, 0.0) AS amount, r.order_date AS order_date,
+       TIMESTAMP '2026-04-01 00:00:00' AS processed_timestamp
+FROM survivor, gate WHERE gate.ok
+"""
+
+CAST_ORDER_COLUMNS_SQL = TYPED_ORDERS_SQL
+
+ORDERS_ETL_SQL = CLEAN_ORDERS_SQL
+
+CUSTOMER_TOTALS_SQL = f"""
+WITH clean AS ({CLEAN_ORDERS_SQL})
+SELECT customer_id, CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS total_spent, count(*) AS order_count
+FROM clean GROUP BY customer_id
+"""
+
+DAILY_ORDER_REVENUE_SQL = f"""
+WITH clean AS ({CLEAN_ORDERS_SQL})
+SELECT CASE WHEN regexp_matches(substr(order_date, 1, 10), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+            THEN TRY_CAST(substr(order_date, 1, 10) AS DATE) END AS order_day,
+       count(*) AS orders, CAST(sum(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS revenue
+FROM clean GROUP BY 1
+"""
+
+CUSTOMER_SPEND_SUMMARY_SQL = f"""
+WITH totals AS ({CUSTOMER_TOTALS_SQL})
+SELECT t.customer_id, c.customer_name, c.join_date, t.total_spent, t.order_count
+FROM totals t LEFT JOIN customers c ON c.customer_id = t.customer_id
+WHERE t.customer_id IS NOT NULL
+"""
+
+ORPHAN_ORDERS_SQL = f"""
+WITH clean AS ({CLEAN_ORDERS_SQL})
+SELECT order_id, customer_id FROM clean
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers)
+"""
+
+ORDER_COUNT_AUDIT_SQL = f"""
+WITH typed AS ({TYPED_ORDERS_SQL})
+SELECT count(*) AS extracted_rows,
+       count_if(order_id IS NULL) AS null_order_id_rows,
+       count(DISTINCT order_id) AS distinct_orders,
+       count(*) - count_if(order_id IS NULL) - count(DISTINCT order_id) AS repeated_rows,
+       count_if(amount IS NULL) AS null_amount_rows
+FROM typed
+"""
+
+DUPLICATE_ORDER_IDS_SQL = f"""
+WITH typed AS ({TYPED_ORDERS_SQL}),
+versions AS (
+  SELECT order_id, customer_id, amount, order_date, count(*) AS n
+  FROM typed WHERE order_id IS NOT NULL GROUP BY ALL
+)
+SELECT order_id, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS distinct_versions
+FROM versions GROUP BY order_id HAVING sum(n) > 1
+"""
+
+ORDERS_SUITE_REPORT_SQL = f"""
+WITH typed AS ({TYPED_ORDERS_SQL}),
+c AS (
+  SELECT count(*) AS n,
+         count_if(order_id IS NULL) AS id_null,
+         count_if(amount IS NULL OR isnan(amount)) AS am_null,
+         count_if(customer_id IS NULL) AS cu_null,
+         count_if(amount IS NOT NULL AND NOT isnan(amount) AND (amount < 0.01 OR amount > 9999999)) AS am_out,
+         count_if(customer_id IS NOT NULL AND (customer_id < 1 OR customer_id > 9999999)) AS cu_out,
+         count_if(customer_id IS NOT NULL AND customer_id < 1) AS cu_low,
+         count_if(amount IS NOT NULL AND NOT isnan(amount) AND amount < 0.01) AS am_low
+  FROM typed
+)
+SELECT * FROM (
+  SELECT 'orders_extract' AS suite, 1 AS rule_order, 'order_id_not_null' AS rule, id_null = 0 AS success, n AS element_count, id_null AS unexpected_count, id_null AS missing_count FROM c
+  UNION ALL SELECT 'orders_extract', 2, 'amount_between', am_out = 0, n, am_out, am_null FROM c
+  UNION ALL SELECT 'orders_raw', 1, 'order_id_not_null', id_null = 0, n, id_null, id_null FROM c
+  UNION ALL SELECT 'orders_raw', 2, 'amount_between', am_out = 0, n, am_out, am_null FROM c
+  UNION ALL SELECT 'orders_raw', 3, 'customer_id_between', cu_out = 0, n, cu_out, cu_null FROM c
+  UNION ALL SELECT 'orders_typed', 1, 'order_id_not_null', id_null = 0, n, id_null, id_null FROM c
+  UNION ALL SELECT 'orders_typed', 2, 'customer_id_min', cu_low = 0, n, cu_low, cu_null FROM c
+  UNION ALL SELECT 'orders_typed', 3, 'amount_min', am_low = 0, n, am_low, am_null FROM c
+) AS r
+"""
+
+SNAPSHOT_INGEST_SQL = f"""
+SELECT rule_order, rule, success, element_count, unexpected_count, missing_count
+FROM ({ORDERS_SUITE_REPORT_SQL}) AS r WHERE suite = 'orders_raw'
+"""
+
+SNAPSHOT_READBACK_SQL = "SELECT order_id, customer_id, amount, order_date FROM order_extract"
+
+BI_ORDERS_EXTRACT_SQL = f"""
+WITH clean AS ({CLEAN_ORDERS_SQL})
+SELECT order_id, customer_id, CAST(CAST(round(amount, 2) AS DECIMAL(10,2)) AS DOUBLE) AS amount, processed_timestamp
+FROM clean
+"""

@@ -17,6 +17,7 @@ def local_session(app_name: str = "tidewell", cores: int | str = "*", shuffle_pa
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -58,5 +59,27 @@ def utc_session_check(spark: SparkSession) -> None:
         raise ValueError(f"session time zone must be UTC, found {zone!r}")
 
 
-def env_flag(name: str, default: str = "") -> str:
-    return os.environ.get(name, default)
+_SHIPPED_KEY = "spark.tidewell.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Operators that run pandas code on executors reference their functions by module; when the
+    package is not installed on the executors, a zip of it is distributed with ``addPyFile``.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    import zipfile
+
+    here = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tidewell-pkg-")
+    archive = os.path.join(staging, "tidewell.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(here):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(here)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "true")

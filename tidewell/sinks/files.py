@@ -14,6 +14,7 @@ CSV_WRITE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timeZone": "UTC",
 }
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewell.functions.time import event_time
+from tidewell.functions.time import event_day, event_time
 from tidewell.operators.sensor import decode_messages, has_device_and_reading
 from tidewell.streaming.runner import file_sink
 
@@ -30,7 +30,8 @@ def to_documents(decoded: DataFrame, now_s: int) -> DataFrame:
 
 def to_points(decoded: DataFrame, now_s: int, measurement: str = MEASUREMENT) -> DataFrame:
     """One point per kept message; ``msg_ts`` is kept to resolve repeated points (last write wins)."""
-    t = event_time(F.coalesce("timestamp", F.lit(int(now_s))))
+    seconds = F.coalesce("timestamp", F.lit(int(now_s)))
+    t = event_time(seconds)
     return decoded.where(has_device_and_reading()).select(
         "partition", "offset",
         F.lit(measurement).alias("measurement"),
@@ -39,7 +40,7 @@ def to_points(decoded: DataFrame, now_s: int, measurement: str = MEASUREMENT) ->
         F.col("reading_value").alias("value"),
         t.alias("time"),
         "msg_ts",
-        F.to_date(t).alias("date"),
+        event_day(seconds).alias("date"),
     )
 
 
