@@ -147,3 +147,111 @@ def timeseries_export(spark: SparkSession, data_dir: str, now: dt.datetime = DEF
     if not table.isEmpty():
         export_single_csv(table, f"{out}/export/iot_data/iot_data_{stamp(now)}.csv")
     return table
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), used by the tests. Run time 2026-04-01 00:00 UTC (1775001600 s),
+# as_of 2026-03-31 00:00 UTC (1774915200 s).
+# ---------------------------------------------------------------------------------------------
+
+from tidewell.plans.sensor import COMPLETE_READINGS_SQL, DECODED_MESSAGES_SQL, VALID_READINGS_SQL
+
+SENSOR_ANOMALY_STREAM_SQL = f"""
+SELECT partition, "offset", event_id, "timestamp", device_id, reading_value FROM ({VALID_READINGS_SQL}) AS v WHERE reading_value > 70.0
+"""
+
+CLEAN_READINGS_STREAM_SQL = f"""
+SELECT partition, "offset", event_id, "timestamp", device_id, reading_value FROM ({VALID_READINGS_SQL}) AS v
+"""
+
+SENSOR_QUARANTINE_SQL = f"""
+SELECT partition, "offset", event_id, "timestamp", device_id, reading_value,
+       CASE WHEN "timestamp" < 1 THEN 'timestamp_min' WHEN device_id < 1 THEN 'device_id_min' ELSE 'reading_value_between' END AS failed_rule
+FROM ({COMPLETE_READINGS_SQL}) AS c
+WHERE "timestamp" < 1 OR device_id < 1 OR isnan(reading_value) OR reading_value < 0 OR reading_value > 100
+"""
+
+EVENT_DEDUP_STREAM_SQL = f"""
+SELECT r.partition, r."offset", event_id, r."timestamp", r.device_id, r.reading_value FROM (
+  SELECT event_id, arg_min(struct_pack(partition := partition, "offset" := "offset", "timestamp" := "timestamp",
+                                       device_id := device_id, reading_value := reading_value),
+                           (msg_ts, partition, "offset")) AS r
+  FROM ({COMPLETE_READINGS_SQL}) AS c GROUP BY event_id
+) AS x
+"""
+
+DEVICE_HOURLY_STATS_STREAM_SQL = f"""
+SELECT device_id, make_timestamp(("timestamp" // 3600) * 3600 * 1000000) AS window_start, count(*) AS readings,
+       avg(reading_value) AS avg_reading, min(reading_value) AS min_reading, max(reading_value) AS max_reading
+FROM ({VALID_READINGS_SQL}) AS v GROUP BY ALL
+"""
+
+_USABLE_READINGS_SQL = f"""
+SELECT * FROM ({DECODED_MESSAGES_SQL}) AS d WHERE device_id IS NOT NULL AND reading_value IS NOT NULL AND NOT isnan(reading_value)
+"""
+
+DEVICE_FEATURE_STREAM_SQL = f"""
+SELECT device_id,
+       list_reduce(list_prepend(0.0, list(reading_value ORDER BY msg_ts, partition, "offset")), lambda a, x: (a + x) / 2) AS avg_reading,
+       greatest(0.0, max(reading_value)) AS max_reading,
+       arg_max(coalesce("timestamp", 0), (msg_ts, partition, "offset")) AS "timestamp"
+FROM ({_USABLE_READINGS_SQL}) AS u GROUP BY device_id
+"""
+
+DEVICE_AVERAGE_LITERAL_SQL = f"""
+SELECT device_id,
+       list_reduce(list_prepend(0.0, list(reading_value ORDER BY msg_ts, partition, "offset")),
+                   lambda a, x: CASE WHEN a = 0 THEN x / 2 ELSE a / 2 END) AS avg_reading
+FROM ({_USABLE_READINGS_SQL}) AS u GROUP BY device_id
+"""
+
+_CURRENT_FEATURES_SQL = """
+SELECT device_id, CAST(r.a AS DOUBLE) AS avg_reading, CAST(r.m AS DOUBLE) AS max_reading FROM (
+  SELECT device_id, arg_max(struct_pack(a := avg_reading, m := max_reading), ("timestamp", created_ts)) AS r
+  FROM feature_rows GROUP BY device_id
+) AS x
+"""
+
+_ENRICHED_SQL = f"""
+SELECT d.partition, d."offset", d.msg_ts, d.device_id, d.reading_value AS original_reading,
+       CASE WHEN f.max_reading IS NOT NULL AND f.max_reading <> 0 THEN round_even(d.reading_value / f.max_reading * 10000, 0) / 10000 END AS normalized_reading,
+       f.avg_reading
+FROM ({DECODED_MESSAGES_SQL}) AS d LEFT JOIN ({_CURRENT_FEATURES_SQL}) AS f ON f.device_id = d.device_id
+WHERE d.device_id IS NOT NULL AND d.reading_value IS NOT NULL
+"""
+
+FEATURE_ENRICHMENT_STREAM_SQL = f"""
+SELECT partition, "offset", device_id, original_reading, normalized_reading, avg_reading FROM ({_ENRICHED_SQL}) AS e
+"""
+
+READINGS_ABOVE_STORED_MAX_SQL = f"""
+SELECT device_id, count(*) AS records, max(normalized_reading) AS max_normalized
+FROM ({_ENRICHED_SQL}) AS e WHERE normalized_reading IS NOT NULL AND NOT isnan(normalized_reading) AND normalized_reading > 1
+GROUP BY device_id
+"""
+
+ENRICHED_BACKLOG_READ_SQL = f"""
+SELECT seq, (SELECT count(*) FROM ({_ENRICHED_SQL}) AS c) AS backlog, device_id, original_reading, normalized_reading, avg_reading FROM (
+  SELECT *, row_number() OVER (ORDER BY msg_ts, partition, "offset") AS seq FROM ({_ENRICHED_SQL}) AS e
+) AS r WHERE seq = 1
+"""
+
+DOCUMENT_ARCHIVE_SQL = f"""
+SELECT device_id, reading_value, coalesce("timestamp", 1775001600) AS "timestamp"
+FROM ({DECODED_MESSAGES_SQL}) AS d WHERE device_id IS NOT NULL AND reading_value IS NOT NULL
+"""
+
+SENSOR_POINTS_SQL = f"""
+SELECT partition, "offset", 'sensor_readings' AS measurement, CAST(device_id AS VARCHAR) AS device_id, 'reading_value' AS field,
+       reading_value AS value, make_timestamp(coalesce("timestamp", 1775001600) * 1000000) AS time
+FROM ({DECODED_MESSAGES_SQL}) AS d WHERE device_id IS NOT NULL AND reading_value IS NOT NULL
+"""
+
+TIMESERIES_EXPORT_SQL = f"""
+SELECT 'sensor_readings' AS measurement, CAST(device_id AS VARCHAR) AS device_id, make_timestamp(t * 1000000) AS time,
+       arg_max(reading_value, (msg_ts, partition, "offset")) AS reading_value
+FROM (SELECT *, coalesce("timestamp", 1775001600) AS t FROM ({DECODED_MESSAGES_SQL}) AS d
+      WHERE device_id IS NOT NULL AND reading_value IS NOT NULL) AS p
+WHERE t >= 1774915200 - 86400 AND t < 1774915200
+GROUP BY device_id, t
+"""

@@ -64,3 +64,19 @@ def run_training(spark: SparkSession, rows: DataFrame, runs_dir: str, experiment
 
 def train_device_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_training(spark, training_set(spark, data_dir), run_dir(spark, "training"))
+
+
+# Reference SQL (DuckDB), used by the tests.
+
+TRAINING_SET_SQL = """
+WITH f AS (
+  SELECT device_id, CAST(r.a AS DOUBLE) AS avg_reading, CAST(r.m AS DOUBLE) AS max_reading FROM (
+    SELECT device_id, arg_max(struct_pack(a := avg_reading, m := max_reading), ("timestamp", created_ts)) AS r
+    FROM feature_rows GROUP BY device_id
+  ) AS x
+)
+SELECT l.device_id, f.avg_reading, f.max_reading, l.label
+FROM device_labels l JOIN f ON f.device_id = l.device_id
+WHERE l.label IS NOT NULL AND NOT isnan(l.label) AND f.avg_reading IS NOT NULL AND NOT isnan(f.avg_reading)
+  AND f.max_reading IS NOT NULL AND NOT isnan(f.max_reading)
+"""
