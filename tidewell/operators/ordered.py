@@ -8,7 +8,8 @@ over many partitions. Each partition holds one contiguous *segment* of a group;
 groups + partitions rows) carries values across segment borders.
 
 The order columns must make the order total within a group (add a unique tie-breaker such as
-the message position), so every recomputation of a partition numbers its rows the same way.
+the message position). The partition count defaults to ``spark.sql.shuffle.partitions``; size
+it so a partition fits an executor's memory at the target scale.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewell.session import run_dir
+from tidewell.sinks import fs
+
 PID, MID = "_pid", "_mid"
 
 
@@ -25,11 +29,16 @@ class OrderedGroups:
     def __init__(self, df: DataFrame, group_cols: list[str], order_cols: list[Column | str], num_partitions: int | None = None):
         self.group_cols = list(group_cols)
         keys = [F.col(c) for c in self.group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
-        if num_partitions:
-            ordered = df.repartitionByRange(num_partitions, *keys).sortWithinPartitions(*keys)
-        else:
-            ordered = df.orderBy(*keys)
-        self.df = ordered.withColumn(PID, F.spark_partition_id()).withColumn(MID, F.monotonically_increasing_id())
+        spark = df.sparkSession
+        n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        tagged = ordered.withColumn(PID, F.spark_partition_id()).withColumn(MID, F.monotonically_increasing_id())
+        # Range bounds come from sampling, so two evaluations of the sort could cut segments
+        # differently. The tagged rows are written once to the shared work folder and every
+        # later step reads that copy; this also cuts the lineage.
+        self._staging = run_dir(spark, "ordered-scan")
+        tagged.write.parquet(self._staging)
+        self.df = spark.read.parquet(self._staging)
 
     # -- windows -------------------------------------------------------------------------
     def _seg_window(self):
@@ -110,3 +119,7 @@ class OrderedGroups:
 
     def result(self) -> DataFrame:
         return self.df.drop(PID, MID)
+
+    def release(self) -> None:
+        """Remove the staged copy once every result built from it has been written."""
+        fs.remove_own(self.df.sparkSession, self._staging)

@@ -25,10 +25,12 @@ ARRIVAL_ORDER = ["msg_ts", "partition", "offset"]
 FEATURE_SCHEMA = "device_id bigint, avg_reading double, max_reading double, timestamp bigint"
 
 
-def fold_batch(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """New feature rows of the devices seen in ``batch``, continuing from ``previous``."""
+def fold_batch(batch: DataFrame, previous: DataFrame | None) -> tuple[DataFrame, OrderedGroups]:
+    """New feature rows of the devices seen in ``batch``, continuing from ``previous`` (and the
+    ordered scan whose staged copy can be released once the rows are written)."""
     rows = batch.select("device_id", "reading_value", F.coalesce("timestamp", F.lit(0)).alias("_ts"), *ARRIVAL_ORDER)
-    ranked = OrderedGroups(rows, ["device_id"], ARRIVAL_ORDER).rank("_from_end", from_end=True).result()
+    scan = OrderedGroups(rows, ["device_id"], ARRIVAL_ORDER)
+    ranked = scan.rank("_from_end", from_end=True).result()
     stats = ranked.groupBy("device_id").agg(
         F.max("reading_value").alias("_bmax"),
         F.max_by("_ts", -F.col("_from_end")).alias("timestamp"),
@@ -43,12 +45,13 @@ def fold_batch(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
     )
     joined = stats.join(prev, "device_id", "left")
     start = F.when(F.col("_n") <= FOLD_WINDOW, F.coalesce("_pavg", F.lit(0.0))).otherwise(F.lit(0.0))
-    return joined.select(
+    updates = joined.select(
         "device_id",
         halving_average(F.transform("_tail", lambda s: s["x"]), start).alias("avg_reading"),
         F.greatest(F.lit(0.0), F.col("_bmax"), F.col("_pmax")).alias("max_reading"),
         F.col("timestamp").cast("bigint"),
     )
+    return updates, scan
 
 
 def apply_batch(table_root: str):
@@ -56,9 +59,10 @@ def apply_batch(table_root: str):
         spark = batch.sparkSession
         before = latest_version(spark, table_root, below=batch_id)
         previous = spark.read.schema(FEATURE_SCHEMA).parquet(version_path(table_root, before)) if before is not None else None
-        updates = fold_batch(batch, previous)
+        updates, scan = fold_batch(batch, previous)
         merged = updates if previous is None else previous.join(updates.select("device_id"), "device_id", "left_anti").unionByName(updates)
         write_version(merged, table_root, batch_id)
+        scan.release()
 
     return _apply
 
