@@ -33,17 +33,18 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach; the jobs keep stream
-    checkpoints, sinks and lineage cuts under it. Only when it is unset (local runs and tests)
-    a fresh local folder is created and registered on the session.
+    checkpoints, sinks, staged tables and lineage cuts under it. Only when it is unset (local
+    runs and tests) a fresh local folder is created and registered as the checkpoint folder.
     """
+    sc = spark.sparkContext
     current = spark.conf.get(CHECKPOINT_KEY, None)
-    if not current:
-        jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        current = jsc_dir.get() if jsc_dir.isDefined() else None
+    registered = sc._jsc.sc().getCheckpointDir()
+    if not current and registered.isDefined():
+        current = registered.get()
     if not current:
         current = tempfile.mkdtemp(prefix="tidewell-work-")
-        spark.conf.set(CHECKPOINT_KEY, current)
-    spark.sparkContext.setCheckpointDir(current)
+    if not registered.isDefined():
+        sc.setCheckpointDir(current)
     return current.rstrip("/")
 
 
