@@ -8,11 +8,12 @@ next reset at ``r + H(x_r)`` (``H(0) = 1``). ``H`` and the final halvings are co
 including the rounding of subnormal values.
 
 To keep a hot device from landing in one task, rows are range-partitioned in (device, arrival)
-order. Each partition summarises its segment of each device as a table from *entry delay*
-(readings until the next reset when the segment starts, 0..``MAX_DELAY``) to exit delay and
-last reset (pointer doubling over the chain, vectorised in numpy). The segment tables of a
-device are then composed in partition order: at most ``MAX_DELAY`` rows per segment, whatever
-the segment's size.
+order, and each partition follows the reset chains of all its rows at once (pointer doubling,
+vectorised in numpy). A device wholly inside one partition gets its final value there. The
+segments touching a partition border are summarised as tables from *entry delay* (readings until
+the next reset when the segment starts, 0..``MAX_DELAY``) to exit delay and last reset, and a
+device's tables are composed in partition order: at most ``MAX_DELAY`` rows per segment,
+whatever the segment's size, and only devices that cross a border are composed.
 """
 
 from __future__ import annotations
@@ -23,14 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.numeric import present
-from tidewell.session import ship_package
+from tidewell.session import run_dir, ship_package
 
 # Halvings that take any finite double to 0 are at most 1023 + 1074 + 2; entry delays lie below.
 MAX_DELAY = 2100
 _NEVER = np.int64(1) << 62
 _SUB = 2.0**-1074
 
-SEGMENT_SCHEMA = "device_id long, pid int, seg_len long, entry long, last_pos long, last_x double, exit long"
+SEGMENT_SCHEMA = (
+    "device_id long, whole boolean, pid int, seg_len long, entry long, last_pos long, last_x double, exit long, value double"
+)
 RESULT_SCHEMA = "device_id long, avg_reading double"
 
 
@@ -99,7 +102,9 @@ def halve(x: np.ndarray, k: np.ndarray) -> np.ndarray:
 
 
 def _segment_tables(batches):
-    """Per partition: for every device segment, entry delay -> (last reset, its value, exit delay)."""
+    """Per partition: devices wholly inside it get their final value; the (at most two) device
+    segments touching the partition's borders get a table entry delay -> (last reset, its
+    value, exit delay)."""
     import pyspark
 
     pid = pyspark.TaskContext.get().partitionId()
@@ -109,33 +114,42 @@ def _segment_tables(batches):
     pdf = pd.concat(frames, ignore_index=True)
     dev = pdf["device_id"].to_numpy()
     xs = pdf["reading_value"].to_numpy(dtype=np.float64)
+    n = len(dev)
     bounds = np.flatnonzero(np.diff(dev)) + 1
-    starts = np.concatenate([[0], bounds])
-    ends = np.concatenate([bounds, [len(dev)]])
-    for s, e in zip(starts, ends):
-        x = xs[s:e]
-        m = e - s
-        nxt = np.arange(m, dtype=np.int64) + halvings_to_zero(x)
-        # f(i): next reset inside the segment, or i itself when the chain leaves the segment
-        f = np.where(nxt < m, nxt, np.arange(m, dtype=np.int64))
-        while True:
-            g = f[f]
-            if np.array_equal(g, f):
-                break
-            f = g
-        entries = np.arange(min(m, MAX_DELAY), dtype=np.int64)
-        last = f[entries]
-        yield pd.DataFrame(
-            {
-                "device_id": np.full(len(entries), dev[s], dtype=np.int64),
-                "pid": np.full(len(entries), pid, dtype=np.int32),
-                "seg_len": np.full(len(entries), m, dtype=np.int64),
-                "entry": entries,
-                "last_pos": last,
-                "last_x": x[last],
-                "exit": nxt[last] - m,
-            }
-        )
+    starts = np.concatenate([[0], bounds]).astype(np.int64)
+    ends = np.concatenate([bounds, [n]]).astype(np.int64)
+    seg_end = np.repeat(ends, ends - starts)
+    pos = np.arange(n, dtype=np.int64)
+    nxt = pos + np.minimum(halvings_to_zero(xs), _NEVER - n)
+    # f(i): next reset inside the same segment, or i itself when the chain leaves the segment;
+    # pointer doubling finds the last reset reached from every position.
+    f = np.where(nxt < seg_end, nxt, pos)
+    while True:
+        g = f[f]
+        if np.array_equal(g, f):
+            break
+        f = g
+    touches = (starts == 0) | (ends == n)
+    out = []
+    whole = ~touches
+    if whole.any():
+        s0, e0 = starts[whole], ends[whole]
+        last = f[s0]
+        value = halve(xs[last], e0 - last)
+        out.append(pd.DataFrame({
+            "device_id": dev[s0], "whole": True, "pid": pid, "seg_len": e0 - s0, "entry": 0,
+            "last_pos": last - s0, "last_x": xs[last], "exit": nxt[last] - e0, "value": value,
+        }))
+    for s0, e0 in zip(starts[touches], ends[touches]):
+        # a segment that does not start the partition is its device's first: only delay 0 occurs
+        count = min(int(e0 - s0), MAX_DELAY) if s0 == 0 else 1
+        entries = np.arange(count, dtype=np.int64)
+        last = f[s0 + entries]
+        out.append(pd.DataFrame({
+            "device_id": np.full(count, dev[s0]), "whole": False, "pid": pid, "seg_len": int(e0 - s0),
+            "entry": entries, "last_pos": last - s0, "last_x": xs[last], "exit": nxt[last] - e0, "value": np.nan,
+        }))
+    yield pd.concat(out, ignore_index=True).astype({"device_id": "int64", "pid": "int32", "seg_len": "int64", "entry": "int64", "last_pos": "int64", "exit": "int64"})
 
 
 def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -160,12 +174,19 @@ def _compose(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def literal_average(readings: DataFrame, order_cols: list[str], num_partitions: int | None = None) -> DataFrame:
     """Final literal-rule average per device, readings folded in ``order_cols`` order."""
-    ship_package(readings.sparkSession)
+    spark = readings.sparkSession
+    ship_package(spark)
     rows = readings.where(F.col("device_id").isNotNull() & present(F.col("reading_value"))).select(
         "device_id", "reading_value", *order_cols
     )
     keys = ["device_id", *order_cols]
-    n = num_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys).select("device_id", "reading_value")
-    segments = ordered.mapInPandas(_segment_tables, SEGMENT_SCHEMA)
-    return segments.groupBy("device_id").applyInPandas(_compose, RESULT_SCHEMA)
+    # Segment tables are written once: both the finished devices and the composition read the
+    # same cut of the range partitioning.
+    staging = run_dir(spark, "literal-average")
+    ordered.mapInPandas(_segment_tables, SEGMENT_SCHEMA).write.parquet(staging)
+    segments = spark.read.parquet(staging)
+    finished = segments.where(F.col("whole")).select("device_id", F.col("value").alias("avg_reading"))
+    composed = segments.where(~F.col("whole")).drop("whole", "value").groupBy("device_id").applyInPandas(_compose, RESULT_SCHEMA)
+    return finished.unionByName(composed)

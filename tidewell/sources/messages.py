@@ -23,9 +23,24 @@ MESSAGE_SCHEMA = T.StructType(
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
+# Logs smaller than this are spread round-robin over every core before decoding: a small file
+# may hold a single row group, which Parquet cannot split, so one task would decode it all.
+SPREAD_BELOW_BYTES = 256 * 1024 * 1024
+
+
+def read_messages(spark: SparkSession, path: str, spread_below_bytes: int = SPREAD_BELOW_BYTES) -> DataFrame:
     """Batch read of a stored message log (Parquet file or folder)."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    df = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    if spread_below_bytes and _total_bytes(spark, path) < spread_below_bytes:
+        df = df.repartition(spark.sparkContext.defaultParallelism)
+    return df
+
+
+def _total_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
 
 
 def stream_messages(
