@@ -31,9 +31,8 @@ SPREAD_BELOW_BYTES = 256 * 1024 * 1024
 def read_messages(spark: SparkSession, path: str, spread_below_bytes: int = SPREAD_BELOW_BYTES) -> DataFrame:
     """Batch read of a stored message log (Parquet file or folder)."""
     df = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    if spread_below_bytes and _total_bytes(spark, path) < spread_below_bytes:
-        df = df.repartition(spark.sparkContext.defaultParallelism)
-    return df
+    n = spread_for(spark, path, spread_below_bytes)
+    return df.repartition(n) if n else df
 
 
 def _total_bytes(spark: SparkSession, path: str) -> int:
@@ -50,12 +49,15 @@ def stream_messages(
     file_name: str | None = None,
     kafka_options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    spread_partitions: int | None = None,
 ) -> DataFrame:
     """Streaming read of the message log.
 
     With ``kafka_options`` (``kafka.bootstrap.servers``, ``subscribe``, ...) the bus is read and
     its ``timestamp`` becomes ``msg_ts``. Otherwise ``path`` is a folder of Parquet files with
     the log's columns; ``file_name`` restricts the stream to matching files in that folder.
+    ``spread_partitions`` spreads each micro-batch round-robin before decoding (for small logs
+    whose files cannot be split).
     """
     if kafka_options:
         raw = spark.readStream.format("kafka").options(**kafka_options).load()
@@ -67,4 +69,12 @@ def stream_messages(
         reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    stream = reader.load(path)
+    return stream.repartition(spread_partitions) if spread_partitions else stream
+
+
+def spread_for(spark: SparkSession, path: str, spread_below_bytes: int = SPREAD_BELOW_BYTES) -> int | None:
+    """All cores when the stored log is small enough to spread, else None."""
+    if spread_below_bytes and _total_bytes(spark, path) < spread_below_bytes:
+        return spark.sparkContext.defaultParallelism
+    return None
