@@ -98,3 +98,14 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         (F.col("offset") - 1).alias("gap_end"),
         (F.col("offset") - F.col("_prev") - 1).alias("missing"),
     )
+
+
+def lag_trend_hourly(history: DataFrame) -> DataFrame:
+    """Per group, topic, partition and hour of commit time: commits, largest lag and the lag of
+    the hour's last commit (greatest commit time, then offset), for lag trend dashboards."""
+    hour = F.timestamp_micros(F.floor(F.unix_micros("commit_ts") / F.lit(3_600_000_000)).cast("bigint") * F.lit(3_600_000_000))
+    return history.groupBy("consumer_group", "topic", "partition", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("commits"),
+        F.max("lag").alias("max_lag"),
+        F.max_by("lag", F.struct("commit_ts", "committed_offset")).alias("last_lag"),
+    )

@@ -157,3 +157,31 @@ def reading_sessions(valid: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         .agg(F.min("timestamp").alias("_s"), F.max("timestamp").alias("_e"), F.count(F.lit(1)).alias("readings"))
         .select("device_id", event_time("_s").alias("session_start"), event_time("_e").alias("session_end"), "readings")
     )
+
+
+def anomaly_episodes(valid: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Runs of consecutive anomalous readings per device in event-time order (ties by message
+    position): start and end time, readings and peak value of each run.
+
+    Consecutive anomalies share the running count of normal readings before them, so the run key
+    is a skew-safe running sum; no device is gathered in one task.
+    """
+    rows = valid.select("device_id", "timestamp", "partition", "offset", "reading_value").withColumn(
+        "_normal", F.when(F.col("reading_value") > threshold, 0).otherwise(1)
+    )
+    scan = OrderedGroups(rows, ["device_id"], ["timestamp", "partition", "offset"]).running("_normal", "sum", "_run")
+    return (
+        scan.result()
+        .where(F.col("_normal") == 0)
+        .groupBy("device_id", "_run")
+        .agg(
+            F.min("timestamp").alias("_s"), F.max("timestamp").alias("_e"),
+            F.count(F.lit(1)).alias("readings"), F.max("reading_value").alias("peak_reading"),
+        )
+        .select("device_id", event_time("_s").alias("episode_start"), event_time("_e").alias("episode_end"), "readings", "peak_reading")
+    )
+
+
+def quarantine_by_rule_day(quarantined: DataFrame) -> DataFrame:
+    """Quarantined readings per failed rule and UTC broker day."""
+    return quarantined.groupBy("failed_rule", utc_day("msg_ts").alias("day")).agg(F.count(F.lit(1)).alias("readings"))

@@ -69,14 +69,15 @@ def anomalies(valid: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFra
     return valid.where(F.col("reading_value") > threshold)
 
 
-def quarantine(decoded: DataFrame) -> DataFrame:
-    """Complete readings that fail the sensor suite, with the first rule they fail."""
+def quarantine(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Complete readings that fail the sensor suite, with the first rule they fail (plus the
+    ``keep`` columns of ``decoded``)."""
     complete = decoded.where(is_complete())
     row_rules = SENSOR.rules[1:]
     return (
         complete.withColumn("failed_rule", first_failed_rule(complete, row_rules))
         .where(F.col("failed_rule").isNotNull())
-        .select(*READING_COLUMNS, "failed_rule")
+        .select(*READING_COLUMNS, "failed_rule", *keep)
     )
 
 

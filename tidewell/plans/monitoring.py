@@ -27,6 +27,10 @@ def lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.lag_history(_commits(spark, data_dir), _messages(spark, data_dir).select("topic", "partition", "offset", "msg_ts"))
 
 
+def lag_trend_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.lag_trend_hourly(lag_history(spark, data_dir))
+
+
 def offset_resets(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.offset_resets(_commits(spark, data_dir))
 
@@ -80,3 +84,9 @@ SELECT topic, partition, prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset
   FROM (SELECT DISTINCT topic, partition, "offset" FROM sensor_messages) AS d
 ) AS x WHERE "offset" - prev > 1
 """
+
+LAG_TREND_HOURLY_SQL = f"""
+SELECT consumer_group, topic, partition, make_timestamp((epoch_us(commit_ts) // 3600000000) * 3600000000) AS hour,
+       count(*) AS commits, max(lag) AS max_lag, arg_max(lag, (commit_ts, committed_offset)) AS last_lag
+FROM ({LAG_HISTORY_SQL}) AS h GROUP BY ALL
+"""

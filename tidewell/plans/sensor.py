@@ -10,16 +10,18 @@ from tidewell.operators import readings as rd
 from tidewell.operators import sensor as ops
 from tidewell.operators.quality import SENSOR, suite_report
 from tidewell.plans import DEFAULT_AS_OF
-from tidewell.sources.messages import read_messages
+from tidewell.sources.messages import SPREAD_BELOW_BYTES, read_messages
 from tidewell.sources.tables import table_path
 
 
-def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_messages(spark, table_path(data_dir, "sensor_messages"))
+def messages(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    path = table_path(data_dir, "sensor_messages")
+    return read_messages(spark, path, SPREAD_BELOW_BYTES if spread else 0)
 
 
 def decoded(spark: SparkSession, data_dir: str, keep_value: bool = False) -> DataFrame:
-    return ops.decode_messages(messages(spark, data_dir), keep_value)
+    """Decoded readings; JSON decoding is CPU-bound, so a small log is first spread over all cores."""
+    return ops.decode_messages(messages(spark, data_dir, spread=True), keep_value)
 
 
 def valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +33,11 @@ def decode_sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.malformed_message_counts(messages(spark, data_dir))
+    return ops.malformed_message_counts(messages(spark, data_dir, spread=True))
 
 
 def payload_key_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.payload_key_sets(messages(spark, data_dir))
+    return ops.payload_key_sets(messages(spark, data_dir, spread=True))
 
 
 def sensor_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +89,14 @@ def reading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rd.reading_sessions(valid(spark, data_dir))
 
 
+def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rd.anomaly_episodes(valid(spark, data_dir))
+
+
+def quarantine_by_rule_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rd.quarantine_by_rule_day(ops.quarantine(decoded(spark, data_dir), keep=("msg_ts",)))
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB), used by the tests. Decoding by JSON token type: event_id must be a
 # string, timestamp and device_id integers within 64 bits, reading_value any number (NaN kept).
@@ -230,3 +240,23 @@ SELECT device_id, make_timestamp(min("timestamp") * 1000000) AS session_start, m
        count(*) AS readings
 FROM s GROUP BY device_id, session
 """
+
+ANOMALY_EPISODES_SQL = f"""
+WITH v AS (
+  SELECT device_id, "timestamp", reading_value, reading_value > 70.0 AS hot,
+         sum(CASE WHEN reading_value > 70.0 THEN 0 ELSE 1 END)
+           OVER (PARTITION BY device_id ORDER BY "timestamp", partition, "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM ({VALID_READINGS_SQL}) AS x
+)
+SELECT device_id, make_timestamp(min("timestamp") * 1000000) AS episode_start, make_timestamp(max("timestamp") * 1000000) AS episode_end,
+       count(*) AS readings, max(reading_value) AS peak_reading
+FROM v WHERE hot GROUP BY device_id, run
+"""
+
+QUARANTINE_BY_RULE_DAY_SQL = f"""
+SELECT CASE WHEN "timestamp" < 1 THEN 'timestamp_min' WHEN device_id < 1 THEN 'device_id_min' ELSE 'reading_value_between' END AS failed_rule,
+       CAST(make_timestamp(epoch_us(msg_ts)) AS DATE) AS day, count(*) AS readings
+FROM ({COMPLETE_READINGS_SQL}) AS c
+WHERE "timestamp" < 1 OR device_id < 1 OR isnan(reading_value) OR reading_value < 0 OR reading_value > 100
+GROUP BY ALL
+"""

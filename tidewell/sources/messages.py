@@ -28,8 +28,9 @@ MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 SPREAD_BELOW_BYTES = 256 * 1024 * 1024
 
 
-def read_messages(spark: SparkSession, path: str, spread_below_bytes: int = SPREAD_BELOW_BYTES) -> DataFrame:
-    """Batch read of a stored message log (Parquet file or folder)."""
+def read_messages(spark: SparkSession, path: str, spread_below_bytes: int = 0) -> DataFrame:
+    """Batch read of a stored message log (Parquet file or folder). With ``spread_below_bytes``,
+    a log smaller than that is spread over every core (worth it before payload decoding)."""
     df = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
     n = spread_for(spark, path, spread_below_bytes)
     return df.repartition(n) if n else df
