@@ -191,3 +191,20 @@ def test_scans_push_filters_and_prune_columns(spark, sf001):
     plan = sensor.device_daily_stats(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<partition:int,offset:bigint,value:binary>" in plan or "ReadSchema: struct<value:binary" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_versioned_upsert_keeps_older_versions(spark):
+    from tidewell.operators.features import upsert_features
+    from tidewell.sinks.versioned import committed_versions, read_latest, upsert_version, version_path
+
+    root = f"{scratch()}/features"
+    schema = "device_id bigint, avg_reading double, max_reading double, timestamp bigint"
+    def merge(prev, new):
+        return upsert_features(prev, new, ["timestamp"])
+
+    upsert_version(spark, root, merge, spark.createDataFrame([(1, 1.0, 1.0, 10), (2, 2.0, 2.0, 10)], schema))
+    upsert_version(spark, root, merge, spark.createDataFrame([(1, 5.0, 5.0, 20), (2, 0.0, 0.0, 5)], schema))
+    assert committed_versions(spark, root) == [0, 1]
+    first = {r.device_id: r.avg_reading for r in spark.read.parquet(version_path(root, 0)).collect()}
+    latest = {r.device_id: r.avg_reading for r in read_latest(spark, root).collect()}
+    assert first == {1: 1.0, 2: 2.0} and latest == {1: 5.0, 2: 2.0}

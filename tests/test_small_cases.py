@@ -29,6 +29,7 @@ def reading(event_id="e", timestamp=1772323200, device_id=7, reading_value=50.0)
 
 
 def test_cast_order_columns(spark):
+    # Extract rows made up for the test, including badly formatted text.
     extract = spark.createDataFrame(
         [("7", "7", "12.50", "d"), (" 7 ", "\t1.0", "100.", None), ("1.9", "x", "N/A", None), ("x", "n/a", "12,50", None),
          ("3000000000", "-2", "1e5", None), ("99999999999999999999", None, None, None), (None, "+4", ".5", None)],
@@ -65,6 +66,7 @@ def test_between_rule_skips_missing_and_counts_nan(spark):
 
 
 def test_decode_field_by_field(spark):
+    # Payloads made up for the test, deliberately broken in the ways producers break them.
     df = messages(spark, [
         "{bad",
         '{"event_id": "a", "timestamp": 10, "device_id": "7", "reading_value": 1.0}',

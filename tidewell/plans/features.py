@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewell.operators import features as ops
 from tidewell.plans.sensor import VALID_READINGS_SQL, valid
 from tidewell.session import run_dir
-from tidewell.sinks.versioned import read_latest, write_version
+from tidewell.sinks.versioned import read_latest, upsert_version
 from tidewell.sources.tables import read_table
 
 
@@ -21,10 +21,14 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_device_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current features, kept as a new version of a versioned feature table and read back."""
+    """The ingest log upserted into a versioned feature table (newest version per device wins),
+    read back from the newest committed version."""
     table = f"{run_dir(spark, 'device_features')}/table"
-    write_version(current(spark, data_dir), table, 0)
-    return read_latest(spark, table)
+    rows = feature_rows(spark, data_dir).select(
+        "device_id", F.col("avg_reading").cast("double"), F.col("max_reading").cast("double"), "timestamp", "created_ts"
+    )
+    upsert_version(spark, table, lambda prev, new: ops.upsert_features(prev, new, ["timestamp", "created_ts"]), rows)
+    return read_latest(spark, table).select(*ops.FEATURE_COLUMNS)
 
 
 def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,3 +43,13 @@ def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(version_path(root, v))
+
+
+def upsert_version(spark: SparkSession, root: str, merge, updates: DataFrame, version: int | None = None) -> int:
+    """Write a new version: ``merge(previous or None, updates)`` over the newest committed
+    version. The version being read is never overwritten; returns the new version number."""
+    before = latest_version(spark, root) if version is None else latest_version(spark, root, below=version)
+    previous = spark.read.parquet(version_path(root, before)) if before is not None else None
+    new_version = (before + 1 if before is not None else 0) if version is None else version
+    write_version(merge(previous, updates), root, new_version)
+    return new_version
