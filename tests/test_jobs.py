@@ -208,3 +208,42 @@ def test_versioned_upsert_keeps_older_versions(spark):
     first = {r.device_id: r.avg_reading for r in spark.read.parquet(version_path(root, 0)).collect()}
     latest = {r.device_id: r.avg_reading for r in read_latest(spark, root).collect()}
     assert first == {1: 1.0, 2: 2.0} and latest == {1: 5.0, 2: 2.0}
+
+
+def test_jdbc_partitioned_read_and_batch_replacement(spark, sf001):
+    from tidewell.sources.files import read_jdbc
+
+    url = "jdbc:derby:memory:replace_test;create=true"
+    wh = Warehouse(jdbc_url=url)
+    rows = spark.createDataFrame([(i, float(i)) for i in range(100)], "id bigint, v double")
+    wh.replace_batch(rows.where("id < 60"), "anomalies_stream", 0)
+    wh.replace_batch(rows.where("id >= 60"), "anomalies_stream", 1)
+    wh.replace_batch(rows.where("id >= 60"), "anomalies_stream", 1)  # a replayed batch
+    back = read_jdbc(spark, url, "anomalies_stream", partition_column="id", lower_bound=0, upper_bound=100, num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4 and back.count() == 100
+
+
+def test_csv_text_read_and_unique_rule(spark, sf001):
+    from tidewell.operators.quality import expect_unique
+    from tidewell.sinks.files import write_csv
+    from tidewell.sources.files import read_csv_text
+
+    extract = orders.order_extract(spark, sf001)
+    path = f"{scratch()}/extract"
+    write_csv(extract, path)
+    back = read_csv_text(spark, path, extract.columns)
+    assert spark_rows(back) == spark_rows(extract)
+    report = expect_unique(orders.typed_orders(spark, sf001), "order_id").first()
+    dup = orders.duplicate_order_ids(spark, sf001).agg(F.sum("row_count")).first()[0]
+    assert (report.success, report.unexpected_count, report.element_count) == (False, dup, 3065)
+
+
+def test_stream_validation_modes(spark, sf001):
+    work = scratch()
+    src = f"{work}/source"
+    split_source(spark, sf001, src, True)
+    finish(start_sensor_job(stream_messages(spark, src), f"{work}/report", sinks=("clean",), on_invalid="report"))
+    report = spark.read.parquet(f"{work}/report/suite_reports")
+    assert report.count() == 4 and report.where("NOT success").count() >= 1
+    with pytest.raises(Exception):
+        finish(start_sensor_job(stream_messages(spark, src), f"{work}/fail", sinks=("clean",), on_invalid="fail"))

@@ -194,3 +194,20 @@ def require_non_empty(df: DataFrame, what: str = "input") -> None:
     """Fail on an empty input (a single-row probe, not a count)."""
     if df.isEmpty():
         raise ValidationError(what, "non_empty", 0)
+
+
+def expect_unique(df: DataFrame, column: str) -> DataFrame:
+    """One report row for an opt-in uniqueness rule: rows whose non-null key occurs more than
+    once are unexpected. Keys are counted with a partial aggregation (the null key is one group),
+    then the per-key counts are summed; nothing is gathered per key."""
+    per_key = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    key = F.col(column)
+    return per_key.agg(
+        F.sum("_n").alias("element_count"),
+        F.sum(F.when(key.isNotNull() & (F.col("_n") > 1), F.col("_n")).otherwise(0)).alias("unexpected_count"),
+        F.sum(F.when(key.isNull(), F.col("_n")).otherwise(0)).alias("missing_count"),
+    ).select(
+        F.lit(f"{column}_unique").alias("rule"),
+        (F.coalesce(F.col("unexpected_count"), F.lit(0)) == 0).alias("success"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("element_count", "unexpected_count", "missing_count")],
+    )

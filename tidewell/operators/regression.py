@@ -14,9 +14,17 @@ SPLIT_SEED = 42
 TEST_PERCENT = 20
 
 
+def tidy_feature_columns(features: DataFrame, prefix: str = "", drop: tuple[str, ...] = ("timestamp",)) -> DataFrame:
+    """Drop bookkeeping columns of a feature view and strip a view-name prefix from the rest."""
+    kept = [c for c in features.columns if c not in drop]
+    return features.select(*[F.col(c).alias(c[len(prefix):] if prefix and c.startswith(prefix) else c) for c in kept])
+
+
 def training_rows(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Current features with the label; rows with a missing label or predictor are dropped."""
-    rows = labels.select("device_id", "label").join(features.select("device_id", *PREDICTORS), "device_id", "left")
+    """Current features with the label; rows with a missing label or predictor are dropped.
+    Predictors are exactly ``PREDICTORS``; the device id only identifies the row."""
+    tidy = tidy_feature_columns(features)
+    rows = labels.select("device_id", "label").join(tidy.select("device_id", *PREDICTORS), "device_id", "left")
     keep = present(F.col("label"))
     for c in PREDICTORS:
         keep = keep & present(F.col(c))

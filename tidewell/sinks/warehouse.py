@@ -58,9 +58,11 @@ class Warehouse:
         props = jvm.java.util.Properties()
         for k, v in self.properties.items():
             props.setProperty(k, v)
+        # The column was created by Spark's writer, which quotes names the way the dialect does.
+        column = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.jdbc_url).quoteIdentifier("batch_id")
         conn = jvm.java.sql.DriverManager.getConnection(self.jdbc_url, props)
         try:
-            stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE batch_id = ?")
+            stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE {column} = ?")
             stmt.setLong(1, int(batch_id))
             stmt.executeUpdate()
         finally:

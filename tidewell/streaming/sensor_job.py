@@ -4,7 +4,8 @@ deliver valid readings and anomalies (readings above 70) to their sinks.
 Sinks, each a separate checkpointed query: ``clean`` (Parquet, every valid reading),
 ``anomalies`` (Parquet), ``quarantine`` (Parquet, invalid complete readings with the first
 failed rule) and ``warehouse`` (table ``anomalies_stream`` tagged with the micro-batch id; a
-replayed batch replaces its own rows).
+replayed batch replaces its own rows). With ``on_invalid="report"`` a suite report per
+micro-batch is written as well; with ``"fail"`` the job stops on the first failing rule.
 """
 
 from __future__ import annotations
@@ -12,11 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewell.operators.sensor import READING_COLUMNS, anomalies, decode_messages, is_valid, quarantine
+from pyspark.sql import functions as F
+
+from tidewell.operators.quality import SENSOR, validation_gate, suite_report
+from tidewell.operators.sensor import READING_COLUMNS, anomalies, decode_messages, is_complete, is_valid, quarantine
 from tidewell.sinks.warehouse import Warehouse
 from tidewell.streaming.runner import batch_sink, file_sink
 
 SINKS = ("clean", "anomalies", "quarantine", "warehouse")
+# What the job does with complete readings that fail the sensor suite: keep them out of the
+# valid sinks and write them to the quarantine sink, also write a per-batch suite report, or
+# stop the job on the first failing rule.
+ON_INVALID = ("quarantine", "report", "fail")
 WAREHOUSE_TABLE = "anomalies_stream"
 
 
@@ -26,7 +34,10 @@ def start_sensor_job(
     sinks: tuple[str, ...] = SINKS,
     warehouse: Warehouse | None = None,
     trigger: dict | None = None,
+    on_invalid: str = "quarantine",
 ) -> list[StreamingQuery]:
+    if on_invalid not in ON_INVALID:
+        raise ValueError(f"on_invalid must be one of {ON_INVALID}")
     out = out_dir.rstrip("/")
     decoded = decode_messages(source)
     valid = decoded.where(is_valid()).select(*READING_COLUMNS)
@@ -37,6 +48,17 @@ def start_sensor_job(
         queries.append(file_sink(anomalies(valid), f"{out}/anomalies", f"{out}/_checkpoints/anomalies", trigger))
     if "quarantine" in sinks:
         queries.append(file_sink(quarantine(decoded), f"{out}/quarantine", f"{out}/_checkpoints/quarantine", trigger))
+    if on_invalid in ("report", "fail"):
+        complete = decoded.where(is_complete()).select(*READING_COLUMNS)
+
+        def _check(batch, batch_id):
+            if on_invalid == "fail":
+                validation_gate(batch, SENSOR)
+            else:
+                report = suite_report(batch, SENSOR).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                report.write.mode("overwrite").parquet(f"{out}/suite_reports/batch_id={batch_id}")
+
+        queries.append(batch_sink(complete, _check, f"{out}/_checkpoints/suite_{on_invalid}", trigger))
     if "warehouse" in sinks:
         wh = warehouse or Warehouse(path=f"{out}/warehouse")
         queries.append(
