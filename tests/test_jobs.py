@@ -247,3 +247,17 @@ def test_stream_validation_modes(spark, sf001):
     assert report.count() == 4 and report.where("NOT success").count() >= 1
     with pytest.raises(Exception):
         finish(start_sensor_job(stream_messages(spark, src), f"{work}/fail", sinks=("clean",), on_invalid="fail"))
+
+
+def test_enrichment_stream_restart(spark, sf001):
+    from tidewell.streaming import enrichment_stream as es
+
+    work = scratch()
+    src = f"{work}/source"
+    features = streams.feature_snapshot(spark, sf001, f"{work}/features")
+    for first in (True, False):
+        split_source(spark, sf001, src, first)
+        finish([es.start_enrichment_stream(stream_messages(spark, src), features, f"{work}/out")])
+    cols = ["partition", "offset", "device_id", "original_reading", "normalized_reading", "avg_reading"]
+    assert spark_rows(es.read_backlog(spark, f"{work}/out").select(*cols)) == spark_rows(streams.feature_enrichment_stream(spark, sf001))
+    assert es.read_topic(spark, f"{work}/out").count() == 22801

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.operators import enrichment as enr
-from tidewell.operators.features import current_features
+from tidewell.operators.features import upsert_features
 from tidewell.operators.literal_average import literal_average
 from tidewell.operators.sensor import READING_COLUMNS, decode_messages, has_device_and_reading
 from tidewell.operators.timeseries import pivot_points, trailing_range
@@ -19,7 +19,7 @@ from tidewell.plans import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from tidewell.plans.sensor import decoded
 from tidewell.session import run_dir
 from tidewell.sinks.files import archive_csv_snapshot, export_single_csv, stamp
-from tidewell.sinks.versioned import read_latest
+from tidewell.sinks.versioned import read_latest, upsert_version
 from tidewell.sources.messages import stream_messages
 from tidewell.sources.tables import read_table
 from tidewell.streaming import enrichment_stream as es
@@ -83,10 +83,20 @@ def device_average_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_average(decoded(spark, data_dir), ["msg_ts", "partition", "offset"])
 
 
+def feature_snapshot(spark: SparkSession, data_dir: str, table: str):
+    """Compact the feature ingest log into a versioned feature table (one row per device) and
+    return a loader of its newest version, which the stream re-reads in every micro-batch."""
+    rows = read_table(spark, data_dir, "feature_rows").select(
+        "device_id", F.col("avg_reading").cast("double"), F.col("max_reading").cast("double"), "timestamp", "created_ts"
+    )
+    upsert_version(spark, table, lambda prev, new: upsert_features(prev, new, ["timestamp", "created_ts"]), rows)
+    return lambda: read_latest(spark, table)
+
+
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "enrichment")
-    feature_rows = read_table(spark, data_dir, "feature_rows")
-    finish([es.start_enrichment_stream(message_stream(spark, data_dir), lambda: current_features(feature_rows), out)])
+    features = feature_snapshot(spark, data_dir, f"{out}/features")
+    finish([es.start_enrichment_stream(message_stream(spark, data_dir), features, out)])
     return es.read_backlog(spark, out), out
 
 
