@@ -181,12 +181,16 @@ def literal_average(readings: DataFrame, order_cols: list[str], num_partitions:
     )
     keys = ["device_id", *order_cols]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys).select("device_id", "reading_value")
+    staging = run_dir(spark, "literal-average")
+    # Staged input: the range partitioner's sampling pass then reads narrow Parquet instead of
+    # re-evaluating the decoding plan.
+    rows.write.parquet(f"{staging}/input")
+    source = spark.read.parquet(f"{staging}/input")
+    ordered = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys).select("device_id", "reading_value")
     # Segment tables are written once: both the finished devices and the composition read the
     # same cut of the range partitioning.
-    staging = run_dir(spark, "literal-average")
-    ordered.mapInPandas(_segment_tables, SEGMENT_SCHEMA).write.parquet(staging)
-    segments = spark.read.parquet(staging)
+    ordered.mapInPandas(_segment_tables, SEGMENT_SCHEMA).write.parquet(f"{staging}/segments")
+    segments = spark.read.parquet(f"{staging}/segments")
     finished = segments.where(F.col("whole")).select("device_id", F.col("value").alias("avg_reading"))
     composed = segments.where(~F.col("whole")).drop("whole", "value").groupBy("device_id").applyInPandas(_compose, RESULT_SCHEMA)
     return finished.unionByName(composed)

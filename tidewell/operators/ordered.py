@@ -31,14 +31,18 @@ class OrderedGroups:
         keys = [F.col(c) for c in self.group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
         spark = df.sparkSession
         n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+        self._staging = run_dir(spark, "ordered-scan")
+        # The range partitioner samples its input in a separate pass; staging the (narrow) input
+        # first keeps that pass from evaluating an expensive plan such as payload decoding twice.
+        df.write.parquet(f"{self._staging}/input")
+        source = spark.read.parquet(f"{self._staging}/input")
+        ordered = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
         tagged = ordered.withColumn(PID, F.spark_partition_id()).withColumn(MID, F.monotonically_increasing_id())
         # Range bounds come from sampling, so two evaluations of the sort could cut segments
         # differently. The tagged rows are written once to the shared work folder and every
         # later step reads that copy; this also cuts the lineage.
-        self._staging = run_dir(spark, "ordered-scan")
-        tagged.write.parquet(self._staging)
-        self.df = spark.read.parquet(self._staging)
+        tagged.write.parquet(f"{self._staging}/tagged")
+        self.df = spark.read.parquet(f"{self._staging}/tagged")
 
     # -- windows -------------------------------------------------------------------------
     def _seg_window(self):
