@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.numeric import ratio
 from tidewell.operators.ordered import OrderedGroups
+from tidewell.sinks.staging import stage
 
 ENRICHED_COLUMNS = ["device_id", "original_reading", "normalized_reading", "avg_reading"]
 ARRIVAL_ORDER = ["msg_ts", "partition", "offset"]
@@ -69,7 +70,8 @@ def cached_enrichment(readings: DataFrame, feature_rows: DataFrame, ttl_seconds:
     as-of lookup is a skew-safe ordered scan over loads and store writes, not a pairing.
     """
     bucket = F.floor(F.unix_micros("msg_ts") / F.lit(ttl_seconds * 1_000_000)).cast("bigint")
-    r = readings.withColumn("_bucket", bucket)
+    # Readings feed both the cache loads and the final join: staged once, decoded once.
+    r = stage(readings.select("partition", "offset", "msg_ts", "device_id", "reading_value").withColumn("_bucket", bucket), "cache-readings")
     loads = r.groupBy("device_id", "_bucket").agg(F.min("msg_ts").alias("_load_ts"))
     writes = feature_rows.select(
         "device_id", F.col("created_ts").alias("_t"), F.lit(0).alias("_kind"),

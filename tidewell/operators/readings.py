@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidewell.functions.time import event_day, event_time, floor_seconds, truncate_to, utc_day
 from tidewell.operators.ordered import OrderedGroups
 from tidewell.operators.sensor import ANOMALY_THRESHOLD, is_complete
+from tidewell.sinks.staging import stage
 
 
 def device_daily_stats(valid: DataFrame) -> DataFrame:
@@ -69,7 +70,11 @@ def distinct_devices_per_day(valid: DataFrame, approximate: bool = False, rsd: f
 
 def hot_devices(decoded: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Devices sending at least ``min_share`` of all messages that carry a device id."""
-    per_device = decoded.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(F.count(F.lit(1)).alias("messages"))
+    # One row per device, staged: the total and the filter then read it instead of decoding twice.
+    per_device = stage(
+        decoded.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(F.count(F.lit(1)).alias("messages")),
+        "device-counts",
+    )
     total = per_device.agg(F.sum("messages")).first()[0] or 0
     return (
         per_device.withColumn("share", F.col("messages") / F.lit(float(total) if total else None))
