@@ -31,8 +31,12 @@ def enrich_readings(readings: DataFrame, features: DataFrame, places: int = 4) -
 
 
 def to_json_messages(enriched: DataFrame) -> DataFrame:
-    """The message text published per record: a JSON object with keys in fixed order, nulls kept."""
+    """The message text published per record: a JSON object with keys in fixed order, nulls kept.
+
+    Spark writes NaN and infinities as quoted strings; every field here is numeric, so they are
+    written as the bare tokens the producers use, and parse back as numbers."""
     body = F.to_json(F.struct(*ENRICHED_COLUMNS), {"ignoreNullFields": "false"})
+    body = F.regexp_replace(body, r':"(NaN|Infinity|-Infinity)"', ":$1")
     return enriched.select("partition", "offset", body.alias("value"))
 
 
