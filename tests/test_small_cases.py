@@ -160,3 +160,36 @@ def test_current_features_newest_version(spark):
     )
     got = {r.device_id: (r.avg_reading, r.max_reading, r.timestamp) for r in current_features(rows).collect()}
     assert got == {1: (None, 3.0, 12), 2: (1.0, 1.0, 5)}
+
+
+def test_halving_average_with_extreme_readings(spark):
+    from tidewell.streaming.features_stream import fold_batch
+
+    def plain(xs):
+        a = 0.0
+        for x in xs:
+            a = (a + x) / 2
+        return a
+
+    seqs = {1: [1e300] + [0.5] * 1500, 2: [5.0, float("inf"), 3.0], 3: [float("inf")] + [1.0] * 2000 + [float("-inf")], 4: [2.0] * 3000}
+    rows = [(d, x, i) for d, xs in seqs.items() for i, x in enumerate(xs)]
+    df = spark.createDataFrame(rows, "device_id bigint, reading_value double, t bigint")
+    got = {r.device_id: r.avg_reading for r in device_features(df, ["t"], F.col("t")).collect()}
+    for d, xs in seqs.items():
+        want = plain(xs)
+        assert (math.isnan(want) and math.isnan(got[d])) or got[d] == want, (d, got[d], want)
+    # the streamed fold continues from a previous state of any magnitude
+    batch = spark.createDataFrame(
+        [(d, x, i, i, T0, 0, i) for d, xs in seqs.items() for i, x in enumerate(xs)],
+        "device_id bigint, reading_value double, timestamp bigint, t bigint, msg_ts timestamp, partition int, offset bigint",
+    )
+    prev = spark.createDataFrame([(1, 1e300, 1e300, 0), (4, float("inf"), 2.0, 0)], "device_id bigint, avg_reading double, max_reading double, timestamp bigint")
+    updates, scan = fold_batch(batch, prev)
+    got = {r.device_id: r.avg_reading for r in updates.collect()}
+    start = {1: 1e300, 4: float("inf")}
+    for d, xs in seqs.items():
+        a = start.get(d, 0.0)
+        for x in xs:
+            a = (a + x) / 2
+        assert (math.isnan(a) and math.isnan(got[d])) or got[d] == a, (d, got[d], a)
+    scan.release()

@@ -2,20 +2,25 @@
 attachment, audits and the halving-average features computed from readings.
 
 The halving average folds readings in order: ``avg = (avg + x) / 2`` from 0. A reading k places
-from the end weighs 2^-k, so readings more than ``FOLD_WINDOW`` places from the end contribute
-exactly 0.0 in double precision (2^-1075 underflows). Folding only the newest ``FOLD_WINDOW``
-readings of a device is therefore exact, and the fold never holds more than that many values
-per device however hot the device is.
+from the end weighs 2^-k. With |x| <= 2^e, a reading more than ``FOLD_BASE + e`` places from the
+end scales to below the smallest positive double (2^-1074), so folding only the newest
+``fold_window(e)`` readings gives the full fold's value; the fold never holds more than that many
+values per device however hot the device is. Infinite readings are exact by presence: one sign
+keeps the average at that infinity for good, both signs make it NaN.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.operators.ordered import OrderedGroups
 
-FOLD_WINDOW = 1100
+# Halvings that take 1.0 below the smallest positive double, plus a margin.
+FOLD_BASE = 1100
+FOLD_WINDOW = FOLD_BASE  # window for readings of magnitude at most 1
 FEATURE_COLUMNS = ["device_id", "avg_reading", "max_reading", "timestamp"]
 
 
@@ -120,24 +125,60 @@ def halving_average(ordered_values: Column, start: Column | float = 0.0) -> Colu
     return F.aggregate(ordered_values, init.cast("double"), lambda acc, x: (acc + x) / F.lit(2.0))
 
 
+def fold_window(readings: DataFrame, column: str = "reading_value") -> int:
+    """Readings to keep per device: ``FOLD_BASE`` plus the binary exponent of the largest finite
+    magnitude (one aggregate over the readings; a single number reaches the driver)."""
+    c = F.col(column)
+    top = readings.agg(F.max(F.when(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), F.abs(c)))).first()[0]
+    if not top or top <= 1.0:
+        return FOLD_BASE
+    return FOLD_BASE + int(math.ceil(math.log2(top))) + 1
+
+
+def infinity_flags(column: str = "reading_value") -> list[Column]:
+    c = F.col(column)
+    return [
+        F.max(c == F.lit(float("inf"))).alias("_pos_inf"),
+        F.max(c == F.lit(float("-inf"))).alias("_neg_inf"),
+    ]
+
+
+def with_infinities(folded: Column, pos_inf: Column, neg_inf: Column) -> Column:
+    """The fold's value once infinite readings are accounted for."""
+    return (
+        F.when(pos_inf & neg_inf, F.lit(float("nan")))
+        .when(pos_inf, F.lit(float("inf")))
+        .when(neg_inf, F.lit(float("-inf")))
+        .otherwise(folded)
+    )
+
+
 def device_features(readings: DataFrame, order_cols: list[Column | str], timestamp_col: Column) -> DataFrame:
     """Halving average, running maximum floored at 0, last timestamp and count per device, with
     readings folded in ``order_cols`` order (a total order within a device).
 
-    Only the newest ``FOLD_WINDOW`` readings per device are gathered for the fold (exact, see
-    the module note); max, count and last timestamp are plain partial aggregates.
+    Only each device's newest ``fold_window`` readings are gathered for the fold (see the module
+    note); max, count, last timestamp and infinity flags are plain partial aggregates.
     """
     base = readings.withColumn("_ts", timestamp_col)
-    ranked = OrderedGroups(base, ["device_id"], order_cols).rank("_from_end", from_end=True).result()
+    scan = OrderedGroups(base, ["device_id"], order_cols)
+    window = fold_window(scan.df)
+    ranked = scan.rank("_from_end", from_end=True).result()
+    finite = ~F.isnan("reading_value") & (F.abs("reading_value") < F.lit(float("inf")))
     tail = (
-        ranked.where(F.col("_from_end") <= FOLD_WINDOW)
+        ranked.where((F.col("_from_end") <= window) & finite)
         .groupBy("device_id")
         .agg(F.sort_array(F.collect_list(F.struct(F.col("_from_end").alias("r"), F.col("reading_value").alias("x"))), asc=False).alias("_tail"))
-        .select("device_id", halving_average(F.transform("_tail", lambda s: s["x"])).alias("avg_reading"))
+        .select("device_id", halving_average(F.transform("_tail", lambda s: s["x"])).alias("_folded"))
     )
     stats = ranked.groupBy("device_id").agg(
         F.greatest(F.max("reading_value"), F.lit(0.0)).alias("max_reading"),
         F.max_by("_ts", -F.col("_from_end")).alias("timestamp"),
         F.count(F.lit(1)).alias("readings"),
+        *infinity_flags(),
+    )
+    return stats.join(tail, "device_id", "left").select(
+        "device_id",
+        with_infinities(F.coalesce("_folded", F.lit(0.0)), F.col("_pos_inf"), F.col("_neg_inf")).alias("avg_reading"),
+        "max_reading", "timestamp", "readings",
     )
-    return stats.join(tail, "device_id").select("device_id", "avg_reading", "max_reading", "timestamp", "readings")
