@@ -46,7 +46,7 @@ def backlog_read(records: DataFrame, cursor: int = 0, n: int = 1) -> DataFrame:
     Ranks come from a range-partitioned global order (per-partition counts carried across),
     so no single task sees the whole backlog.
     """
-    ranked = OrderedGroups(records, [], ARRIVAL_ORDER).rank("seq").result()
+    ranked = OrderedGroups(records, [], ARRIVAL_ORDER, stage_input=False).rank("seq").result()
     total = records.count()
     backlog = max(total - cursor, 0)
     return (
@@ -89,7 +89,10 @@ def cached_enrichment(readings: DataFrame, feature_rows: DataFrame, ttl_seconds:
         "device_id", F.col("_load_ts").alias("_t"), F.lit(1).alias("_kind"),
         F.lit(None).cast("struct<ts:bigint,cts:timestamp,avg:double,max:double>").alias("_v"), "_bucket",
     )
-    scan = OrderedGroups(writes.unionByName(asks), ["device_id"], ["_t", "_kind", F.col("_v.ts"), F.col("_v.avg"), F.col("_v.max"), "_bucket"])
+    scan = OrderedGroups(
+        writes.unionByName(asks), ["device_id"], ["_t", "_kind", F.col("_v.ts"), F.col("_v.avg"), F.col("_v.max"), "_bucket"],
+        stage_input=False,
+    )
     # Newest version written so far: running maximum of (timestamp, created_ts, values).
     seen = scan.running("_v", "max", "_cur").result().where(F.col("_kind") == 1)
     cache = seen.select("device_id", "_bucket", F.col("_t").alias("cache_loaded_at"), F.col("_cur.avg").alias("_avg"), F.col("_cur.max").alias("_max"))

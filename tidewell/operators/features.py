@@ -105,7 +105,7 @@ def feature_version_audit(feature_rows: DataFrame) -> DataFrame:
     per_ts = per_row.groupBy("device_id", "timestamp").agg(F.min("created_ts").alias("_min_created"))
     # Smallest created_ts among versions with a strictly greater timestamp: a running minimum in
     # descending timestamp order, shifted by one.
-    scan = OrderedGroups(per_ts, ["device_id"], [F.col("timestamp").desc()])
+    scan = OrderedGroups(per_ts, ["device_id"], [F.col("timestamp").desc()], stage_input=False)
     scan.running("_min_created", "min", "_run_min")
     newer = scan.lag("_run_min", "_newer_min").result().select("device_id", "timestamp", "_newer_min")
     rows = per_row.join(newer, ["device_id", "timestamp"], "left")

@@ -67,7 +67,9 @@ def lag_history(commits: DataFrame, messages: DataFrame) -> DataFrame:
         "topic", "partition", F.col("commit_ts").alias("_t"), F.lit(1).alias("_kind"),
         F.lit(None).cast("bigint").alias("_off"), "consumer_group", "committed_offset",
     )
-    scan = OrderedGroups(m.unionByName(k), ["topic", "partition"], ["_t", "_kind", "_off", "consumer_group", "committed_offset"])
+    scan = OrderedGroups(
+        m.unionByName(k), ["topic", "partition"], ["_t", "_kind", "_off", "consumer_group", "committed_offset"], stage_input=False
+    )
     seen = scan.running("_off", "max", "_max_off").result().where(F.col("_kind") == 1)
     log_end = (F.col("_max_off") + 1).cast("bigint")
     return seen.select(
@@ -78,7 +80,9 @@ def lag_history(commits: DataFrame, messages: DataFrame) -> DataFrame:
 
 def offset_resets(commits: DataFrame) -> DataFrame:
     """Commits that move a group's offset backwards on a partition."""
-    scan = OrderedGroups(commits.distinct(), ["consumer_group", "topic", "partition"], ["commit_ts", "committed_offset"])
+    scan = OrderedGroups(
+        commits.distinct(), ["consumer_group", "topic", "partition"], ["commit_ts", "committed_offset"], stage_input=False
+    )
     prev = scan.lag("committed_offset", "previous_offset").result()
     return prev.where(F.col("committed_offset") < F.col("previous_offset")).select(
         "consumer_group", "topic", "partition", "commit_ts", "committed_offset", "previous_offset"
@@ -90,7 +94,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
     Repeated positions sort next to each other and differ by 0, so they never form a gap.
     """
-    scan = OrderedGroups(messages.select("topic", "partition", "offset"), ["topic", "partition"], ["offset"])
+    scan = OrderedGroups(messages.select("topic", "partition", "offset"), ["topic", "partition"], ["offset"], stage_input=False)
     prev = scan.lag("offset", "_prev").result()
     return prev.where(F.col("offset") - F.col("_prev") > 1).select(
         "topic", "partition",

@@ -26,7 +26,14 @@ PID, MID = "_pid", "_mid"
 
 
 class OrderedGroups:
-    def __init__(self, df: DataFrame, group_cols: list[str], order_cols: list[Column | str], num_partitions: int | None = None):
+    def __init__(
+        self,
+        df: DataFrame,
+        group_cols: list[str],
+        order_cols: list[Column | str],
+        num_partitions: int | None = None,
+        stage_input: bool = True,
+    ):
         self.group_cols = list(group_cols)
         keys = [F.col(c) for c in self.group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
         spark = df.sparkSession
@@ -34,8 +41,12 @@ class OrderedGroups:
         self._staging = run_dir(spark, "ordered-scan")
         # The range partitioner samples its input in a separate pass; staging the (narrow) input
         # first keeps that pass from evaluating an expensive plan such as payload decoding twice.
-        df.write.parquet(f"{self._staging}/input")
-        source = spark.read.parquet(f"{self._staging}/input")
+        # Inputs that are cheap to read again (stored columns) skip it.
+        if stage_input:
+            df.write.parquet(f"{self._staging}/input")
+            source = spark.read.parquet(f"{self._staging}/input")
+        else:
+            source = df
         ordered = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
         tagged = ordered.withColumn(PID, F.spark_partition_id()).withColumn(MID, F.monotonically_increasing_id())
         # Range bounds come from sampling, so two evaluations of the sort could cut segments
