@@ -14,7 +14,7 @@ from tidewell.operators.quality import (
 from tidewell.plans import DEFAULT_RUN_TS
 from tidewell.plans.orders_etl import read_snapshot, run_orders_etl, run_snapshot_ingest, snapshot_source
 from tidewell.session import run_dir
-from tidewell.sinks.files import export_single_csv
+from tidewell.sinks.files import write_csv
 from tidewell.sinks.warehouse import Warehouse
 from tidewell.sources.tables import read_table
 
@@ -83,7 +83,8 @@ def orders_etl(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT
 
 
 def bi_orders_extract(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Warehouse rows of a batch run as typed dashboard rows, also written as one CSV with header."""
+    """Warehouse rows of a batch run as typed dashboard rows, exported as CSV with header and read
+    back from the export."""
     out = run_dir(spark, "bi_orders_extract")
     warehouse = Warehouse(path=f"{out}/warehouse")
     try:
@@ -91,8 +92,9 @@ def bi_orders_extract(spark: SparkSession, data_dir: str, run_ts: dt.datetime =
     except ValidationError:
         return spark.createDataFrame([], "order_id bigint, customer_id bigint, amount double, processed_timestamp timestamp")
     rows = ops.bi_extract(warehouse.read(spark, "orders_transformed"))
-    export_single_csv(rows, f"{out}/dashboards/orders_extract.csv")
-    return rows
+    # A CSV folder with header, written by every partition: the extract grows with the orders.
+    write_csv(rows, f"{out}/dashboards/orders_extract")
+    return spark.read.schema(rows.schema).option("header", "true").csv(f"{out}/dashboards/orders_extract")
 
 
 def snapshot_ingest(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
