@@ -95,9 +95,9 @@ def test_stateful_streams_restart(spark, sf001):
         source = stream_messages(spark, src)
         finish([ws.start_hourly_stats(source, f"{work}/hourly"), ws.start_event_dedup(source, f"{work}/dedup"),
                 start_feature_stream(source, f"{work}/features", f"{work}/features_ckpt")])
-    hourly = ws.latest_per_key(spark, f"{work}/hourly/deltas", ["device_id", "window_start"])
+    hourly = ws.latest_per_key(spark, f"{work}/hourly", ["device_id", "window_start"])
     assert spark_rows(hourly.select(*streams.device_hourly_stats_stream(spark, sf001).columns)) == spark_rows(streams.device_hourly_stats_stream(spark, sf001))
-    dedup = ws.latest_per_key(spark, f"{work}/dedup/deltas", ["event_id"]).select("partition", "offset", "event_id", "timestamp", "device_id", "reading_value")
+    dedup = ws.latest_per_key(spark, f"{work}/dedup", ["event_id"]).select("partition", "offset", "event_id", "timestamp", "device_id", "reading_value")
     assert spark_rows(dedup) == spark_rows(streams.event_dedup_stream(spark, sf001))
     feats = read_latest(spark, f"{work}/features", FEATURE_SCHEMA)
     assert spark_rows(feats, digits=12) == spark_rows(streams.device_feature_stream(spark, sf001), digits=12)
@@ -261,3 +261,20 @@ def test_enrichment_stream_restart(spark, sf001):
     cols = ["partition", "offset", "device_id", "original_reading", "normalized_reading", "avg_reading"]
     assert spark_rows(es.read_backlog(spark, f"{work}/out").select(*cols)) == spark_rows(streams.feature_enrichment_stream(spark, sf001))
     assert es.read_topic(spark, f"{work}/out").count() == 22801
+
+
+def test_update_deltas_compact_without_changing_results(spark, sf001):
+    work = scratch()
+    src = f"{work}/source"
+    log = spark.read.parquet(f"{sf001}/sensor_messages.parquet").withColumn("_us", F.unix_micros("msg_ts"))
+    cuts = log.approxQuantile("_us", [0.25, 0.5, 0.75], 0.0)
+    bounds = [float("-inf")] + cuts + [float("inf")]
+    for i in range(4):
+        log.where((F.col("_us") > bounds[i]) & (F.col("_us") <= bounds[i + 1])).drop("_us").write.mode("append").parquet(src)
+        finish([ws.start_event_dedup(stream_messages(spark, src), f"{work}/dedup")])
+    writer = ws._delta_writer(f"{work}/dedup", ["event_id"], compact_every=2)
+    last = spark.read.parquet(f"{work}/dedup/deltas").drop("batch_id").where("_batch = 3").drop("_batch")
+    writer(last, 4)
+    assert fs.list_names(spark, f"{work}/dedup/compacted") == ["upto=4"]
+    got = ws.latest_per_key(spark, f"{work}/dedup", ["event_id"]).select("partition", "offset", "event_id", "timestamp", "device_id", "reading_value")
+    assert spark_rows(got) == spark_rows(streams.event_dedup_stream(spark, sf001))

@@ -61,13 +61,13 @@ def sensor_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "event_dedup")
     finish([ws.start_event_dedup(message_stream(spark, data_dir), out)])
-    return ws.latest_per_key(spark, f"{out}/deltas", ["event_id"]).select(*READING_COLUMNS)
+    return ws.latest_per_key(spark, out, ["event_id"]).select(*READING_COLUMNS)
 
 
 def device_hourly_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "hourly_stats")
     finish([ws.start_hourly_stats(message_stream(spark, data_dir), out)])
-    return ws.latest_per_key(spark, f"{out}/deltas", ["device_id", "window_start"]).select(
+    return ws.latest_per_key(spark, out, ["device_id", "window_start"]).select(
         "device_id", "window_start", "readings", "avg_reading", "min_reading", "max_reading"
     )
 

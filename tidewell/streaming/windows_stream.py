@@ -1,9 +1,11 @@
 """Stateful streams: hourly per-device statistics and first-delivery deduplication.
 
 Both run a streaming aggregation in update mode. Each micro-batch's changed rows are written as
-a delta folder named by the batch id (a replay overwrites its own delta); the current result is
-the newest delta row per key. State lives in the checkpoint, so a restart neither loses nor
-double counts readings.
+a delta folder named by the batch id (a replay overwrites its own delta). Every
+``COMPACT_EVERY`` batches the rows so far are folded into a compacted snapshot (newest row per
+key), and the current result is the newest row per key over the newest snapshot and the deltas
+written after it, so readers never scan an unbounded number of deltas. State lives in the
+checkpoint, so a restart neither loses nor double counts readings.
 """
 
 from __future__ import annotations
@@ -14,25 +16,50 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewell.functions.time import event_time
 from tidewell.operators.sensor import READING_COLUMNS, decode_messages, is_complete, is_valid
+from tidewell.sinks import fs
 from tidewell.streaming.runner import batch_sink
 
 # Readings may arrive up to three days late; an hour of margin covers readings stamped ahead.
 DEFAULT_LATENESS = "3 days 2 hours"
+COMPACT_EVERY = 20
 
 
-def _delta_writer(root: str):
+def _delta_writer(root: str, keys: list[str], compact_every: int = COMPACT_EVERY):
     def _write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{root}/deltas/batch_id={batch_id}"
+        )
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            snapshot = latest_per_key(batch.sparkSession, root, keys, upto=batch_id, keep_batch=True)
+            snapshot.write.mode("overwrite").parquet(f"{root}/compacted/upto={batch_id}")
 
     return _write
 
 
-def latest_per_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    deltas = spark.read.parquet(root).drop("batch_id")
-    cols = [c for c in deltas.columns if c not in keys and c != "_batch"]
-    return deltas.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("_r")).select(
-        *keys, *[F.col(f"_r.{c}").alias(c) for c in cols]
-    )
+def _newest_snapshot(spark: SparkSession, root: str, upto: int | None) -> int | None:
+    best = None
+    for name in fs.list_names(spark, f"{root}/compacted"):
+        if name.startswith("upto=") and fs.exists(spark, f"{root}/compacted/{name}/_SUCCESS"):
+            value = int(name[len("upto="):])
+            if (upto is None or value <= upto) and (best is None or value > best):
+                best = value
+    return best
+
+
+def latest_per_key(spark: SparkSession, root: str, keys: list[str], upto: int | None = None, keep_batch: bool = False) -> DataFrame:
+    """Newest row per key (by batch id) over the newest compacted snapshot and later deltas."""
+    base = _newest_snapshot(spark, root, upto)
+    deltas = spark.read.parquet(f"{root}/deltas")
+    if base is not None:
+        deltas = deltas.where(F.col("batch_id") > base)
+    if upto is not None:
+        deltas = deltas.where(F.col("batch_id") <= upto)
+    rows = deltas.drop("batch_id")
+    if base is not None:
+        rows = spark.read.parquet(f"{root}/compacted/upto={base}").unionByName(rows)
+    cols = [c for c in rows.columns if c not in keys and c != "_batch"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols, "_batch"), F.col("_batch")).alias("_r"))
+    return newest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols + (["_batch"] if keep_batch else [])])
 
 
 def start_hourly_stats(source: DataFrame, out_dir: str, lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> StreamingQuery:
@@ -49,7 +76,8 @@ def start_hourly_stats(source: DataFrame, out_dir: str, lateness: str = DEFAULT_
         .select("device_id", F.col("w.start").alias("window_start"), "readings", "avg_reading", "min_reading", "max_reading")
     )
     out = out_dir.rstrip("/")
-    return batch_sink(stats, _delta_writer(f"{out}/deltas"), f"{out}/_checkpoints/hourly", trigger, output_mode="update")
+    writer = _delta_writer(out, ["device_id", "window_start"])
+    return batch_sink(stats, writer, f"{out}/_checkpoints/hourly", trigger, output_mode="update")
 
 
 def start_event_dedup(source: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
@@ -60,6 +88,4 @@ def start_event_dedup(source: DataFrame, out_dir: str, trigger: dict | None = No
         F.min_by(F.struct(*[c for c in READING_COLUMNS if c != "event_id"]), F.struct("msg_ts", "partition", "offset")).alias("_r")
     ).select("event_id", "_r.*")
     out = out_dir.rstrip("/")
-    return batch_sink(first, _delta_writer(f"{out}/deltas"), f"{out}/_checkpoints/dedup", trigger, output_mode="update")
-
-
+    return batch_sink(first, _delta_writer(out, ["event_id"]), f"{out}/_checkpoints/dedup", trigger, output_mode="update")
