@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewell.operators import enrichment as enr
 from tidewell.operators.features import upsert_features
 from tidewell.operators.literal_average import literal_average
-from tidewell.operators.sensor import READING_COLUMNS, decode_messages, has_device_and_reading
+from tidewell.operators.sensor import READING_COLUMNS, has_device_and_reading
 from tidewell.operators.timeseries import pivot_points, trailing_range
 from tidewell.plans import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from tidewell.plans.sensor import decoded

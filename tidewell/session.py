@@ -53,13 +53,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
-def utc_session_check(spark: SparkSession) -> None:
-    """Jobs compute days and hours in UTC; refuse a session in another zone."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    if zone not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
-        raise ValueError(f"session time zone must be UTC, found {zone!r}")
-
-
 _SHIPPED_KEY = "spark.tidewell.shipped"
 
 
