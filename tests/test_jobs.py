@@ -36,6 +36,7 @@ def test_orders_etl_outputs_and_repeatability(spark, sf001):
     extract = orders.order_extract(spark, sf001)
     url = "jdbc:derby:memory:warehouse_test;create=true"
     run = run_orders_etl(spark, extract, RUN_TS, f"{out}/a", Warehouse(jdbc_url=url))
+    first_file = open(run.single_csv, encoding="utf-8").read()
     again = run_orders_etl(spark, extract, RUN_TS, f"{out}/b")
     assert spark_rows(run.clean) == spark_rows(again.clean)
     assert run.rows_extracted == 3065 and run.rows_loaded == run.clean.count()
@@ -48,6 +49,8 @@ def test_orders_etl_outputs_and_repeatability(spark, sf001):
     assert types["amount"] == "decimal(10,2)" and set(types) == {"order_id", "customer_id", "amount", "processed_timestamp"}
     raw = spark.read.option("header", "true").csv(run.raw_copy)
     assert spark_rows(raw) == spark_rows(extract)
+    rerun = run_orders_etl(spark, extract, RUN_TS, f"{out}/a", Warehouse(jdbc_url=url))
+    assert open(rerun.single_csv, encoding="utf-8").read() == first_file
 
 
 def test_orders_etl_refuses_empty_and_invalid(spark, sf001, odd):

@@ -65,7 +65,7 @@ def run_orders_etl(
     csv_folder = f"{out_dir}/processed/{WAREHOUSE_TABLE}"
     write_csv(clean.observe(loaded, F.count(F.lit(1)).alias("rows")), csv_folder)
     rows_loaded = int(loaded.get["rows"])
-    single_csv = export_single_csv(clean, f"{out_dir}/processed/{WAREHOUSE_TABLE}.csv")
+    single_csv = export_single_csv(clean, f"{out_dir}/processed/{WAREHOUSE_TABLE}.csv", replace=True)
 
     (warehouse or Warehouse(path=f"{out_dir}/warehouse")).refresh(conform_warehouse(clean), WAREHOUSE_TABLE)
     fs.write_text(

@@ -155,7 +155,7 @@ def timeseries_export(spark: SparkSession, data_dir: str, now: dt.datetime = DEF
     recent = trailing_range(points, as_of, 24, measurement=ss.MEASUREMENT)
     table = pivot_points(recent, ["reading_value"]).select("measurement", "device_id", "time", "reading_value")
     if not table.isEmpty():
-        export_single_csv(table, f"{out}/export/iot_data/iot_data_{stamp(now)}.csv")
+        export_single_csv(table, f"{out}/export/iot_data/iot_data_{stamp(now)}.csv", replace=True)
     return table
 
 

@@ -23,21 +23,25 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def export_single_csv(df: DataFrame, target_file: str) -> str:
-    """Exactly one named CSV file (for small outputs such as exports to dashboard tools).
+def export_single_csv(df: DataFrame, target_file: str, replace: bool = False) -> str:
+    """Exactly one named CSV file (for outputs that must be one file).
 
     The rows are gathered into one writer task, written to a fresh temporary folder next to the
-    target, and the single part file is moved to ``target_file``. An existing target is an error.
+    target, and the single part file is moved to ``target_file``. An existing target is an error
+    unless ``replace``, when the move replaces it atomically (a re-run writes the same file).
     """
     spark = df.sparkSession
-    if fs.exists(spark, target_file):
+    if fs.exists(spark, target_file) and not replace:
         raise FileExistsError(target_file)
     staging = f"{target_file}.staging-{uuid.uuid4().hex[:8]}"
     df.repartition(1).write.options(**CSV_WRITE_OPTIONS).csv(staging)
     parts = [n for n in fs.list_names(spark, staging) if n.startswith("part-")]
     if len(parts) != 1:
         raise OSError(f"expected one part file in {staging}, found {parts}")
-    fs.rename(spark, f"{staging}/{parts[0]}", target_file)
+    if replace:
+        fs.replace(spark, f"{staging}/{parts[0]}", target_file)
+    else:
+        fs.rename(spark, f"{staging}/{parts[0]}", target_file)
     fs.remove_own(spark, staging)
     return target_file
 

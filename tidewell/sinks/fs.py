@@ -33,6 +33,17 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` onto ``dst``, atomically replacing an existing ``dst`` (a re-run's output)."""
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    s, d = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
+    rename_option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename_option, 1)
+    options[0] = rename_option.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(d.toUri(), conf).rename(s, d, options)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created itself in the same run (never an input path)."""
     fs, p = _fs_and_path(spark, path)
