@@ -101,3 +101,17 @@ def test_no_python_in_core_plans(spark, sf001):
     ):
         plan = plan_of(df)
         assert "Python" not in plan and "ArrowEval" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_time_range_prunes_date_partitions(spark, sf001, tmp_path):
+    import re
+
+    from tidewell.operators.timeseries import trailing_range
+    from tidewell.plans import DEFAULT_AS_OF
+    from tidewell.streaming.storage_streams import to_points
+
+    store = str(tmp_path / "points")
+    to_points(sensor.decode_messages(sensor_plans.messages(spark, sf001)), 1775001600).write.partitionBy("date").parquet(store)
+    plan = plan_of(trailing_range(spark.read.parquet(store), DEFAULT_AS_OF, 24, "sensor_readings"))
+    filters = re.findall(r"PartitionFilters: \[[^\]]*\]", plan)
+    assert filters and "2026-03-30" in filters[0] and "2026-03-31" in filters[0]

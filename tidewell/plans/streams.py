@@ -93,7 +93,7 @@ def feature_snapshot(spark: SparkSession, data_dir: str, table: str):
     return lambda: read_latest(spark, table)
 
 
-def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def _enriched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     out = run_dir(spark, "enrichment")
     features = feature_snapshot(spark, data_dir, f"{out}/features")
     finish([es.start_enrichment_stream(message_stream(spark, data_dir), features, out)])
