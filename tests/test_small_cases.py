@@ -193,3 +193,16 @@ def test_halving_average_with_extreme_readings(spark):
             a = (a + x) / 2
         assert (math.isnan(a) and math.isnan(got[d])) or got[d] == a, (d, got[d], a)
     scan.release()
+
+
+def test_offset_gaps_inside_across_and_over_empty_blocks(spark):
+    offsets = {0: [0, 1, 2, 3, 5, 5, 6, 9, 20, 21], 1: [100, 101, 102, 103], 2: [7]}
+    rows = [("t", p, o) for p, offs in offsets.items() for o in offs]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset bigint")
+    want = set()
+    for p, offs in offsets.items():
+        s = sorted(set(offs))
+        want |= {("t", p, a + 1, b - 1, b - a - 1) for a, b in zip(s, s[1:]) if b - a > 1}
+    for block in (4, 1 << 20):
+        got = {tuple(r) for r in monitoring.offset_gaps(log, block).collect()}
+        assert got == want

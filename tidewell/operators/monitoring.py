@@ -27,12 +27,13 @@ def consumer_lag(commits: DataFrame, messages: DataFrame, alert_above: int = LAG
     """Per consumer group and partition of every topic the group committed on: latest offset
     minus committed offset, with ``ok``, ``alert`` (lag above the threshold) or ``no_commit``."""
     group_topics = commits.select("consumer_group", "topic").distinct()
+    # The log ends come from one aggregation of the message log, which also names its partitions.
+    ends = log_end_offsets(messages)
     partitions = (
-        messages.select("topic", "partition").distinct()
+        ends.select("topic", "partition")
         .unionByName(commits.select("topic", "partition").distinct())
         .distinct()
     )
-    ends = log_end_offsets(messages)
     lag = F.col("latest_offset") - F.col("committed_offset")
     return (
         group_topics.join(partitions, "topic")
@@ -89,19 +90,39 @@ def offset_resets(commits: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(messages: DataFrame) -> DataFrame:
+# Offsets are checked in blocks of this many positions; only blocks with holes are sorted.
+GAP_BLOCK = 1 << 20
+
+
+def offset_gaps(messages: DataFrame, block: int = GAP_BLOCK) -> DataFrame:
     """Runs of missing offsets between neighbouring offsets of a topic partition.
 
-    Repeated positions sort next to each other and differ by 0, so they never form a gap.
+    Offsets are grouped into fixed blocks and each block is summarised (lowest, highest, distinct
+    count) in one aggregation. A block whose distinct count fills its range has no hole inside;
+    gaps between blocks come from the block summaries, and only the rows of blocks with holes
+    are sorted to find the holes inside them. Repeated positions never form a gap.
     """
-    scan = OrderedGroups(messages.select("topic", "partition", "offset"), ["topic", "partition"], ["offset"], stage_input=False)
-    prev = scan.lag("offset", "_prev").result()
-    return prev.where(F.col("offset") - F.col("_prev") > 1).select(
-        "topic", "partition",
-        (F.col("_prev") + 1).alias("gap_start"),
-        (F.col("offset") - 1).alias("gap_end"),
-        (F.col("offset") - F.col("_prev") - 1).alias("missing"),
+    pos = messages.select("topic", "partition", "offset").withColumn("_blk", F.floor(F.col("offset") / F.lit(block)))
+    blocks = pos.groupBy("topic", "partition", "_blk").agg(
+        F.min("offset").alias("_lo"), F.max("offset").alias("_hi"), F.count_distinct("offset").alias("_n")
+    )
+    between = (
+        OrderedGroups(blocks, ["topic", "partition"], ["_blk"], stage_input=False)
+        .lag("_hi", "_prev_hi")
+        .result()
+        .where(F.col("_lo") - F.col("_prev_hi") > 1)
+        .select("topic", "partition", (F.col("_prev_hi") + 1).alias("gap_start"), (F.col("_lo") - 1).alias("gap_end"))
+    )
+    holed = blocks.where(F.col("_hi") - F.col("_lo") + 1 > F.col("_n")).select("topic", "partition", "_blk")
+    inside_rows = pos.join(holed, ["topic", "partition", "_blk"], "left_semi")
+    inside = (
+        OrderedGroups(inside_rows, ["topic", "partition", "_blk"], ["offset"], stage_input=False)
+        .lag("offset", "_prev")
+        .result()
+        .where(F.col("offset") - F.col("_prev") > 1)
+        .select("topic", "partition", (F.col("_prev") + 1).alias("gap_start"), (F.col("offset") - 1).alias("gap_end"))
     )
+    return between.unionByName(inside).withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1)
 
 
 def lag_trend_hourly(history: DataFrame) -> DataFrame:

@@ -108,11 +108,12 @@ def late_event_report(decoded: DataFrame) -> DataFrame:
 def repeated_event_ids(decoded: DataFrame) -> DataFrame:
     """Event ids delivered more than once: deliveries, first/last broker time, distinct payloads.
 
-    ``decoded`` keeps the raw ``value``; delivery counts are pre-aggregated per payload first."""
+    ``decoded`` keeps the raw ``value``. Deliveries are pre-aggregated per payload, identified by
+    its SHA-256 digest, so the shuffle carries 64 bytes per message instead of the payload."""
     per_payload = (
         decoded.where(F.col("event_id").isNotNull())
-        .select("event_id", "msg_ts", "value")
-        .groupBy("event_id", "value")
+        .select("event_id", "msg_ts", F.sha2(F.col("value"), 256).alias("_digest"))
+        .groupBy("event_id", "_digest")
         .agg(F.count(F.lit(1)).alias("n"), F.min("msg_ts").alias("first"), F.max("msg_ts").alias("last"))
     )
     return (
