@@ -281,3 +281,15 @@ def test_update_deltas_compact_without_changing_results(spark, sf001):
     assert fs.list_names(spark, f"{work}/dedup/compacted") == ["upto=4"]
     got = ws.latest_per_key(spark, f"{work}/dedup", ["event_id"]).select("partition", "offset", "event_id", "timestamp", "device_id", "reading_value")
     assert spark_rows(got) == spark_rows(streams.event_dedup_stream(spark, sf001))
+
+
+def test_sensor_job_shared_decode_matches_per_sink_queries(spark, sf001):
+    work = scratch()
+    src = f"{work}/source"
+    for first in (True, False):
+        split_source(spark, sf001, src, first)
+        finish(start_sensor_job(stream_messages(spark, src), f"{work}/shared", shared_decode=True))
+    for name, query in (("anomalies", streams.sensor_anomaly_stream), ("clean", streams.clean_readings_stream), ("quarantine", streams.sensor_quarantine)):
+        got = spark.read.parquet(f"{work}/shared/{name}").drop("batch_id")
+        assert spark_rows(got) == spark_rows(query(spark, sf001))
+    assert spark.read.parquet(f"{work}/shared/warehouse/anomalies_stream").count() == 1734

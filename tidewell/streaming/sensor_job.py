@@ -6,6 +6,8 @@ Sinks, each a separate checkpointed query: ``clean`` (Parquet, every valid readi
 failed rule) and ``warehouse`` (table ``anomalies_stream`` tagged with the micro-batch id; a
 replayed batch replaces its own rows). With ``on_invalid="report"`` a suite report per
 micro-batch is written as well; with ``"fail"`` the job stops on the first failing rule.
+With ``shared_decode=True`` one query feeds every sink, decoding each micro-batch once instead
+of once per sink; its sinks are folders keyed by batch id.
 """
 
 from __future__ import annotations
@@ -35,10 +37,13 @@ def start_sensor_job(
     warehouse: Warehouse | None = None,
     trigger: dict | None = None,
     on_invalid: str = "quarantine",
+    shared_decode: bool = False,
 ) -> list[StreamingQuery]:
     if on_invalid not in ON_INVALID:
         raise ValueError(f"on_invalid must be one of {ON_INVALID}")
     out = out_dir.rstrip("/")
+    if shared_decode:
+        return [_start_shared(source, out, sinks, warehouse, trigger)]
     decoded = decode_messages(source)
     valid = decoded.where(is_valid()).select(*READING_COLUMNS)
     queries = []
@@ -70,3 +75,24 @@ def start_sensor_job(
             )
         )
     return queries
+
+
+def _start_shared(source: DataFrame, out: str, sinks: tuple[str, ...], warehouse: Warehouse | None, trigger: dict | None) -> StreamingQuery:
+    """All sinks from one query: each micro-batch is decoded once (kept for the batch) and every
+    sink is written to ``<sink>/batch_id=<id>``, so a replayed batch replaces its own output."""
+    wh = warehouse or Warehouse(path=f"{out}/warehouse")
+
+    def _batch(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_messages(batch).persist()
+        try:
+            valid = decoded.where(is_valid()).select(*READING_COLUMNS)
+            outputs = {"clean": valid, "anomalies": anomalies(valid), "quarantine": quarantine(decoded)}
+            for name, df in outputs.items():
+                if name in sinks:
+                    df.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+            if "warehouse" in sinks:
+                wh.replace_batch(anomalies(valid), WAREHOUSE_TABLE, batch_id)
+        finally:
+            decoded.unpersist()
+
+    return batch_sink(source, _batch, f"{out}/_checkpoints/shared", trigger)
