@@ -44,13 +44,17 @@ def decode_reading(value: Column) -> Column:
     """
     text = payload_text(value)
     parsed = F.from_json(text, READING_SCHEMA, _JSON_OPTIONS)
+    event_id, reading = parsed["event_id"], parsed["reading_value"]
     event_is_text = text.rlike(_STRING_VALUED.format(key="event_id"))
+    # Spark reads quoted text as a double only for NaN and the infinities, so only those values
+    # need the check (the pattern scan is skipped for every other reading).
+    special = F.isnan(reading) | (F.abs(reading) == F.lit(float("inf")))
     reading_is_text = text.rlike(_STRING_VALUED.format(key="reading_value"))
     return F.struct(
-        F.when(event_is_text, parsed["event_id"]).alias("event_id"),
+        F.when(event_id.isNotNull() & event_is_text, event_id).alias("event_id"),
         parsed["timestamp"].alias("timestamp"),
         parsed["device_id"].alias("device_id"),
-        F.when(~reading_is_text, parsed["reading_value"]).alias("reading_value"),
+        F.when(reading.isNotNull() & ~(special & reading_is_text), reading).alias("reading_value"),
     )
 
 
