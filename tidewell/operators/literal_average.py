@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.numeric import present
+from tidewell.operators.ordered import range_partitions
 from tidewell.session import run_dir, ship_package
 
 # Halvings that take any finite double to 0 are at most 1023 + 1074 + 2; entry delays lie below.
@@ -180,12 +181,12 @@ def literal_average(readings: DataFrame, order_cols: list[str], num_partitions:
         "device_id", "reading_value", *order_cols
     )
     keys = ["device_id", *order_cols]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     staging = run_dir(spark, "literal-average")
     # Staged input: the range partitioner's sampling pass then reads narrow Parquet instead of
     # re-evaluating the decoding plan.
     rows.write.parquet(f"{staging}/input")
     source = spark.read.parquet(f"{staging}/input")
+    n = num_partitions or range_partitions(source)
     ordered = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys).select("device_id", "reading_value")
     # Segment tables are written once: both the finished devices and the composition read the
     # same cut of the range partitioning.

@@ -8,8 +8,8 @@ over many partitions. Each partition holds one contiguous *segment* of a group;
 groups + partitions rows) carries values across segment borders.
 
 The order columns must make the order total within a group (add a unique tie-breaker such as
-the message position). The partition count defaults to ``spark.sql.shuffle.partitions``; size
-it so a partition fits an executor's memory at the target scale.
+the message position). The partition count follows the row count (``range_partitions``), capped
+by ``spark.sql.shuffle.partitions``; size that so a partition fits an executor's memory.
 """
 
 from __future__ import annotations
@@ -23,6 +23,18 @@ from tidewell.session import run_dir
 from tidewell.sinks import fs
 
 PID, MID = "_pid", "_mid"
+# Rows per range partition aimed at; narrow scan rows make this roughly 50 to 100 MB.
+ROWS_PER_PARTITION = 1_000_000
+
+
+def range_partitions(df: DataFrame) -> int:
+    """Range partitions for ``df``: about one per ``ROWS_PER_PARTITION`` rows, at least the
+    default parallelism and at most ``spark.sql.shuffle.partitions``."""
+    spark = df.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    least = min(most, spark.sparkContext.defaultParallelism)
+    wanted = -(-df.count() // ROWS_PER_PARTITION)
+    return max(least, min(most, wanted))
 
 
 class OrderedGroups:
@@ -37,7 +49,6 @@ class OrderedGroups:
         self.group_cols = list(group_cols)
         keys = [F.col(c) for c in self.group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
         spark = df.sparkSession
-        n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._staging = run_dir(spark, "ordered-scan")
         # The range partitioner samples its input in a separate pass; staging the (narrow) input
         # first keeps that pass from evaluating an expensive plan such as payload decoding twice.
@@ -47,6 +58,7 @@ class OrderedGroups:
             source = spark.read.parquet(f"{self._staging}/input")
         else:
             source = df
+        n = num_partitions or range_partitions(source)
         ordered = source.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
         tagged = ordered.withColumn(PID, F.spark_partition_id()).withColumn(MID, F.monotonically_increasing_id())
         # Range bounds come from sampling, so two evaluations of the sort could cut segments
