@@ -60,6 +60,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, separators: tuple[int, ...
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     separating = np.zeros(256, bool)
     separating[list(separators)] = True
+    data = _LOWER[data]
     inside = ~separating[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -68,7 +69,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, separators: tuple[int, ...
     starts = np.flatnonzero(begins)
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    letters = _LOWER[data[inside]].astype(np.uint64) + np.uint64(1)
+    letters = data[inside].astype(np.uint64) + np.uint64(1)
     before = np.cumsum(inside) - inside
     at = before[starts]
     lengths = np.diff(np.append(at, len(letters)))
