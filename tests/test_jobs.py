@@ -98,7 +98,7 @@ def test_stateful_streams_restart(spark, sf001):
         source = stream_messages(spark, src)
         finish([ws.start_hourly_stats(source, f"{work}/hourly"), ws.start_event_dedup(source, f"{work}/dedup"),
                 start_feature_stream(source, f"{work}/features", f"{work}/features_ckpt")])
-    hourly = ws.latest_per_key(spark, f"{work}/hourly", ["device_id", "window_start"])
+    hourly = ws.hourly_stats(spark, f"{work}/hourly")
     assert spark_rows(hourly.select(*streams.device_hourly_stats_stream(spark, sf001).columns)) == spark_rows(streams.device_hourly_stats_stream(spark, sf001))
     dedup = ws.latest_per_key(spark, f"{work}/dedup", ["event_id"]).select("partition", "offset", "event_id", "timestamp", "device_id", "reading_value")
     assert spark_rows(dedup) == spark_rows(streams.event_dedup_stream(spark, sf001))
@@ -275,7 +275,7 @@ def test_update_deltas_compact_without_changing_results(spark, sf001):
     for i in range(4):
         log.where((F.col("_us") > bounds[i]) & (F.col("_us") <= bounds[i + 1])).drop("_us").write.mode("append").parquet(src)
         finish([ws.start_event_dedup(stream_messages(spark, src), f"{work}/dedup")])
-    writer = ws._delta_writer(f"{work}/dedup", ["event_id"], compact_every=2)
+    writer = ws._delta_writer(f"{work}/dedup", lambda spark, upto: ws.latest_per_key(spark, f"{work}/dedup", ["event_id"], upto, keep_batch=True), compact_every=2)
     last = spark.read.parquet(f"{work}/dedup/deltas").drop("batch_id").where("_batch = 3").drop("_batch")
     writer(last, 4)
     assert fs.list_names(spark, f"{work}/dedup/compacted") == ["upto=4"]

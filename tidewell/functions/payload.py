@@ -22,12 +22,13 @@ READING_SCHEMA = T.StructType(
 )
 READING_FIELDS = [f.name for f in READING_SCHEMA.fields]
 
+_TYPED_SCHEMA = "array<struct<event_id: variant, timestamp: bigint, device_id: bigint, reading_value: double>>"
+
 # Strict JSON apart from the bare NaN/Infinity tokens, which producers emit for readings.
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
-# A top-level key whose value is a JSON string: the quote right after the colon.
-_STRING_VALUED = r'"{key}"\s*:\s*"'
-# Bare non-numeric number tokens, neutralised where only the object shape matters.
-_BARE_NON_NUMBER = r":(\s*)(-?NaN|[-+]?Infinity)"
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+# Everything up to a bare NaN: whole strings, and characters that don't begin one.
+_BEFORE_BARE_NAN = rf'\G((?:[^"N]|N(?!aN)|{_STRING})*+)NaN'
 
 
 def payload_text(value: Column) -> Column:
@@ -37,31 +38,35 @@ def payload_text(value: Column) -> Column:
 def decode_reading(value: Column) -> Column:
     """Struct of the four typed reading fields from a binary or string JSON payload.
 
-    Spark's JSON reader already nulls integers with a fraction, quoted numbers in integer
-    fields and integers beyond 64 bits, field by field. Two gaps are closed here: a non-string
-    ``event_id`` (Spark would render it as text) and a quoted ``reading_value`` such as "NaN"
-    (Spark would read it as a number).
+    The payload must be one JSON object and nothing else, which shows when it is read as the only
+    element of an array. Spark's JSON reader nulls integers with a fraction, quoted numbers in
+    integer fields and integers beyond 64 bits, field by field. ``event_id`` is read with its
+    JSON type, as Spark would render other values as text; so is a reading that is not finite, as
+    Spark reads the quoted text "NaN" as a number. Of the bare words only NaN is a number.
     """
     text = payload_text(value)
-    parsed = F.from_json(text, READING_SCHEMA, _JSON_OPTIONS)
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _TYPED_SCHEMA, _JSON_OPTIONS)
+    parsed = F.when((F.size(objects) == 1) & ~_has_bare_infinity(text), F.get(objects, F.lit(0)))
     event_id, reading = parsed["event_id"], parsed["reading_value"]
-    event_is_text = text.rlike(_STRING_VALUED.format(key="event_id"))
-    # Spark reads quoted text as a double only for NaN and the infinities, so only those values
-    # need the check (the pattern scan is skipped for every other reading).
     special = F.isnan(reading) | (F.abs(reading) == F.lit(float("inf")))
-    reading_is_text = text.rlike(_STRING_VALUED.format(key="reading_value"))
+    typed = F.from_json(text, "reading_value variant", _JSON_OPTIONS)["reading_value"]
     return F.struct(
-        F.when(event_id.isNotNull() & event_is_text, event_id).alias("event_id"),
+        F.when(F.schema_of_variant(event_id) == "STRING", event_id.cast("string")).alias("event_id"),
         parsed["timestamp"].alias("timestamp"),
         parsed["device_id"].alias("device_id"),
-        F.when(reading.isNotNull() & ~(special & reading_is_text), reading).alias("reading_value"),
+        F.when(~special, reading).when(F.schema_of_variant(typed) != "STRING", reading).alias("reading_value"),
     )
 
 
+def _has_bare_infinity(text: Column) -> Column:
+    suspect = text.contains("Infinity") | text.contains("INF")
+    return F.when(suspect, F.regexp_replace(text, _STRING, "").rlike("Infinity|INF")).otherwise(F.lit(False))
+
+
 def object_keys(value: Column) -> Column:
     """Top-level key names of a JSON object payload, null when it is not a JSON object."""
-    shaped = F.regexp_replace(payload_text(value), _BARE_NON_NUMBER, r":$1null")
-    return F.json_object_keys(shaped)
+    text = payload_text(value)
+    return F.json_object_keys(F.when(text.contains("NaN"), F.regexp_replace(text, _BEFORE_BARE_NAN, "$1null")).otherwise(text))
 
 
 def is_null_or_empty(value: Column) -> Column:

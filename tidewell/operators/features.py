@@ -1,26 +1,19 @@
 """Per-device feature operators: the current feature view, upserts, lookups, point-in-time
 attachment, audits and the halving-average features computed from readings.
 
-The halving average folds readings in order: ``avg = (avg + x) / 2`` from 0. A reading k places
-from the end weighs 2^-k. With |x| <= 2^e, a reading more than ``FOLD_BASE + e`` places from the
-end scales to below the smallest positive double (2^-1074), so folding only the newest
-``fold_window(e)`` readings gives the full fold's value; the fold never holds more than that many
-values per device however hot the device is. Infinite readings are exact by presence: one sign
+The halving average folds readings in order: ``avg = (avg + x) / 2`` from 0. The reading k places
+from the end so weighs 2^-k, and the average is the weighted sum of all readings: a plain
+aggregate, however many readings a device has. Infinite readings are exact by presence: one sign
 keeps the average at that infinity for good, both signs make it NaN.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.operators.ordered import OrderedGroups
 
-# Halvings that take 1.0 below the smallest positive double, plus a margin.
-FOLD_BASE = 1100
-FOLD_WINDOW = FOLD_BASE  # window for readings of magnitude at most 1
 FEATURE_COLUMNS = ["device_id", "avg_reading", "max_reading", "timestamp"]
 
 
@@ -119,20 +112,17 @@ def feature_version_audit(feature_rows: DataFrame) -> DataFrame:
     )
 
 
-def halving_average(ordered_values: Column, start: Column | float = 0.0) -> Column:
-    """Fold ``avg = (avg + x) / 2`` over an array of values in order, starting at ``start``."""
-    init = start if isinstance(start, Column) else F.lit(float(start))
-    return F.aggregate(ordered_values, init.cast("double"), lambda acc, x: (acc + x) / F.lit(2.0))
+def halved(value: Column, times: Column) -> Column:
+    """``value / 2^times``; in two steps, as 2^-times alone may be too small for a double."""
+    half = F.floor(times / 2)
+    return value * F.pow(F.lit(2.0), -half) * F.pow(F.lit(2.0), half - times)
 
 
-def fold_window(readings: DataFrame, column: str = "reading_value") -> int:
-    """Readings to keep per device: ``FOLD_BASE`` plus the binary exponent of the largest finite
-    magnitude (one aggregate over the readings; a single number reaches the driver)."""
-    c = F.col(column)
-    top = readings.agg(F.max(F.when(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), F.abs(c)))).first()[0]
-    if not top or top <= 1.0:
-        return FOLD_BASE
-    return FOLD_BASE + int(math.ceil(math.log2(top))) + 1
+def folded_readings(from_end: str = "_from_end", column: str = "reading_value") -> Column:
+    """Aggregate: the halving average of a group's finite readings, from 0."""
+    x = F.col(column)
+    finite = ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+    return F.coalesce(F.sum(F.when(finite, halved(x, F.col(from_end)))), F.lit(0.0))
 
 
 def infinity_flags(column: str = "reading_value") -> list[Column]:
@@ -157,28 +147,18 @@ def device_features(readings: DataFrame, order_cols: list[Column | str], timesta
     """Halving average, running maximum floored at 0, last timestamp and count per device, with
     readings folded in ``order_cols`` order (a total order within a device).
 
-    Only each device's newest ``fold_window`` readings are gathered for the fold (see the module
-    note); max, count, last timestamp and infinity flags are plain partial aggregates.
+    Every reading enters; all of it is partial aggregates over the ranked readings.
     """
     base = readings.withColumn("_ts", timestamp_col)
-    scan = OrderedGroups(base, ["device_id"], order_cols)
-    window = fold_window(scan.df)
-    ranked = scan.rank("_from_end", from_end=True).result()
-    finite = ~F.isnan("reading_value") & (F.abs("reading_value") < F.lit(float("inf")))
-    tail = (
-        ranked.where((F.col("_from_end") <= window) & finite)
-        .groupBy("device_id")
-        .agg(F.sort_array(F.collect_list(F.struct(F.col("_from_end").alias("r"), F.col("reading_value").alias("x"))), asc=False).alias("_tail"))
-        .select("device_id", halving_average(F.transform("_tail", lambda s: s["x"])).alias("_folded"))
-    )
+    ranked = OrderedGroups(base, ["device_id"], order_cols).rank("_from_end", from_end=True).result()
     stats = ranked.groupBy("device_id").agg(
+        folded_readings().alias("_folded"),
         F.greatest(F.max("reading_value"), F.lit(0.0)).alias("max_reading"),
         F.max_by("_ts", -F.col("_from_end")).alias("timestamp"),
         F.count(F.lit(1)).alias("readings"),
         *infinity_flags(),
     )
-    return stats.join(tail, "device_id", "left").select(
-        "device_id",
-        with_infinities(F.coalesce("_folded", F.lit(0.0)), F.col("_pos_inf"), F.col("_neg_inf")).alias("avg_reading"),
+    return stats.select(
+        "device_id", with_infinities(F.col("_folded"), F.col("_pos_inf"), F.col("_neg_inf")).alias("avg_reading"),
         "max_reading", "timestamp", "readings",
     )

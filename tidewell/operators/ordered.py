@@ -8,8 +8,8 @@ over many partitions. Each partition holds one contiguous *segment* of a group;
 groups + partitions rows) carries values across segment borders.
 
 The order columns must make the order total within a group (add a unique tie-breaker such as
-the message position). The partition count follows the row count (``range_partitions``), capped
-by ``spark.sql.shuffle.partitions``; size that so a partition fits an executor's memory.
+the message position). The partition count follows the row count (``range_partitions``), so the
+size of a partition doesn't grow with the data.
 """
 
 from __future__ import annotations
@@ -28,13 +28,8 @@ ROWS_PER_PARTITION = 1_000_000
 
 
 def range_partitions(df: DataFrame) -> int:
-    """Range partitions for ``df``: about one per ``ROWS_PER_PARTITION`` rows, at least the
-    default parallelism and at most ``spark.sql.shuffle.partitions``."""
-    spark = df.sparkSession
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    least = min(most, spark.sparkContext.defaultParallelism)
-    wanted = -(-df.count() // ROWS_PER_PARTITION)
-    return max(least, min(most, wanted))
+    """Range partitions for ``df``: one per ``ROWS_PER_PARTITION`` rows, at least one a core."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_PARTITION))
 
 
 class OrderedGroups:
@@ -65,6 +60,8 @@ class OrderedGroups:
         # differently. The tagged rows are written once to the shared work folder and every
         # later step reads that copy; this also cuts the lineage.
         tagged.write.parquet(f"{self._staging}/tagged")
+        if stage_input:
+            fs.remove_own(spark, f"{self._staging}/input")
         self.df = spark.read.parquet(f"{self._staging}/tagged")
 
     # -- windows -------------------------------------------------------------------------

@@ -50,8 +50,11 @@ def clean_orders(typed: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
 
 
 def money_sum(c: Column | str) -> Column:
+    """Exact decimal sum; where amounts or their sum are too large for it, a sum of doubles."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast(MONEY_SUM_TYPE)).cast("double")
+    exact = col.try_cast(MONEY_SUM_TYPE)
+    fits = F.count(col) == F.count(exact)
+    return F.coalesce(F.when(fits, F.try_sum(exact).cast("double")), F.sum(col))
 
 
 def customer_totals(clean: DataFrame) -> DataFrame:
@@ -139,9 +142,13 @@ def duplicate_order_ids(typed: DataFrame) -> DataFrame:
 
 
 def conform_warehouse(clean: DataFrame) -> DataFrame:
-    """The warehouse shape: four columns, amount as decimal(10,2) rounded half-up."""
+    """The warehouse shape: four columns, amount as decimal(10,2) rounded half-up. An amount that
+    does not fit stops the job."""
+    fitted = F.round("amount", 2).try_cast("decimal(10,2)")
+    too_large = F.raise_error(F.concat(F.lit("amount does not fit the warehouse: "), F.col("amount").cast("string")))
     return clean.select(
-        "order_id", "customer_id", F.round("amount", 2).try_cast("decimal(10,2)").alias("amount"),
+        "order_id", "customer_id",
+        F.when(F.col("amount").isNotNull() & fitted.isNull(), too_large.cast("decimal(10,2)")).otherwise(fitted).alias("amount"),
         "processed_timestamp",
     )
 

@@ -90,7 +90,8 @@ def message_throughput(messages: DataFrame) -> DataFrame:
 
 
 def late_event_report(decoded: DataFrame) -> DataFrame:
-    lateness = floor_seconds("msg_ts") - F.col("timestamp")
+    # a timestamp may be any 64-bit integer, so the difference needs more digits
+    lateness = floor_seconds("msg_ts").cast("decimal(20,0)") - F.col("timestamp").cast("decimal(20,0)")
     return (
         decoded.where(is_complete())
         .select(utc_day("msg_ts").alias("day"), lateness.alias("lateness"))
@@ -100,7 +101,7 @@ def late_event_report(decoded: DataFrame) -> DataFrame:
             F.count_if(F.col("lateness") > 600).alias("late_10m"),
             F.count_if(F.col("lateness") > 86400).alias("late_1d"),
             F.count_if(F.col("lateness") < 0).alias("ahead"),
-            F.max("lateness").alias("max_lateness"),
+            F.max("lateness").try_cast("bigint").alias("max_lateness"),
         )
     )
 
@@ -148,19 +149,20 @@ def silent_devices(valid: DataFrame, as_of: dt.datetime, window_hours: int = 24)
 def reading_sessions(valid: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Activity sessions per device: a new session starts after a gap longer than ``gap_seconds``.
 
-    The previous reading and the session start are found with skew-safe ordered scans, so a
-    device with a large share of all readings is spread over many tasks.
+    Readings are first summed up per device and block of ``gap_seconds``: no session can end inside
+    a block. Only the blocks are put in order, by scans that spread a busy device over many tasks.
     """
-    rows = valid.select("device_id", "timestamp", "partition", "offset")
-    scan = OrderedGroups(rows, ["device_id"], ["timestamp", "partition", "offset"]).lag("timestamp", "_prev")
-    scan.df = scan.df.withColumn(
-        "_start", F.when(F.col("_prev").isNull() | ((F.col("timestamp") - F.col("_prev")) > gap_seconds), F.col("timestamp"))
+    block = F.expr(f"timestamp DIV {int(gap_seconds)}")
+    blocks = valid.groupBy("device_id", block.alias("_block"), (F.col("timestamp") < 0).alias("_early")).agg(
+        F.min("timestamp").alias("_s"), F.max("timestamp").alias("_e"), F.count(F.lit(1)).alias("_n")
     )
+    scan = OrderedGroups(blocks.select("device_id", "_s", "_e", "_n"), ["device_id"], ["_s"]).lag("_e", "_prev")
+    scan.df = scan.df.withColumn("_start", F.when(F.col("_prev").isNull() | ((F.col("_s") - F.col("_prev")) > gap_seconds), F.col("_s")))
     scan.running("_start", "max", "_session")
     return (
         scan.result()
         .groupBy("device_id", "_session")
-        .agg(F.min("timestamp").alias("_s"), F.max("timestamp").alias("_e"), F.count(F.lit(1)).alias("readings"))
+        .agg(F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("_n").alias("readings"))
         .select("device_id", event_time("_s").alias("session_start"), event_time("_e").alias("session_end"), "readings")
     )
 

@@ -55,7 +55,8 @@ def predict_linear(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
 
 
 def regression_metrics(model: LinearRegressionModel, train: DataFrame, scored: DataFrame) -> DataFrame:
-    """Coefficients, row counts, held-out MSE and R^2 in one aggregation of the scored rows."""
+    """Coefficients, row counts, held-out MSE and R^2 in one aggregation of the scored rows. R^2 is
+    null where the labels do not vary."""
     b0 = float(model.intercept)
     b1, b2 = (float(v) for v in model.coefficients)
     train_rows = train.count()
@@ -69,5 +70,5 @@ def regression_metrics(model: LinearRegressionModel, train: DataFrame, scored: D
     return agg.select(
         F.lit(b0).alias("intercept"), F.lit(b1).alias("coef_avg"), F.lit(b2).alias("coef_max"),
         F.lit(train_rows).cast("bigint").alias("train_rows"), F.col("test_rows").cast("bigint"),
-        "mse", (F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("r2"),
+        "mse", (F.lit(1.0) - F.try_divide("_sse", "_sst")).alias("r2"),
     )

@@ -67,9 +67,7 @@ def event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_hourly_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "hourly_stats")
     finish([ws.start_hourly_stats(message_stream(spark, data_dir), out)])
-    return ws.latest_per_key(spark, out, ["device_id", "window_start"]).select(
-        "device_id", "window_start", "readings", "avg_reading", "min_reading", "max_reading"
-    )
+    return ws.hourly_stats(spark, out)
 
 
 def device_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:

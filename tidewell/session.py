@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -42,6 +43,8 @@ def work_dir(spark: SparkSession) -> str:
     if not current and registered.isDefined():
         current = registered.get()
     if not current:
+        if not re.match(r"local($|\[)", sc.master):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="tidewell-work-")
     if not registered.isDefined():
         sc.setCheckpointDir(current)

@@ -6,6 +6,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidewell.sinks import fs
 
@@ -26,7 +27,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def export_single_csv(df: DataFrame, target_file: str, replace: bool = False) -> str:
     """Exactly one named CSV file (for outputs that must be one file).
 
-    The rows are gathered into one writer task, written to a fresh temporary folder next to the
+    The rows are gathered into one writer task, sorted by all columns (so that a re-run writes the
+    same file), written to a fresh temporary folder next to the
     target, and the single part file is moved to ``target_file``. An existing target is an error
     unless ``replace``, when the move replaces it atomically (a re-run writes the same file).
     """
@@ -34,7 +36,7 @@ def export_single_csv(df: DataFrame, target_file: str, replace: bool = False) ->
     if fs.exists(spark, target_file) and not replace:
         raise FileExistsError(target_file)
     staging = f"{target_file}.staging-{uuid.uuid4().hex[:8]}"
-    df.repartition(1).write.options(**CSV_WRITE_OPTIONS).csv(staging)
+    df.repartition(1).sortWithinPartitions(*[F.col(f"`{c}`") for c in df.columns]).write.options(**CSV_WRITE_OPTIONS).csv(staging)
     parts = [n for n in fs.list_names(spark, staging) if n.startswith("part-")]
     if len(parts) != 1:
         raise OSError(f"expected one part file in {staging}, found {parts}")

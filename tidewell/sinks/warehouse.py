@@ -36,12 +36,7 @@ class Warehouse:
         tagged = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if self.jdbc_url:
             spark = df.sparkSession
-            try:
-                existing = self.read(spark, table)
-                has_table = True
-            except Exception:  # the table does not exist yet
-                has_table = False
-            if has_table and not existing.where(F.col("batch_id") == batch_id).isEmpty():
+            if self._has_table(spark, table) and not self.read(spark, table).where(F.col("batch_id") == batch_id).isEmpty():
                 self._delete_batch(spark, table, batch_id)
             (
                 tagged.write.mode("append").format("jdbc")
@@ -53,14 +48,29 @@ class Warehouse:
                 f"{self._table_path(table)}/batch_id={batch_id}"
             )
 
-    def _delete_batch(self, spark: SparkSession, table: str, batch_id: int) -> None:
-        jvm = spark._jvm
-        props = jvm.java.util.Properties()
+    def _connect(self, spark: SparkSession):
+        props = spark._jvm.java.util.Properties()
         for k, v in self.properties.items():
             props.setProperty(k, v)
+        return spark._jvm.java.sql.DriverManager.getConnection(self.jdbc_url, props)
+
+    def _has_table(self, spark: SparkSession, table: str) -> bool:
+        """What the database's catalog says; a failing connection is an error, not a missing table."""
+        conn = self._connect(spark)
+        try:
+            found = conn.getMetaData().getTables(None, None, "%", None)
+            while found.next():
+                if found.getString("TABLE_NAME").lower() == table.split(".")[-1].strip('"`').lower():
+                    return True
+            return False
+        finally:
+            conn.close()
+
+    def _delete_batch(self, spark: SparkSession, table: str, batch_id: int) -> None:
+        jvm = spark._jvm
         # The column was created by Spark's writer, which quotes names the way the dialect does.
         column = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.jdbc_url).quoteIdentifier("batch_id")
-        conn = jvm.java.sql.DriverManager.getConnection(self.jdbc_url, props)
+        conn = self._connect(spark)
         try:
             stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE {column} = ?")
             stmt.setLong(1, int(batch_id))

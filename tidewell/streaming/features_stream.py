@@ -4,8 +4,8 @@ upserted into a versioned feature table.
 The feature table itself is the state. Each micro-batch folds its readings (arrival order
 ``msg_ts, partition, offset``) into the previous version and writes version ``batch_id``;
 replaying a batch rewrites that version from the same predecessor, so restarts neither lose
-nor double-apply readings. The per-batch fold gathers at most a bounded window of readings per
-device (see ``operators.features``), so a hot device is never gathered whole.
+nor double-apply readings. The fold is a weighted sum (see ``operators.features``), so a hot device
+is never gathered whole.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewell.functions.numeric import present
-from tidewell.operators.features import fold_window, halving_average, infinity_flags, with_infinities
+from tidewell.operators.features import folded_readings, halved, infinity_flags, with_infinities
 from tidewell.operators.ordered import OrderedGroups
 from tidewell.operators.sensor import decode_messages
+from tidewell.sinks.fs import remove_own
 from tidewell.sinks.versioned import latest_version, version_path, write_version
 from tidewell.streaming.runner import batch_sink
 
@@ -29,9 +30,7 @@ def fold_batch(batch: DataFrame, previous: DataFrame | None) -> tuple[DataFrame,
     """New feature rows of the devices seen in ``batch``, continuing from ``previous`` (and the
     ordered scan whose staged copy can be released once the rows are written).
 
-    A device with at most ``window`` readings in the batch folds all of them starting from its
-    previous average; with more, only the newest ``window`` are folded from 0, which equals the
-    continued fold because the window also covers the previous average's magnitude.
+    A device's previous average is halved once for each of its readings in the batch.
     """
     spark = batch.sparkSession
     rows = batch.select("device_id", "reading_value", F.coalesce("timestamp", F.lit(0)).alias("_ts"), *ARRIVAL_ORDER)
@@ -39,25 +38,18 @@ def fold_batch(batch: DataFrame, previous: DataFrame | None) -> tuple[DataFrame,
     prev = (previous if previous is not None else spark.createDataFrame([], FEATURE_SCHEMA)).select(
         "device_id", F.col("avg_reading").alias("_pavg"), F.col("max_reading").alias("_pmax")
     )
-    window = max(fold_window(scan.df), fold_window(prev, "_pavg"))
     ranked = scan.rank("_from_end", from_end=True).result()
-    x = F.col("reading_value")
-    finite = ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
     stats = ranked.groupBy("device_id").agg(
         F.max("reading_value").alias("_bmax"),
         F.max_by("_ts", -F.col("_from_end")).alias("timestamp"),
         F.count(F.lit(1)).alias("_n"),
         *infinity_flags(),
-        F.sort_array(
-            F.collect_list(F.when((F.col("_from_end") <= window) & finite, F.struct(F.col("_from_end").alias("r"), x.alias("x")))),
-            asc=False,
-        ).alias("_tail"),
+        folded_readings().alias("_folded"),
     )
     joined = stats.join(prev, "device_id", "left")
     pavg = F.col("_pavg")
     prev_finite = pavg.isNotNull() & ~F.isnan(pavg) & (F.abs(pavg) < F.lit(float("inf")))
-    start = F.when((F.col("_n") <= window) & prev_finite, pavg).otherwise(F.lit(0.0))
-    folded = halving_average(F.transform("_tail", lambda s: s["x"]), start)
+    folded = F.col("_folded") + F.when(prev_finite, halved(pavg, F.col("_n"))).otherwise(F.lit(0.0))
     pos = F.col("_pos_inf") | F.coalesce(pavg == F.lit(float("inf")), F.lit(False))
     neg = F.col("_neg_inf") | F.coalesce(pavg == F.lit(float("-inf")), F.lit(False))
     avg = F.when(pavg.isNotNull() & F.isnan(pavg), F.lit(float("nan"))).otherwise(with_infinities(folded, pos, neg))
@@ -70,7 +62,10 @@ def fold_batch(batch: DataFrame, previous: DataFrame | None) -> tuple[DataFrame,
     return updates, scan
 
 
-def apply_batch(table_root: str):
+def apply_batch(table_root: str, keep_versions: int = 3):
+    """Fold a batch into the next version; of the versions written here, the newest few stay."""
+    written: list[int] = []
+
     def _apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = latest_version(spark, table_root, below=batch_id)
@@ -79,6 +74,9 @@ def apply_batch(table_root: str):
         merged = updates if previous is None else previous.join(updates.select("device_id"), "device_id", "left_anti").unionByName(updates)
         write_version(merged, table_root, batch_id)
         scan.release()
+        written.append(batch_id)
+        while len(written) > keep_versions:
+            remove_own(spark, version_path(table_root, written.pop(0)))
 
     return _apply
 

@@ -43,7 +43,7 @@ def start_sensor_job(
         raise ValueError(f"on_invalid must be one of {ON_INVALID}")
     out = out_dir.rstrip("/")
     if shared_decode:
-        return [_start_shared(source, out, sinks, warehouse, trigger)]
+        return [_start_shared(source, out, sinks, warehouse, trigger, on_invalid)]
     decoded = decode_messages(source)
     valid = decoded.where(is_valid()).select(*READING_COLUMNS)
     queries = []
@@ -55,15 +55,7 @@ def start_sensor_job(
         queries.append(file_sink(quarantine(decoded), f"{out}/quarantine", f"{out}/_checkpoints/quarantine", trigger))
     if on_invalid in ("report", "fail"):
         complete = decoded.where(is_complete()).select(*READING_COLUMNS)
-
-        def _check(batch, batch_id):
-            if on_invalid == "fail":
-                validation_gate(batch, SENSOR)
-            else:
-                report = suite_report(batch, SENSOR).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                report.write.mode("overwrite").parquet(f"{out}/suite_reports/batch_id={batch_id}")
-
-        queries.append(batch_sink(complete, _check, f"{out}/_checkpoints/suite_{on_invalid}", trigger))
+        queries.append(batch_sink(complete, lambda batch, batch_id: _check_suite(batch, batch_id, out, on_invalid), f"{out}/_checkpoints/suite_{on_invalid}", trigger))
     if "warehouse" in sinks:
         wh = warehouse or Warehouse(path=f"{out}/warehouse")
         queries.append(
@@ -77,7 +69,18 @@ def start_sensor_job(
     return queries
 
 
-def _start_shared(source: DataFrame, out: str, sinks: tuple[str, ...], warehouse: Warehouse | None, trigger: dict | None) -> StreamingQuery:
+def _check_suite(complete: DataFrame, batch_id: int, out: str, on_invalid: str) -> None:
+    """Stop on the first failing rule, or write the batch's suite report."""
+    if on_invalid == "fail":
+        validation_gate(complete, SENSOR)
+    elif on_invalid == "report":
+        report = suite_report(complete, SENSOR).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        report.write.mode("overwrite").parquet(f"{out}/suite_reports/batch_id={batch_id}")
+
+
+def _start_shared(
+    source: DataFrame, out: str, sinks: tuple[str, ...], warehouse: Warehouse | None, trigger: dict | None, on_invalid: str
+) -> StreamingQuery:
     """All sinks from one query: each micro-batch is decoded once (kept for the batch) and every
     sink is written to ``<sink>/batch_id=<id>``, so a replayed batch replaces its own output."""
     wh = warehouse or Warehouse(path=f"{out}/warehouse")
@@ -85,6 +88,7 @@ def _start_shared(source: DataFrame, out: str, sinks: tuple[str, ...], warehouse
     def _batch(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(batch).persist()
         try:
+            _check_suite(decoded.where(is_complete()).select(*READING_COLUMNS), batch_id, out, on_invalid)
             valid = decoded.where(is_valid()).select(*READING_COLUMNS)
             outputs = {"clean": valid, "anomalies": anomalies(valid), "quarantine": quarantine(decoded)}
             for name, df in outputs.items():

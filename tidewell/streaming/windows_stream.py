@@ -1,15 +1,17 @@
 """Stateful streams: hourly per-device statistics and first-delivery deduplication.
 
-Both run a streaming aggregation in update mode. Each micro-batch's changed rows are written as
-a delta folder named by the batch id (a replay overwrites its own delta). Every
-``COMPACT_EVERY`` batches the rows so far are folded into a compacted snapshot (newest row per
-key), and the current result is the newest row per key over the newest snapshot and the deltas
-written after it, so readers never scan an unbounded number of deltas. State lives in the
-checkpoint, so a restart neither loses nor double counts readings.
+Each micro-batch writes a delta folder named by the batch id, and a replay overwrites its own.
+The statistics are counts, sums, minima and maxima that merge in any order, so they need no state
+and no watermark: a reading counts however late or early its event time is. Deduplication is a
+streaming aggregation whose deltas hold the changed rows, the newest of which stands. Every
+``COMPACT_EVERY`` batches the deltas so far are merged into a snapshot, so readers never scan an
+unbounded number of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,19 +21,16 @@ from tidewell.operators.sensor import READING_COLUMNS, decode_messages, is_compl
 from tidewell.sinks import fs
 from tidewell.streaming.runner import batch_sink
 
-# Readings may arrive up to three days late; an hour of margin covers readings stamped ahead.
-DEFAULT_LATENESS = "3 days 2 hours"
 COMPACT_EVERY = 20
 
 
-def _delta_writer(root: str, keys: list[str], compact_every: int = COMPACT_EVERY):
+def _delta_writer(root: str, merged: Callable[[SparkSession, int], DataFrame], compact_every: int = COMPACT_EVERY):
     def _write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{root}/deltas/batch_id={batch_id}"
         )
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            snapshot = latest_per_key(batch.sparkSession, root, keys, upto=batch_id, keep_batch=True)
-            snapshot.write.mode("overwrite").parquet(f"{root}/compacted/upto={batch_id}")
+            merged(batch.sparkSession, batch_id).write.mode("overwrite").parquet(f"{root}/compacted/upto={batch_id}")
 
     return _write
 
@@ -46,8 +45,8 @@ def _newest_snapshot(spark: SparkSession, root: str, upto: int | None) -> int |
     return best
 
 
-def latest_per_key(spark: SparkSession, root: str, keys: list[str], upto: int | None = None, keep_batch: bool = False) -> DataFrame:
-    """Newest row per key (by batch id) over the newest compacted snapshot and later deltas."""
+def _written(spark: SparkSession, root: str, upto: int | None) -> DataFrame:
+    """The rows of the newest compacted snapshot and of later deltas."""
     base = _newest_snapshot(spark, root, upto)
     deltas = spark.read.parquet(f"{root}/deltas")
     if base is not None:
@@ -57,27 +56,44 @@ def latest_per_key(spark: SparkSession, root: str, keys: list[str], upto: int |
     rows = deltas.drop("batch_id")
     if base is not None:
         rows = spark.read.parquet(f"{root}/compacted/upto={base}").unionByName(rows)
+    return rows
+
+
+def latest_per_key(spark: SparkSession, root: str, keys: list[str], upto: int | None = None, keep_batch: bool = False) -> DataFrame:
+    """Newest row per key (by batch id)."""
+    rows = _written(spark, root, upto)
     cols = [c for c in rows.columns if c not in keys and c != "_batch"]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols, "_batch"), F.col("_batch")).alias("_r"))
     return newest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols + (["_batch"] if keep_batch else [])])
 
 
-def start_hourly_stats(source: DataFrame, out_dir: str, lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> StreamingQuery:
-    valid = decode_messages(source).where(is_valid()).withColumn("event_time", event_time("timestamp"))
-    stats = (
-        valid.withWatermark("event_time", lateness)
-        .groupBy("device_id", F.window("event_time", "1 hour").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.avg("reading_value").alias("avg_reading"),
-            F.min("reading_value").alias("min_reading"),
-            F.max("reading_value").alias("max_reading"),
+def start_hourly_stats(source: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    valid = decode_messages(source).where(is_valid()).select("device_id", "reading_value", event_time("timestamp").alias("event_time"))
+    out = out_dir.rstrip("/")
+    write = _delta_writer(out, lambda spark, upto: _merged_hours(spark, out, upto).withColumn("_batch", F.lit(upto).cast("bigint")))
+
+    def _write(batch: DataFrame, batch_id: int) -> None:
+        hours = batch.groupBy("device_id", F.window("event_time", "1 hour").alias("w")).agg(
+            F.count(F.lit(1)).alias("readings"), F.sum("reading_value").alias("total"),
+            F.min("reading_value").alias("min_reading"), F.max("reading_value").alias("max_reading"),
         )
-        .select("device_id", F.col("w.start").alias("window_start"), "readings", "avg_reading", "min_reading", "max_reading")
+        write(hours.select("device_id", F.col("w.start").alias("window_start"), "readings", "total", "min_reading", "max_reading"), batch_id)
+
+    return batch_sink(valid, _write, f"{out}/_checkpoints/hourly", trigger)
+
+
+def _merged_hours(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    return _written(spark, root, upto).groupBy("device_id", "window_start").agg(
+        F.sum("readings").alias("readings"), F.sum("total").alias("total"),
+        F.min("min_reading").alias("min_reading"), F.max("max_reading").alias("max_reading"),
+    )
+
+
+def hourly_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics per device and hour over everything that the stream has written."""
+    return _merged_hours(spark, root).select(
+        "device_id", "window_start", "readings", (F.col("total") / F.col("readings")).alias("avg_reading"), "min_reading", "max_reading"
     )
-    out = out_dir.rstrip("/")
-    writer = _delta_writer(out, ["device_id", "window_start"])
-    return batch_sink(stats, writer, f"{out}/_checkpoints/hourly", trigger, output_mode="update")
 
 
 def start_event_dedup(source: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
@@ -88,4 +104,5 @@ def start_event_dedup(source: DataFrame, out_dir: str, trigger: dict | None = No
         F.min_by(F.struct(*[c for c in READING_COLUMNS if c != "event_id"]), F.struct("msg_ts", "partition", "offset")).alias("_r")
     ).select("event_id", "_r.*")
     out = out_dir.rstrip("/")
-    return batch_sink(first, _delta_writer(out, ["event_id"]), f"{out}/_checkpoints/dedup", trigger, output_mode="update")
+    writer = _delta_writer(out, lambda spark, upto: latest_per_key(spark, out, ["event_id"], upto, keep_batch=True))
+    return batch_sink(first, writer, f"{out}/_checkpoints/dedup", trigger, output_mode="update")
