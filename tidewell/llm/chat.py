@@ -143,24 +143,33 @@ def format_conversations(
 
 
 def _format(batches: Iterator[pa.RecordBatch], codec: ChatCodec, trained_roles: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("id", pa.int64()), ("n_turns", pa.int64()), ("input_ids", pa.list_(pa.int32())), ("loss_mask", pa.list_(pa.bool_()))])
-
-    def row(of: int | None, turns: list[tuple[str, str]]) -> dict:
-        ids = codec.encode(turns, trained_roles)
-        return {"id": of, "n_turns": len(turns), "input_ids": ids, "loss_mask": codec.loss_mask(ids)}
-
     current, turns = None, []
     for batch in batches:
         done = []
         for of, role, text in zip(*(batch[c].to_pylist() for c in ("id", "role", "text")), strict=True):
             if turns and of != current:
-                done.append(row(current, turns))
+                done.append((current, turns))
                 turns = []
             current = of
             turns.append((role, text))
-        yield pa.RecordBatch.from_pylist(done, schema=schema)
+        yield _formatted(done, codec, trained_roles)
     if turns:
-        yield pa.RecordBatch.from_pylist([row(current, turns)], schema=schema)
+        yield _formatted([(current, turns)], codec, trained_roles)
+
+
+def _formatted(conversations: list[tuple[int | None, list]], codec: ChatCodec, trained_roles: tuple[str, ...]) -> pa.RecordBatch:
+    ids = [codec.encode(turns, trained_roles) for _, turns in conversations]
+    at = pa.array(np.cumsum([0, *map(len, ids)]).astype(np.int32))
+    masks = [codec.loss_mask(i) for i in ids]
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array([of for of, _ in conversations], pa.int64()),
+            pa.array([len(turns) for _, turns in conversations], pa.int64()),
+            pa.ListArray.from_arrays(at, pa.array(np.concatenate([np.zeros(0, np.int32), *ids]))),
+            pa.ListArray.from_arrays(at, pa.array(np.concatenate([np.zeros(0, bool), *masks]))),
+        ],
+        ["id", "n_turns", "input_ids", "loss_mask"],
+    )
 
 
 def conversation_digests(formatted: DataFrame, ranks, *, id_col: str = "conv_id") -> DataFrame:
