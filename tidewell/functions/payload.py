@@ -22,7 +22,7 @@ READING_SCHEMA = T.StructType(
 )
 READING_FIELDS = [f.name for f in READING_SCHEMA.fields]
 
-_TYPED_SCHEMA = "array<struct<event_id: variant, timestamp: bigint, device_id: bigint, reading_value: double>>"
+_TYPED_SCHEMA = "message struct<event_id: variant, timestamp: bigint, device_id: bigint, reading_value: double>"
 
 # Strict JSON apart from the bare NaN/Infinity tokens, which producers emit for readings.
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
@@ -38,15 +38,15 @@ def payload_text(value: Column) -> Column:
 def decode_reading(value: Column) -> Column:
     """Struct of the four typed reading fields from a binary or string JSON payload.
 
-    The payload must be one JSON object and nothing else, which shows when it is read as the only
-    element of an array. Spark's JSON reader nulls integers with a fraction, quoted numbers in
-    integer fields and integers beyond 64 bits, field by field. ``event_id`` is read with its
-    JSON type, as Spark would render other values as text; so is a reading that is not finite, as
-    Spark reads the quoted text "NaN" as a number. Of the bare words only NaN is a number.
+    The payload must be one JSON object and nothing else, which shows when it is read as the value
+    of a field. Spark's JSON reader nulls integers with a fraction, quoted numbers in integer
+    fields and integers beyond 64 bits, field by field. ``event_id`` is read with its JSON type,
+    as Spark would render other values as text; so is a reading that is not finite, as Spark reads
+    the quoted text "NaN" as a number. Of the bare words only NaN is a number.
     """
     text = payload_text(value)
-    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _TYPED_SCHEMA, _JSON_OPTIONS)
-    parsed = F.when((F.size(objects) == 1) & ~_has_bare_infinity(text), F.get(objects, F.lit(0)))
+    proper = F.when(~_has_bare_infinity(text), F.concat(F.lit('{"message":'), text, F.lit("}")))
+    parsed = F.from_json(proper, _TYPED_SCHEMA, _JSON_OPTIONS)["message"]
     event_id, reading = parsed["event_id"], parsed["reading_value"]
     special = F.isnan(reading) | (F.abs(reading) == F.lit(float("inf")))
     typed = F.from_json(text, "reading_value variant", _JSON_OPTIONS)["reading_value"]

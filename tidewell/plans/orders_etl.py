@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidewell.operators.orders import cast_order_columns, clean_orders, conform_warehouse
 from tidewell.operators.quality import ORDERS_RAW, ORDERS_TYPED, ValidationError, require_non_empty, suite_report, validation_gate
 from tidewell.sinks import fs
-from tidewell.sinks.files import archive_json_snapshot, export_single_csv, land_table, write_csv
+from tidewell.sinks.files import archive_json_snapshot, export_single_csv, land_table, stamp, write_csv
 from tidewell.sinks.warehouse import Warehouse
 
 WAREHOUSE_TABLE = "orders_transformed"
@@ -82,7 +82,7 @@ def snapshot_source(source: DataFrame, zone: str, run_ts: dt.datetime, table: st
 
 
 def snapshot_path(zone: str, table: str, run_ts: dt.datetime) -> str:
-    return f"{zone.rstrip('/')}/{table}/{run_ts.astimezone(dt.timezone.utc).strftime('%Y%m%d%H%M%S')}.json"
+    return f"{zone.rstrip('/')}/{table}/{stamp(run_ts, '%Y%m%d%H%M%S')}.json"
 
 
 def read_snapshot(spark: SparkSession, zone: str, table: str, run_ts: dt.datetime, columns: list[str]) -> DataFrame:
