@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = [
-    "sensor_messages", "offset_commits", "order_extract", "customers", "feature_rows",
+    "sensor_messages", "offset_commits", "order_extract", "customers", "customer_changes", "feature_rows",
     "device_labels", "catalog_datasets", "lineage_edges",
 ]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.numeric import present
@@ -46,12 +46,26 @@ def fit_linear(train: DataFrame) -> LinearRegressionModel:
     return lr.fit(assembled)
 
 
-def predict_linear(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
-    """label and prediction per row, from the fitted coefficients as a plain expression."""
+def _prediction(model: LinearRegressionModel) -> Column:
+    """The fitted coefficients as a plain expression."""
     b0 = float(model.intercept)
     b1, b2 = (float(v) for v in model.coefficients)
-    pred = F.lit(b0) + F.lit(b1) * F.col("avg_reading") + F.lit(b2) * F.col("max_reading")
-    return rows.select("device_id", "label", pred.alias("prediction"))
+    return F.lit(b0) + F.lit(b1) * F.col("avg_reading") + F.lit(b2) * F.col("max_reading")
+
+
+def predict_linear(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
+    """label and prediction per row."""
+    return rows.select("device_id", "label", _prediction(model).alias("prediction"))
+
+
+def score_unlabelled(model: LinearRegressionModel, features: DataFrame, labels: DataFrame) -> DataFrame:
+    """A predicted label for each device that has both predictors but no label."""
+    labelled = labels.where(present(F.col("label"))).select("device_id")
+    return (
+        features.where(present(F.col("avg_reading")) & present(F.col("max_reading")))
+        .join(labelled, "device_id", "left_anti")
+        .select("device_id", *PREDICTORS, _prediction(model).alias("prediction"))
+    )
 
 
 def regression_metrics(model: LinearRegressionModel, train: DataFrame, scored: DataFrame) -> DataFrame:

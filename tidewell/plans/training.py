@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +67,16 @@ def train_device_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_training(spark, training_set(spark, data_dir), run_dir(spark, "training"))
 
 
+def device_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on every labelled device, save the model, and score the devices without a label with
+    the saved one."""
+    rows = training_set(spark, data_dir)
+    require_non_empty(rows, "training_set")
+    path = f"{run_dir(spark, 'scoring')}/model"
+    ops.fit_linear(rows).write().save(path)
+    return ops.score_unlabelled(LinearRegressionModel.load(path), current(spark, data_dir), read_table(spark, data_dir, "device_labels"))
+
+
 # Reference SQL (DuckDB), used by the tests.
 
 TRAINING_SET_SQL = """
@@ -80,3 +91,24 @@ FROM device_labels l JOIN f ON f.device_id = l.device_id
 WHERE l.label IS NOT NULL AND NOT isnan(l.label) AND f.avg_reading IS NOT NULL AND NOT isnan(f.avg_reading)
   AND f.max_reading IS NOT NULL AND NOT isnan(f.max_reading)
 """
+
+# Least squares through the covariances of the two predictors.
+DEVICE_MODEL_SCORING_SQL = f"""
+WITH t AS ({TRAINING_SET_SQL}),
+s AS (
+  SELECT avg(label) AS my, avg(avg_reading) AS m1, avg(max_reading) AS m2, var_pop(avg_reading) AS v1, var_pop(max_reading) AS v2,
+         covar_pop(avg_reading, max_reading) AS c12, covar_pop(avg_reading, label) AS c1, covar_pop(max_reading, label) AS c2
+  FROM t
+), b AS (
+  SELECT *, (c1 * v2 - c2 * c12) / (v1 * v2 - c12 * c12) AS b1, (c2 * v1 - c1 * c12) / (v1 * v2 - c12 * c12) AS b2 FROM s
+), f AS (
+  SELECT device_id, CAST(r.a AS DOUBLE) AS avg_reading, CAST(r.m AS DOUBLE) AS max_reading FROM (
+    SELECT device_id, arg_max(struct_pack(a := avg_reading, m := max_reading), ("timestamp", created_ts)) AS r
+    FROM feature_rows GROUP BY device_id
+  ) AS x
+)
+SELECT f.device_id, avg_reading, max_reading, my + b1 * (avg_reading - m1) + b2 * (max_reading - m2) AS prediction
+FROM f, b
+WHERE avg_reading IS NOT NULL AND NOT isnan(avg_reading) AND max_reading IS NOT NULL AND NOT isnan(max_reading)
+  AND device_id NOT IN (SELECT device_id FROM device_labels WHERE label IS NOT NULL AND NOT isnan(label) AND device_id IS NOT NULL)
+"""
