@@ -45,8 +45,7 @@ def decode_reading(value: Column) -> Column:
     the quoted text "NaN" as a number. Of the bare words only NaN is a number.
     """
     text = payload_text(value)
-    proper = F.when(~_has_bare_infinity(text), F.concat(F.lit('{"message":'), text, F.lit("}")))
-    parsed = F.from_json(proper, _TYPED_SCHEMA, _JSON_OPTIONS)["message"]
+    parsed = F.from_json(_as_message_field(text), _TYPED_SCHEMA, _JSON_OPTIONS)["message"]
     event_id, reading = parsed["event_id"], parsed["reading_value"]
     special = F.isnan(reading) | (F.abs(reading) == F.lit(float("inf")))
     typed = F.from_json(text, "reading_value variant", _JSON_OPTIONS)["reading_value"]
@@ -58,6 +57,10 @@ def decode_reading(value: Column) -> Column:
     )
 
 
+def _as_message_field(text: Column) -> Column:
+    return F.when(~_has_bare_infinity(text), F.concat(F.lit('{"message":'), text, F.lit("}")))
+
+
 def _has_bare_infinity(text: Column) -> Column:
     suspect = text.contains("Infinity") | text.contains("INF")
     return F.when(suspect, F.regexp_replace(text, _STRING, "").rlike("Infinity|INF")).otherwise(F.lit(False))
@@ -71,3 +74,30 @@ def object_keys(value: Column) -> Column:
 
 def is_null_or_empty(value: Column) -> Column:
     return value.isNull() | (F.length(value) == 0)
+
+
+# A JSON number, with white space around it.
+_NUMBER = r"^\s*-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\s*\z"
+
+
+def repair_reading(value: Column) -> Column:
+    """``decode_reading`` with wrongly typed numbers repaired.
+
+    A number sent as quoted text counts as that number. A timestamp loses its fraction, and a
+    device id may have one of zero. Whatever else doesn't fit its field stays null.
+    """
+    decoded = decode_reading(value)
+    schema = "message struct<timestamp: variant, device_id: variant, reading_value: variant>"
+    sent = F.from_json(_as_message_field(payload_text(value)), schema, _JSON_OPTIONS)["message"]
+
+    def number(name: str) -> Column:
+        text = F.try_variant_get(sent[name], "$", "string")
+        return F.when(text.rlike(_NUMBER), F.regexp_replace(text, r"\s", ""))
+
+    timestamp, device_id = (number(name).try_cast("decimal(38,18)") for name in ("timestamp", "device_id"))
+    return F.struct(
+        decoded["event_id"].alias("event_id"),
+        F.coalesce(decoded["timestamp"], timestamp.try_cast("bigint")).alias("timestamp"),
+        F.coalesce(decoded["device_id"], F.when(device_id % 1 == 0, device_id.try_cast("bigint"))).alias("device_id"),
+        F.coalesce(decoded["reading_value"], number("reading_value").try_cast("double")).alias("reading_value"),
+    )

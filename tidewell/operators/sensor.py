@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.functions.payload import READING_FIELDS, decode_reading, is_null_or_empty, object_keys
+from tidewell.functions.payload import READING_FIELDS, decode_reading, is_null_or_empty, object_keys, repair_reading
 from tidewell.operators.quality import SENSOR, first_failed_rule
 
 ANOMALY_THRESHOLD = 70.0
 POSITION = ["partition", "offset"]
 READING_COLUMNS = POSITION + READING_FIELDS
+ROW_RULES = SENSOR.rules[1:]
 MALFORMED_REASONS = [
     "null_or_empty", "unparsable", "missing_event_id", "missing_timestamp",
     "missing_device_id", "missing_reading_value", "complete",
@@ -73,14 +74,21 @@ def quarantine(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Complete readings that fail the sensor suite, with the first rule they fail (plus the
     ``keep`` columns of ``decoded``)."""
     complete = decoded.where(is_complete())
-    row_rules = SENSOR.rules[1:]
     return (
-        complete.withColumn("failed_rule", first_failed_rule(complete, row_rules))
+        complete.withColumn("failed_rule", first_failed_rule(complete, ROW_RULES))
         .where(F.col("failed_rule").isNotNull())
         .select(*READING_COLUMNS, "failed_rule", *keep)
     )
 
 
+def repaired_dead_letters(messages: DataFrame) -> DataFrame:
+    """Incomplete messages with their fields as far as they can be repaired, the payload as sent,
+    and the first rule that a reading made complete fails."""
+    dead = decode_messages(messages, keep_value=True).where(~is_complete()).select(*POSITION, "msg_ts", "value")
+    repaired = dead.withColumn("_r", repair_reading(F.col("value"))).select(*POSITION, "_r.*", "msg_ts", "value")
+    return repaired.withColumn("failed_rule", F.when(is_complete(), first_failed_rule(repaired, ROW_RULES)))
+
+
 def malformed_reason(messages: DataFrame) -> DataFrame:
     """Each message with the first reason it cannot become a complete reading."""
     decoded = messages.select("value", decode_reading(F.col("value")).alias("r"))

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tidewell.operators import enrichment as enr
 from tidewell.operators.features import upsert_features
 from tidewell.operators.literal_average import literal_average
-from tidewell.operators.sensor import READING_COLUMNS, has_device_and_reading
+from tidewell.operators.sensor import READING_COLUMNS, has_device_and_reading, is_complete, repaired_dead_letters
 from tidewell.operators.timeseries import pivot_points, trailing_range
 from tidewell.plans import DEFAULT_AS_OF, DEFAULT_RUN_TS
-from tidewell.plans.sensor import decoded
+from tidewell.plans.sensor import decoded, messages
 from tidewell.session import run_dir
 from tidewell.sinks.files import archive_csv_snapshot, export_single_csv, stamp
+from tidewell.sinks.staging import stage
 from tidewell.sinks.versioned import read_latest, upsert_version
 from tidewell.sources.messages import stream_messages
 from tidewell.sources.tables import read_table
@@ -30,6 +31,7 @@ from tidewell.streaming.runner import finish
 from tidewell.streaming.sensor_job import start_sensor_job
 
 SENSOR_FILE = "sensor_messages.parquet"
+RECOVERED_BATCH = -1
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +72,37 @@ def device_hourly_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.hourly_stats(spark, out)
 
 
+def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_dir(spark, "quality_monitor")
+    finish([ws.start_quality_monitor(message_stream(spark, data_dir), out)])
+    return ws.hourly_quality(spark, out)
+
+
+def recover_dead_letters(log: DataFrame, out_dir: str) -> DataFrame:
+    """Repair the incomplete messages of ``log`` and deliver them to the sinks of a sensor job that
+    ran with ``shared_decode`` into ``out_dir``; the delivered rows are returned.
+
+    Recovered readings are batch -1 of the clean and quarantine sinks, so a second run replaces
+    them. Messages that are still dead are kept in ``dead_letters`` as they were sent.
+    """
+    letters = stage(repaired_dead_letters(log), "dead-letters")
+    recovered = letters.where(is_complete()).select(*READING_COLUMNS, "failed_rule")
+    outputs = {
+        f"clean/batch_id={RECOVERED_BATCH}": recovered.where("failed_rule IS NULL").drop("failed_rule"),
+        f"quarantine/batch_id={RECOVERED_BATCH}": recovered.where("failed_rule IS NOT NULL"),
+        "dead_letters": letters.where(~is_complete()).select("partition", "offset", "msg_ts", "value"),
+    }
+    for name, rows in outputs.items():
+        rows.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return recovered
+
+
+def dead_letter_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_dir(spark, "recovery")
+    finish(start_sensor_job(message_stream(spark, data_dir), out, ("clean", "quarantine"), shared_decode=True))
+    return recover_dead_letters(messages(spark, data_dir), out)
+
+
 def device_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "feature_stream")
     finish([start_feature_stream(message_stream(spark, data_dir), f"{out}/table", f"{out}/_checkpoints/features")])
@@ -172,6 +205,43 @@ CLEAN_READINGS_STREAM_SQL = f"""
 SELECT partition, "offset", event_id, "timestamp", device_id, reading_value FROM ({VALID_READINGS_SQL}) AS v
 """
 
+STREAM_QUALITY_MONITOR_SQL = f"""
+WITH d AS (
+  SELECT *, event_id IS NOT NULL AND "timestamp" IS NOT NULL AND device_id IS NOT NULL AND reading_value IS NOT NULL AS complete
+  FROM ({DECODED_MESSAGES_SQL}) AS x
+), v AS (
+  SELECT *, complete AND "timestamp" >= 1 AND device_id >= 1 AND NOT isnan(reading_value) AND reading_value BETWEEN 0 AND 100 AS valid,
+         complete AND row_number() OVER (PARTITION BY complete, event_id ORDER BY msg_ts, partition, "offset") > 1 AS repeated
+  FROM d
+)
+SELECT date_trunc('hour', msg_ts) AS hour, count(*) AS messages, count_if(NOT complete) AS incomplete, count_if(complete AND NOT valid) AS invalid,
+       count_if(valid) AS valid, count_if(valid AND reading_value > 70.0) AS anomalies, count_if(repeated) AS repeated
+FROM v GROUP BY 1
+"""
+
+_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+
+# A number sent as text counts as that number; the other fields are taken as decoded.
+DEAD_LETTER_RECOVERY_SQL = f"""
+WITH sent AS (
+  SELECT *, CASE WHEN NOT empty_value AND NOT unparsable THEN json(decode(value)) END AS j FROM ({DECODED_MESSAGES_SQL}) AS x
+  WHERE event_id IS NULL OR "timestamp" IS NULL OR device_id IS NULL OR reading_value IS NULL
+), texts AS (
+  SELECT *, trim(json_extract_string(j, '$.timestamp')) AS t, trim(json_extract_string(j, '$.device_id')) AS d, trim(json_extract_string(j, '$.reading_value')) AS r
+  FROM sent
+), numbers AS (
+  SELECT partition, "offset", event_id,
+         coalesce("timestamp", CASE WHEN regexp_full_match(t, '{_NUMBER}') THEN TRY_CAST(trunc(TRY_CAST(t AS DECIMAL(38, 18))) AS BIGINT) END) AS "timestamp",
+         coalesce(device_id, CASE WHEN regexp_full_match(d, '{_NUMBER}') AND TRY_CAST(d AS DECIMAL(38, 18)) % 1 = 0 THEN TRY_CAST(TRY_CAST(d AS DECIMAL(38, 18)) AS BIGINT) END) AS device_id,
+         coalesce(reading_value, CASE WHEN regexp_full_match(r, '{_NUMBER}') THEN TRY_CAST(r AS DOUBLE) END) AS reading_value
+  FROM texts
+)
+SELECT *, CASE WHEN "timestamp" < 1 THEN 'timestamp_min' WHEN device_id < 1 THEN 'device_id_min'
+               WHEN isnan(reading_value) OR reading_value NOT BETWEEN 0 AND 100 THEN 'reading_value_between' END AS failed_rule
+FROM numbers
+WHERE event_id IS NOT NULL AND "timestamp" IS NOT NULL AND device_id IS NOT NULL AND reading_value IS NOT NULL
+"""
+
 SENSOR_QUARANTINE_SQL = f"""
 SELECT partition, "offset", event_id, "timestamp", device_id, reading_value,
        CASE WHEN "timestamp" < 1 THEN 'timestamp_min' WHEN device_id < 1 THEN 'device_id_min' ELSE 'reading_value_between' END AS failed_rule

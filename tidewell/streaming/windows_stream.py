@@ -1,4 +1,4 @@
-"""Stateful streams: hourly per-device statistics and first-delivery deduplication.
+"""Stateful streams: hourly per-device statistics, hourly data quality and first-delivery deduplication.
 
 Each micro-batch writes a delta folder named by the batch id, and a replay overwrites its own.
 The statistics are counts, sums, minima and maxima that merge in any order, so they need no state
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewell.functions.time import event_time
-from tidewell.operators.sensor import READING_COLUMNS, decode_messages, is_complete, is_valid
+from tidewell.functions.time import event_time, truncate_to
+from tidewell.operators.sensor import ANOMALY_THRESHOLD, READING_COLUMNS, decode_messages, is_complete, is_valid
 from tidewell.sinks import fs
 from tidewell.streaming.runner import batch_sink
 
@@ -96,6 +96,52 @@ def hourly_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def start_quality_monitor(source: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Message counts per broker hour and event id; incomplete messages have none."""
+    valid = is_valid()
+    checked = decode_messages(source).select(
+        truncate_to("msg_ts", 3600).alias("hour"), F.when(is_complete(), F.col("event_id")).alias("event_id"),
+        valid.alias("valid"), (valid & (F.col("reading_value") > ANOMALY_THRESHOLD)).alias("anomaly"),
+    )
+    out = out_dir.rstrip("/")
+    write = _delta_writer(out, lambda spark, upto: _merged_events(spark, out, upto).withColumn("_batch", F.lit(upto).cast("bigint")))
+
+    def _write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("hour", "event_id").agg(
+            F.count(F.lit(1)).alias("messages"), F.count_if("valid").alias("valid"), F.count_if("anomaly").alias("anomalies")
+        )
+        write(counts, batch_id)
+
+    return batch_sink(checked, _write, f"{out}/_checkpoints/quality", trigger)
+
+
+def _merged_events(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    return _written(spark, root, upto).groupBy("hour", "event_id").agg(
+        *[F.sum(c).alias(c) for c in ("messages", "valid", "anomalies")]
+    )
+
+
+def hourly_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per broker hour: messages, and how many are incomplete, invalid, valid, anomalous or repeated.
+
+    An event id's first message lies in the earliest of its hours; all its others are repeats.
+    """
+    events = _merged_events(spark, root)
+    hours = events.groupBy("hour").agg(
+        F.sum("messages").alias("messages"), F.sum(F.when(F.col("event_id").isNull(), F.col("messages")).otherwise(0)).alias("incomplete"),
+        F.sum("valid").alias("valid"), F.sum("anomalies").alias("anomalies"),
+    )
+    firsts = (
+        events.where("event_id IS NOT NULL").groupBy("event_id").agg(F.min("hour").alias("hour"))
+        .groupBy("hour").agg(F.count(F.lit(1)).alias("firsts"))
+    )
+    complete = F.col("messages") - F.col("incomplete")
+    return hours.join(firsts, "hour", "left").select(
+        "hour", "messages", "incomplete", (complete - F.col("valid")).alias("invalid"), "valid", "anomalies",
+        (complete - F.coalesce("firsts", F.lit(0))).alias("repeated"),
+    )
+
+
 def start_event_dedup(source: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Per event id keep the first delivery by (msg_ts, partition, offset), even when a later
     micro-batch holds an earlier delivery; the answer does not depend on batch boundaries."""
