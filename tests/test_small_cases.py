@@ -151,6 +151,10 @@ def test_backlog_read(spark):
     first = enrichment.backlog_read(recs, 0, 1).collect()
     assert [(r.seq, r.backlog, r.original_reading) for r in first] == [(1, 3, 0.0)]
     assert enrichment.backlog_read(recs, 3, 1).collect() == []
+    assert enrichment.backlog_read(recs.limit(0)).collect() == []
+    later = recs.unionByName(recs.withColumns({"msg_ts": F.expr("msg_ts + INTERVAL 5 MINUTES"), "offset": F.col("offset") + 3}))
+    found = enrichment.backlog_read(later, 2, 2).select("seq", "backlog", "original_reading").collect()
+    assert sorted(map(tuple, found)) == [(3, 4, 2.0), (4, 4, 0.0)]
 
 
 def test_current_features_newest_version(spark):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.numeric import ratio
+from tidewell.functions.time import truncate_to
 from tidewell.operators.ordered import OrderedGroups
 from tidewell.sinks.staging import stage
 
@@ -43,15 +44,25 @@ def to_json_messages(enriched: DataFrame) -> DataFrame:
 def backlog_read(records: DataFrame, cursor: int = 0, n: int = 1) -> DataFrame:
     """The oldest ``n`` records after ``cursor`` in arrival order, with the backlog depth.
 
-    Ranks come from a range-partitioned global order (per-partition counts carried across),
-    so no single task sees the whole backlog.
+    Records are counted per minute of arrival; only the minutes that hold the requested positions
+    are read again and ranked, so a deep backlog is never sorted.
     """
-    ranked = OrderedGroups(records, [], ARRIVAL_ORDER, stage_input=False).rank("seq").result()
-    total = records.count()
-    backlog = max(total - cursor, 0)
+    minutes = records.groupBy(truncate_to("msg_ts", 60).alias("_minute")).agg(F.count(F.lit(1)).alias("_n"))
+    counted = OrderedGroups(minutes, [], ["_minute"]).running("_n", "sum", "_upto").result()
+    before = F.col("_upto") - F.col("_n")
+    asked = (F.col("_upto") > cursor) & (before < cursor + n)
+    at = F.when(asked, F.unix_micros("_minute"))
+    total, skipped, first, last = counted.agg(F.max("_upto"), F.min(F.when(asked, before)), F.min(at), F.max(at)).first()
+    if first is None:  # nothing is unread
+        first, last, skipped = 0, -60_000_000, 0
+    near = records.where(
+        (F.col("msg_ts") >= F.timestamp_micros(F.lit(first))) & (F.col("msg_ts") < F.timestamp_micros(F.lit(last + 60_000_000)))
+    )
+    ranked = OrderedGroups(near, [], ARRIVAL_ORDER, stage_input=False).rank("_rank").result()
     return (
-        ranked.where((F.col("seq") > cursor) & (F.col("seq") <= cursor + n))
-        .select("seq", F.lit(backlog).cast("bigint").alias("backlog"), *ENRICHED_COLUMNS)
+        ranked.withColumn("seq", F.col("_rank") + F.lit(skipped))
+        .where((F.col("seq") > cursor) & (F.col("seq") <= cursor + n))
+        .select("seq", (F.lit(total or 0).cast("bigint") - cursor).alias("backlog"), *ENRICHED_COLUMNS)
     )
 
 

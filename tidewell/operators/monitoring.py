@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.functions.time import truncate_to
 from tidewell.operators.ordered import OrderedGroups
 
 LAG_ALERT_THRESHOLD = 10
@@ -54,12 +55,19 @@ def consumer_lag(commits: DataFrame, messages: DataFrame, alert_above: int = LAG
 def lag_history(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """Lag of every distinct commit against the log end at commit time.
 
-    An as-of lookup without pairing rows: messages and commits of a partition are merged into one
-    time-ordered sequence (messages first at equal times), and a skew-safe running maximum of
-    message offsets gives the log end seen by each commit.
+    An as-of lookup that neither pairs rows nor sorts the log. Whole minutes of the log are reduced
+    to their greatest offset, which stands at the minute's end; single messages are read only for
+    minutes with a commit. These and the commits are merged into one time-ordered sequence
+    (messages first at equal times), whose running maximum is the log end seen by each commit.
     """
     c = commits.distinct()
-    m = messages.select(
+    log = messages.select("topic", "partition", "msg_ts", "offset", truncate_to("msg_ts", 60).alias("_minute"))
+    minutes = log.groupBy("topic", "partition", "_minute").agg(F.max("offset").alias("offset"))
+    with_commits = c.select("topic", "partition", truncate_to("commit_ts", 60).alias("_minute")).distinct()
+    seen_offsets = minutes.select("topic", "partition", (F.col("_minute") + F.expr("INTERVAL 1 MINUTE")).alias("msg_ts"), "offset").unionByName(
+        log.join(with_commits, ["topic", "partition", "_minute"], "left_semi").drop("_minute")
+    )
+    m = seen_offsets.select(
         "topic", "partition", F.col("msg_ts").alias("_t"), F.lit(0).alias("_kind"),
         F.col("offset").alias("_off"), F.lit(None).cast("string").alias("consumer_group"),
         F.lit(None).cast("bigint").alias("committed_offset"),
@@ -69,7 +77,7 @@ def lag_history(commits: DataFrame, messages: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("_off"), "consumer_group", "committed_offset",
     )
     scan = OrderedGroups(
-        m.unionByName(k), ["topic", "partition"], ["_t", "_kind", "_off", "consumer_group", "committed_offset"], stage_input=False
+        m.unionByName(k), ["topic", "partition"], ["_t", "_kind", "_off", "consumer_group", "committed_offset"]
     )
     seen = scan.running("_off", "max", "_max_off").result().where(F.col("_kind") == 1)
     log_end = (F.col("_max_off") + 1).cast("bigint")

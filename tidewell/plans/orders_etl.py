@@ -122,14 +122,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--jdbc-url", default=None, help="warehouse JDBC URL (default: Parquet under --out)")
     args = parser.parse_args(argv)
 
-    from tidewell.session import local_session
+    from tidewell.session import command_session
     from tidewell.sources.files import read_csv_text
     from tidewell.operators.orders import ORDER_TEXT_COLUMNS
 
     run_ts = dt.datetime.fromisoformat(args.run_ts) if args.run_ts else dt.datetime.now(dt.timezone.utc)
     if run_ts.tzinfo is None:
         run_ts = run_ts.replace(tzinfo=dt.timezone.utc)
-    spark = SparkSession.getActiveSession() or local_session("orders_etl")
+    spark = command_session("orders_etl")
     try:
         if args.format == "csv":
             extract = read_csv_text(spark, args.extract, ORDER_TEXT_COLUMNS)

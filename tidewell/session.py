@@ -30,6 +30,13 @@ def local_session(app_name: str = "tidewell", cores: int | str = "*", shuffle_pa
     )
 
 
+def command_session(app_name: str) -> SparkSession:
+    """The session of a command: the running one, else one on the cluster that ``spark-submit`` names."""
+    return SparkSession.getActiveSession() or (
+        SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    )
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
