@@ -143,6 +143,15 @@ def test_lineage_admission(spark):
     assert reasons == [("A", "source_missing"), ("a", "target_missing"), ("z", "both_missing")]
 
 
+def test_cycles_that_reach_each_other(spark):
+    # c-d lie on a cycle that leads to a-b and e-f-g; h has a self edge, x and y are on none
+    pairs = ["cd", "dc", "da", "ab", "ba", "be", "ef", "fg", "ge", "gh", "hh", "xc", "hy"]
+    edges = spark.createDataFrame([(p[0], p[1], None) for p in pairs], "source string, target string, attributes map<string,string>")
+    catalog = spark.createDataFrame([(n,) for n in "abcdefghxy"], "name string")
+    assert dict(lineage.cycle_members(edges, catalog).collect()) == dict(zip("abcdefgh", "aacceeeh", strict=True))
+    assert lineage.cycle_members(edges.limit(0), catalog).collect() == []
+
+
 def test_backlog_read(spark):
     recs = spark.createDataFrame(
         [(T0, 0, i, 1, float(i), None, None) for i in range(3)],
