@@ -96,8 +96,10 @@ def test_platform_jobs_restart_and_report_failure(spark):
     work = run_dir(spark, "platform")
     for rows in ([(0, 5, 1)], [(1, 5, 99)]):
         _messages(spark, rows).write.mode("append").parquet(f"{work}/source")
-        assert run_platform_job(["points", "--messages", f"{work}/source", "--out", work]) == 0
+        for job in ("points", "documents"):
+            assert run_platform_job([job, "--messages", f"{work}/source", "--out", work, "--now", "2026-04-01T00:00:00"]) == 0
     assert spark.read.parquet(f"{work}/points/store").count() == 2
+    assert spark.read.option("header", "true").csv(f"{work}/documents/archive/iot_data_20260401_000000.csv").count() == 2
     assert run_platform_job(["enrichment", "--messages", f"{work}/source", "--out", work]) == 1
 
 

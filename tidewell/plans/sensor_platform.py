@@ -57,7 +57,7 @@ def run_stream_job(spark: SparkSession, job: str, messages: DataFrame, out_dir:
         finish([start_enrichment_stream(messages, lambda: read_latest(spark, feature_table), out)])
     elif job == "documents":
         finish([start_document_stream(messages, f"{out}/store", f"{out}/_checkpoint", now_s)])
-        archive_csv_snapshot(spark.read.schema(DOCUMENT_SCHEMA).json(f"{out}/store").drop("_id"), f"{out}/archive", now)
+        archive_csv_snapshot(spark.read.schema(DOCUMENT_SCHEMA).json(f"{out}/store").drop("_id"), f"{out}/archive", now, replace=True)
     elif job == "points":
         finish([start_point_stream(messages, f"{out}/store", f"{out}/_checkpoint", now_s)])
     elif job == "features":
@@ -106,6 +106,11 @@ def sensor_platform_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger
 
 
+def _utc_time(text: str) -> dt.datetime:
+    at = dt.datetime.fromisoformat(text)
+    return at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="A job of the sensor platform")
     parser.add_argument("job", choices=[*STREAM_JOBS, "training"])
@@ -116,7 +121,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--topic", default="telemetry-raw", help="topic to read from the bus")
     parser.add_argument("--features", help="feature table that readings are enriched from (enrichment)")
     parser.add_argument("--labels", help="Parquet table of device labels (training)")
-    parser.add_argument("--now", type=dt.datetime.fromisoformat, help="ISO time of the run (default: now, UTC)")
+    parser.add_argument("--now", type=_utc_time, help="ISO time of the run, UTC unless it names a zone (default: now)")
     args = parser.parse_args(argv)
 
     spark = command_session(f"sensor_{args.job}")

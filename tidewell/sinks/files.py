@@ -56,18 +56,19 @@ def stamp(at: dt.datetime, pattern: str = "%Y%m%d_%H%M%S") -> str:
 
 
 def archive_csv_snapshot(
-    df: DataFrame, folder: str, at: dt.datetime, prefix: str = "iot_data", single_file: bool = False
+    df: DataFrame, folder: str, at: dt.datetime, prefix: str = "iot_data", single_file: bool = False, replace: bool = False
 ) -> str | None:
     """``<folder>/<prefix>_<yyyyMMdd_HHmmss>.csv`` in UTC; nothing is written for empty input.
 
-    Emptiness is probed with a one-row read, not a count.
+    Emptiness is probed with a one-row read, not a count. An archive of the same time is an error,
+    unless a job that is run again may ``replace`` it.
     """
     if df.isEmpty():
         return None
     target = f"{folder.rstrip('/')}/{prefix}_{stamp(at)}.csv"
     if single_file:
-        return export_single_csv(df, target)
-    write_csv(df, target, mode="errorifexists")
+        return export_single_csv(df, target, replace=replace)
+    write_csv(df, target, mode="overwrite" if replace else "errorifexists")
     return target
 
 
