@@ -248,3 +248,12 @@ def test_resampling_prefers_texts_like_the_target(spark):
     assert sum(r["doc_id"] % 4 == 0 for r in kept) <= 2
     assert resample(docs, docs.limit(0), keep_share=1.0).count() == 402
     assert resample(docs.limit(0), docs, keep_share=0.5).count() == 0
+
+
+def test_resampling_sees_a_few_telling_words_in_unseen_texts(spark):
+    rng = random.Random(10)
+    marked = [i % 5 == 0 for i in range(1000)]
+    texts = [" ".join([*sentence(rng, 100), *(["zounds"] * 3 if m else [])]) for m in marked]
+    docs = table(spark, texts)
+    kept = {r["doc_id"] for r in resample(docs, docs.where("doc_id < 500 AND doc_id % 5 <> 0"), keep_share=0.8).collect()}
+    assert sum(marked[i] for i in kept if i >= 500) <= 10

@@ -70,12 +70,14 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents sampled to be like those labelled good, as many as the labels say are good.
+    """Documents sampled to be like the good ones: of high quality and not toxic, by their labels.
 
-    The target model is fitted on at most ``TARGET_DOCUMENTS`` labelled documents.
+    The sample's share of all documents is that of good ones among the labelled. The target model
+    is fitted on at most ``TARGET_DOCUMENTS`` good documents.
     """
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels")
-    good = labels.where("quality = 1 AND toxic = 0").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(TARGET_DOCUMENTS)
-    share = labels.agg(F.avg("quality")).first()[0]
+    is_good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    good = labels.where(is_good).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(TARGET_DOCUMENTS)
+    share = labels.agg(F.avg(is_good.cast("int"))).first()[0]
     return resample(docs, docs.join(F.broadcast(good), "doc_id"), keep_share=1.0 if share is None else share)

@@ -18,7 +18,9 @@ from tidewell.llm.words import hash_phrases, hash_words, text_chunks
 from tidewell.session import ship_package
 from tidewell.sinks.staging import stage
 
-FEATURE_BITS = 16
+FEATURE_BITS = 20
+PRIOR = 3.0
+LEAST_FACTOR = 2.0
 _BINS = 1024
 _SMALL = 50_000
 
@@ -56,11 +58,18 @@ def _schema_of(texts: DataFrame) -> str:
 
 
 def log_ratio(target: np.ndarray, corpus: np.ndarray) -> np.ndarray:
-    """Log of target over corpus probability for each feature, both smoothed by one corpus count."""
+    """Log of target over corpus probability for each feature.
+
+    Both are counted in occurrences expected in the target and smoothed by ``PRIOR`` of them, so
+    that a feature too rare to be expected there says nothing, however large the corpus is. Nor do
+    features that are less than ``LEAST_FACTOR`` times as likely on one side: their noise would
+    drown the few words that tell texts apart.
+    """
     if not target.sum() or not corpus.sum():
         return np.zeros(len(corpus))
-    smoothed = target + target.sum() / corpus.sum()
-    return np.log(smoothed / smoothed.sum()) - np.log((corpus + 1) / (corpus + 1).sum())
+    expected = corpus * (target.sum() / corpus.sum())
+    ratio = np.log((target + PRIOR) / (expected + PRIOR))
+    return np.where(np.abs(ratio) < np.log(LEAST_FACTOR), 0.0, ratio)
 
 
 def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,9 +92,9 @@ def _feature_counts(texts: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["feature", "n"])
 
-    found = texts.mapInArrow(count, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.mapInArrow(count, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(1 << FEATURE_BITS)
-    out[found["feature"].to_numpy(np.int64)] = found["n"]
+    out[found["feature"].to_numpy()] = found["n"].to_numpy()
     return out
 
 
