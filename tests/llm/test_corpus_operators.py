@@ -161,6 +161,13 @@ def test_main_text_of_broken_page():
     assert main_text("<") == "" and main_text("<p") == "" and main_text("<script>x") == ""
 
 
+def test_main_text_of_layouts_without_article():
+    text = "<p>A sentence of the story, with commas. And another.</p>"
+    page = f"""<body class=home><div class="page has-sidebar no-footer"><div class="post"><h1>Title</h1><div class="body"><section>{text}{text}
+    </section><section>{text}</section></div></div></div><div class="left sidebar">Popular, now. And more.</div>"""
+    assert main_text(page).split("\n\n") == ["Title"] + ["A sentence of the story, with commas. And another."] * 3
+
+
 def test_pages_without_content(spark):
     pages = spark.createDataFrame([(1, None, "t"), (2, "", "t"), (3, "<nav>x</nav>", "t")], "page_id long, html string, text string")
     assert [tuple(r) for r in extract_main_text(pages).orderBy("page_id").select("text", "n_chars").collect()] == [("", 0)] * 3

@@ -37,6 +37,8 @@ FURNITURE = frozenset(
     "cookies disqus footer header masthead menu nav navbar navigation newsletter notice notification popup promo promoted "
     "related replies reply share sharing sidebar skip social sponsor sponsored subscribe toolbar widget".split()
 )
+# Beside one of those words they say how the element is laid out, as in has-sidebar or no-header.
+LAYOUT = frozenset("has no with without".split())
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*|[^>]*)>", re.DOTALL)
 _MARKED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
@@ -120,8 +122,11 @@ def page_blocks(page: str) -> list[Block]:
         else:
             if tag not in INLINE:
                 _close_implied(stack, tag)
-            marks = [w for m in _MARKED.findall(token[3]) for w in _WORDS.findall(m.lower())]
-            furniture = not FURNITURE.isdisjoint(marks) and tag not in ("html", "body", "main")
+            names = [_WORDS.findall(name) for m in _MARKED.findall(token[3]) for name in m.lower().split()]
+            marks = [word for words in names for word in words]
+            furniture = tag not in ("html", "body", "main") and any(
+                not FURNITURE.isdisjoint(words) and LAYOUT.isdisjoint(words) for words in names
+            )
             dropped = tag in DROPPED or furniture or bool(stack and stack[-1][2])
             stack.append((tag, ".".join([tag, *marks[:1]]), dropped))
             if tag not in INLINE:
@@ -158,7 +163,8 @@ def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
     Text and punctuation are summed per path and divided by the path's nodes, links count against
     it; each block's ratio is averaged with its neighbours'. A path is content from half the mean
     weighted by text on. Its container is its article or main element where it has one, else its
-    parent, so that headings and short paragraphs beside the content stay with it.
+    parent, so that headings and short paragraphs beside the content stay with it. So does the title
+    of an element around the container.
     """
     if not blocks:
         return set()
@@ -177,7 +183,10 @@ def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
     threshold = 0.5 * sum(fused[path] * s[0] for path, s in sums.items()) / total if total else 0
     chosen = [path for path in fused if fused[path] >= threshold]
     articles = [p for path in chosen if (p := _article_of(path))]
-    return set(articles) or {path[:-1] if len(path) > 1 else path for path in chosen}
+    containers = set(articles) or {path[:-1] if len(path) > 1 else path for path in chosen}
+    around = {c[:i] for c in containers for i in range(len(c))}
+    titles = {p for p in sums if p and p[-1].split(".")[0] == "h1" and p[:-1] in around and p[:-1][-1:] not in ((), ("body",), ("html",))}
+    return containers | titles
 
 
 def _article_of(path: tuple[str, ...]) -> tuple[str, ...]:
