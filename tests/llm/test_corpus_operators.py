@@ -100,6 +100,12 @@ def test_leaks_tolerate_substitutions(spark):
     assert find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_ignore_the_case_of_accented_letters(spark):
+    item = " ".join(f"é{word}" for word in sentence(random.Random(4), 20))
+    leaks = find_leaks(table(spark, [f"x y {item.upper()}"]), table(spark, [item]).withColumnRenamed("doc_id", "item_id")).collect()
+    assert [(r["start"], r["n_words"], r["n_matched"]) for r in leaks] == [(2, 20, 20)]
+
+
 def measures(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)

@@ -33,7 +33,7 @@ def find_leaks(
     """``(id, item, start, n_words, n_matched)``: the longest overlap of a document with an item.
 
     An overlap is a stretch of words in the same places in which at least ``least_match`` of the
-    words agree, ``least_words`` of them at least; case is ignored. Items with fewer than
+    words agree, ``least_words`` of them at least; the case of all letters is ignored. Items with fewer than
     ``least_words`` words can't be told from chance and match nothing, nor do null or empty texts.
     Rows that share an id are one document, whose best overlap counts; rows without id or item id
     are left out. Other columns are ignored. The result has a row per leaking pair.
@@ -41,7 +41,7 @@ def find_leaks(
     spark = docs.sparkSession
     ship_package(spark)
     items = stage(
-        benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).cast("string").alias("text"))
+        benchmark.select(F.col(item_col).cast("long").alias("id"), F.lower(F.col(item_text_col).cast("string")).alias("text"))
         .where("id IS NOT NULL AND text IS NOT NULL")
         .mapInArrow(_item_words, "item long, item_words array<long>"),
         "benchmark-words",
@@ -49,7 +49,7 @@ def find_leaks(
     hashes = stage(items.mapInArrow(_item_hashes, "hash long, item long, place int"), "benchmark-hashes")
     known = spark.sparkContext.broadcast(_filter_of(hashes))
     regions = stage(
-        docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+        docs.select(F.col(id_col).cast("long").alias("id"), F.lower(F.col(text_col).cast("string")).alias("text"))
         .where("id IS NOT NULL AND text IS NOT NULL")
         .mapInArrow(
             lambda batches: _hit_regions(batches, known.value),
