@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidewell.llm.decontamination import find_leaks, remove_leaks
 from tidewell.llm.html_text import extract_main_text, main_text
 from tidewell.llm.language import fit_languages, identify_languages
-from tidewell.llm.licenses import PHRASES, scan_licenses
+from tidewell.llm.licenses import PHRASES, TEMPLATES, scan_licenses
 from tidewell.llm.line_dedup import dedup_lines
 from tidewell.llm.mixing import mix_sources, source_weights
 from tidewell.llm.near_duplicates import near_duplicates
@@ -155,6 +155,31 @@ def test_license_phrases_equal_brute_force(spark):
     assert scan_licenses(table(spark, [])).count() == 0
 
 
+NOTICES = {
+    "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
+    "gpl-3": "This work is licensed under the GNU General Public License, version 3.",
+    "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
+    "cc-by-sa-4.0": "Licensed under CC BY-SA 4.0.",
+    "apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "mit": "Released under the MIT License.",
+    "bsd": "Use of this code is governed by a BSD-style license: the 3-Clause BSD License.",
+    "mpl": "Subject to the Mozilla Public License, v. 2.0.",
+}
+
+
+def license_labels(spark, texts):
+    """The labels of each text without those of the phrases."""
+    rows = scan_licenses(table(spark, texts)).orderBy("doc_id").collect()
+    return [set(filter(None, r["labels"].split(","))) - {"cc-by", "reserved"} for r in rows]
+
+
+def test_every_license_is_found_by_its_usual_notice(spark):
+    assert set(NOTICES) == set(TEMPLATES.values())
+    found = license_labels(spark, [f"Some words before. {notice} And some after." for notice in NOTICES.values()])
+    assert [labels - {"gpl"} or labels for labels in found] == [{label} for label in NOTICES]
+
+
 PAGE = """<!DOCTYPE html><title>T &lt; U</title><script>if (a<b) x="</p>"</script><body><nav><a href=/>Home</a></nav>
 <div class="side sidebar">Buy, now. More, and more.</div><article><h1>Head &amp; <i>tail</i></h1><p>First, a long   sentence
 of text.<p>Second<br>line.<ul><li>one<li>two</ul></article><section id="comments"><p>I agree, fully. Yes.</p></section>

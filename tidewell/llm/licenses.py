@@ -25,7 +25,7 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# Characteristic sentences of common licenses.
+# Characteristic sentences of common licenses, and the short notices that name them.
 TEMPLATES = {
     "this program is free software you can redistribute it and or modify it under the terms of the gnu": "gpl",
     "this work is licensed under the gnu general public license version 3": "gpl-3",
@@ -36,6 +36,14 @@ TEMPLATES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "apache license version 2 0": "apache-2.0",
+    "apache license 2 0": "apache-2.0",
+    "apache 2 0 license": "apache-2.0",
+    "mit license": "mit",
+    "bsd license": "bsd",
+    "bsd 2 clause": "bsd",
+    "bsd 3 clause": "bsd",
+    "mozilla public license": "mpl",
 }
 
 K = 3
