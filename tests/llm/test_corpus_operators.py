@@ -165,6 +165,20 @@ NOTICES = {
     "mit": "Released under the MIT License.",
     "bsd": "Use of this code is governed by a BSD-style license: the 3-Clause BSD License.",
     "mpl": "Subject to the Mozilla Public License, v. 2.0.",
+    "gpl-1": "This work is licensed under the GNU General Public License, version 1.",
+    "gpl-2": "This work is licensed under the GNU General Public License, version 2.",
+    "lgpl-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "lgpl-3": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "agpl-3": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "cc-by-nd-4.0": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "cc-by-nc-sa-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    "cc-by-nc-nd-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    "cc-by-3.0": "This work is licensed under a Creative Commons Attribution 3.0 Unported License.",
+    "cc-by-sa-3.0": "Licensed under CC BY-SA 3.0.",
+    "cc-by-nd-3.0": "This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License.",
+    "cc-by-nc-3.0": "Licensed under CC BY-NC 3.0.",
+    "cc-by-nc-sa-3.0": "Licensed under CC BY-NC-SA 3.0.",
+    "cc-by-nc-nd-3.0": "Licensed under CC BY-NC-ND 3.0.",
 }
 
 
@@ -180,6 +194,14 @@ def test_every_license_is_found_by_its_usual_notice(spark):
     assert [labels - {"gpl"} or labels for labels in found] == [{label} for label in NOTICES]
 
 
+def test_license_texts_with_other_telling_words_do_not_count(spark):
+    grant = "Permission is hereby granted, {}free of charge, to any person obtaining a copy of this software and associated documentation files"
+    terms = "Redistribution and use in source and binary forms, with or without modification, are {}."
+    half = "This work is licensed under a Creative Commons Attribution"
+    texts = [grant.format(""), grant.format("wholly "), grant.format("not "), terms.format("permitted"), terms.format("prohibited"), half, "4.0 International License"]
+    assert license_labels(spark, texts) == [{"mit"}, {"mit"}, set(), {"bsd"}, set(), set(), set()]
+
+
 PAGE = """<!DOCTYPE html><title>T &lt; U</title><script>if (a<b) x="</p>"</script><body><nav><a href=/>Home</a></nav>
 <div class="side sidebar">Buy, now. More, and more.</div><article><h1>Head &amp; <i>tail</i></h1><p>First, a long   sentence
 of text.<p>Second<br>line.<ul><li>one<li>two</ul></article><section id="comments"><p>I agree, fully. Yes.</p></section>

@@ -1,18 +1,21 @@
 """License scan: find license phrases and texts by diagonal voting.
 
-Rolling hashes of k consecutive words are joined to their places in the templates. Hits on one
+Rolling hashes of k consecutive words are looked up among those of the templates. Hits on one
 diagonal (document place minus template place) belong to one copy of the template, hits on
 neighbouring diagonals to a copy with an inserted or missing word. Short phrases are one hash, so
-a hit is a place; longer templates need most of their words.
+a hit is a place. Longer templates need most of their words, and in the span of the copy the words
+that tell licenses apart must be exactly the template's.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.llm.words import NOT_ALPHANUMERIC, hash_phrases, hash_words, text_chunks
@@ -44,10 +47,47 @@ TEMPLATES = {
     "bsd 2 clause": "bsd",
     "bsd 3 clause": "bsd",
     "mozilla public license": "mpl",
+    "gnu lesser general public license version 2 1": "lgpl-2.1",
+    "gnu lesser general public license version 3": "lgpl-3",
+    "gnu affero general public license version 3": "agpl-3",
+}
+TEMPLATES |= {
+    f"gnu general public license {text}": f"gpl-{version}"
+    for version in (1, 2, 3)
+    for text in (f"version {version}", f"as published by the free software foundation either version {version} of the license")
+}
+TEMPLATES |= {
+    f"{text} {version}": f"cc-{short.replace(' ', '-')}-{version}"
+    for version, no_derivatives in (("3.0", "noderivs"), ("4.0", "noderivatives"))
+    for short, terms in (
+        ("by", ""), ("by sa", " sharealike"), ("by nd", f" {no_derivatives}"),
+        ("by nc", " noncommercial"), ("by nc sa", " noncommercial sharealike"), ("by nc nd", f" noncommercial {no_derivatives}"),
+    )
+    for text in (f"cc {short}", f"creative commons attribution{terms}")
 }
 
+# Words that change which license a sentence names, or what it grants.
+TELLING_WORDS = (
+    *map(str, range(21)), "nc", "sa", "nd", "commercial", "noncommercial", "share", "alike", "sharealike", "derivatives", "noderivatives",
+    "derivs", "noderivs", "gnu", "lesser", "library", "affero", "apache", "mozilla", "not", "no", "non", "never",
+    "granted", "denied", "permitted", "prohibited", "forbidden",
+)
+
 K = 3
 DRIFT = 2
+_LOW_BITS = np.uint64((1 << 20) - 1)
+
+
+@dataclass
+class Template:
+    """A phrase or text to find: hashes of each ``k`` of its words, and its telling words."""
+
+    label: str
+    is_phrase: bool
+    k: int
+    n_words: int
+    grams: np.ndarray
+    telling: np.ndarray
 
 
 def scan_licenses(
@@ -58,101 +98,136 @@ def scan_licenses(
 
     ``n_base`` counts the places of all ``phrases``, and the two words are the smallest and largest
     start among them, from 0, or null. ``labels`` adds those of the ``templates`` of which at least
-    ``least_cover`` of the k-grams are found within a drift of two words. Both lists are distinct,
-    sorted and joined by commas, or empty. The score is the share of the best match: 1 for a
-    phrase, its cover for a template, else 0. Rows that share an id (null is one too) are counted
-    together, null texts have no words, and other columns are ignored.
+    ``least_cover`` of the k-grams are found within a drift of two words, if the ``TELLING_WORDS``
+    there are the template's, in its order. Both lists are distinct, sorted and joined by commas,
+    or empty. The score is the share of the best match: 1 for a phrase, its cover for a template,
+    else 0. Rows that share an id (null is one too) are counted together, null texts have no words,
+    and other columns are ignored.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    phrases = PHRASES if phrases is None else phrases
-    templates = TEMPLATES if templates is None else templates
-    known = _template_grams(phrases, templates)
-    grams = np.unique(np.array([row[0] for row in known], np.int64))
-    sizes = sorted({row[1] for row in known})
-    places = F.broadcast(
-        spark.createDataFrame(known, "gram long, k int, template int, place int, grams int, label string, base boolean")
-    )
+    ship_package(docs.sparkSession)
+    telling = _words(" ".join(TELLING_WORDS))
+    known = [_template(text, label, True, telling) for text, label in (PHRASES if phrases is None else phrases).items()]
+    known += [_template(text, label, False, telling) for text, label in (TEMPLATES if templates is None else templates).items()]
     scanned = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        lambda batches: _rolling_hits(batches, sizes, grams), "id long, n_words long, hits array<struct<gram:long,k:int,at:long>>"
-    )
-    hits = (
-        scanned.where(F.size("hits") > 0)
-        .select("id", F.explode("hits").alias("hit")).select("id", "hit.*")
-        .join(places, ["gram", "k"])
+        lambda batches: _scan(batches, known, telling, least_cover),
+        "id long, n_words long, n_base long, first_word long, last_word long, base_labels array<string>, labels array<string>, score double",
     )
-    found = _phrases_found(hits).union(_templates_found(hits, least_cover))
-    by_id = found.groupBy("id").agg(
-        F.sum("n").alias("n_base"), F.min("first").alias("first_word"), F.max("last").alias("last_word"),
-        F.array_join(F.array_sort(F.collect_set("base_label")), ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
-        F.max("score").alias("score"),
-    )
-    words = scanned.groupBy("id").agg(F.sum("n_words").alias("n_words"))
-    return words.join(by_id, words["id"].eqNullSafe(by_id["id"]), "left").select(
-        words["id"].alias(id_col), "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
-        F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
-        F.coalesce("score", F.lit(0.0)).alias("score"),
+
+    def joined(labels: str):
+        return F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_set(labels)))), ",").alias(labels)
+
+    return scanned.groupBy(F.col("id").alias(id_col)).agg(
+        F.sum("n_words").alias("n_words"), F.sum("n_base").alias("n_base"), F.min("first_word").alias("first_word"),
+        F.max("last_word").alias("last_word"), joined("base_labels"), joined("labels"), F.max("score").alias("score"),
     )
 
 
-def _template_grams(phrases: dict[str, str], templates: dict[str, str]) -> list[tuple]:
-    """A row for each k-gram of each template; short ones are one gram of all their words."""
-    rows = []
-    for i, (text, label) in enumerate([*phrases.items(), *templates.items()]):
-        _, data, offsets = next(text_chunks(pa.array([text])))
-        words, _ = hash_words(data, offsets, NOT_ALPHANUMERIC)
-        k = len(words) if i < len(phrases) else min(K, len(words))
-        grams = hash_phrases(words, k).view(np.int64).tolist()
-        rows += [(g, k, i, place, len(grams), label, i < len(phrases)) for place, g in enumerate(grams)]
-    return rows
+def _words(text: str) -> np.ndarray:
+    _, data, offsets = next(text_chunks(pa.array([text])))
+    return hash_words(data, offsets, NOT_ALPHANUMERIC)[0]
+
+
+def _template(text: str, label: str, is_phrase: bool, telling: np.ndarray) -> Template:
+    words = _words(text)
+    k = len(words) if is_phrase else min(K, len(words))
+    return Template(label, is_phrase, k, len(words), hash_phrases(words, k), words[np.isin(words, telling)])
 
 
-def _rolling_hits(batches: Iterator[pa.RecordBatch], sizes: list[int], grams: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each text's rolling k-grams, for every ``k`` of the templates, that some template has."""
+def _low_bits(hashes: np.ndarray) -> np.ndarray:
+    """Which low bits occur: a quick test that leaves few other hashes."""
     kept = np.zeros(1 << 20, bool)
-    kept[grams & ((1 << 20) - 1)] = True
+    kept[hashes & _LOW_BITS] = True
+    return kept
+
+
+def _scan(batches: Iterator[pa.RecordBatch], known: list[Template], telling: np.ndarray, least_cover: float) -> Iterator[pa.RecordBatch]:
+    may_tell = _low_bits(telling)
+    index = []
+    for k in sorted({t.k for t in known}):
+        own = [(i, t) for i, t in enumerate(known) if t.k == k]
+        grams = np.concatenate([t.grams for _, t in own])
+        order = np.argsort(grams, kind="stable")
+        template = np.repeat([i for i, _ in own], [len(t.grams) for _, t in own])
+        place = np.concatenate([np.arange(len(t.grams)) for _, t in own])
+        index.append((k, _low_bits(grams), grams[order], template[order], place[order]))
     for batch in batches:
         for first, data, offsets in text_chunks(batch["text"]):
             words, at = hash_words(data, offsets, NOT_ALPHANUMERIC)
-            places, found, ks = [], [], []
-            for k in sizes:
-                rolling = hash_phrases(words, k).view(np.int64)
-                hit = np.flatnonzero(kept[rolling & ((1 << 20) - 1)])
-                hit = hit[hit + k <= at[np.searchsorted(at, hit, side="right")]]
-                places.append(hit)
-                found.append(rolling[hit])
-                ks.append(np.full(len(hit), k, np.int32))
-            place = np.concatenate(places)
-            order = np.argsort(place, kind="stable")
-            place = place[order]
-            of = np.searchsorted(at, place, side="right") - 1
-            hits = pa.StructArray.from_arrays(
-                [pa.array(np.concatenate(found)[order]), pa.array(np.concatenate(ks)[order]), pa.array(place - at[of])], ["gram", "k", "at"]
-            )
-            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(place, at).astype(np.int32)), hits)
+            tells = np.flatnonzero(may_tell[words & _LOW_BITS])
+            tells = tells[np.isin(words[tells], telling)]
+            n = len(at) - 1
+            n_base, score = np.zeros(n, np.int64), np.zeros(n)
+            first_word, last_word = np.full(n, len(words)), np.full(n, -1)
+            base_labels, labels = defaultdict(set), defaultdict(set)
+            for i, place, word in _hits(words, at, index):
+                if known[i].is_phrase:
+                    text, cover = np.searchsorted(at, word, side="right") - 1, 1.0
+                    np.add.at(n_base, text, 1)
+                    np.minimum.at(first_word, text, word - at[text])
+                    np.maximum.at(last_word, text, word - at[text])
+                else:
+                    text, cover = _copies(known[i], place, word, words, at, tells, least_cover)
+                np.maximum.at(score, text, cover)
+                for t in np.unique(text).tolist():
+                    labels[t].add(known[i].label)
+                    if known[i].is_phrase:
+                        base_labels[t].add(known[i].label)
+            none = n_base == 0
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].slice(first, len(at) - 1), pa.array(np.diff(at)), lists], ["id", "n_words", "hits"]
+                [
+                    batch["id"].slice(first, n), pa.array(np.diff(at)), pa.array(n_base),
+                    pa.array(first_word, mask=none), pa.array(last_word, mask=none),
+                    *(pa.array([sorted(found.get(t, ())) for t in range(n)], pa.list_(pa.string())) for found in (base_labels, labels)),
+                    pa.array(score),
+                ],
+                ["id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"],
             )
 
 
-def _phrases_found(hits: DataFrame) -> DataFrame:
-    return hits.where("base").groupBy("id", "label").agg(F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last")).select(
-        "id", "n", "first", "last", F.col("label").alias("base_label"), "label", F.lit(1.0).alias("score")
-    )
-
-
-def _templates_found(hits: DataFrame, least_cover: float) -> DataFrame:
-    """Votes per diagonal, neighbouring diagonals merged, and the spans that cover a template."""
-    voted = hits.where("NOT base").groupBy("id", "template", "label", "grams", (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.collect_set("place").alias("places")
-    )
-    nearby = Window.partitionBy("id", "template").orderBy("diagonal").rangeBetween(0, DRIFT)
-    covered = F.size(F.array_distinct(F.flatten(F.collect_list("places").over(nearby)))) / F.col("grams")
-    nothing = F.lit(None)
-    return (
-        voted.withColumn("score", covered).where(F.col("score") >= least_cover)
-        .groupBy("id", "label").agg(F.max("score").alias("score"))
-        .select("id", F.lit(0).cast("long").alias("n"), nothing.cast("long").alias("first"), nothing.cast("long").alias("last"),
-                nothing.cast("string").alias("base_label"), "label", "score")
-    )
+def _hits(words: np.ndarray, at: np.ndarray, index: list[tuple]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per template that has any: the places of its k-grams in the template and in ``words``."""
+    for k, may_hit, grams, template, place in index:
+        rolling = hash_phrases(words, k)
+        word = np.flatnonzero(may_hit[rolling & _LOW_BITS])
+        word = word[word + k <= at[np.searchsorted(at, word, side="right")]]
+        begin = np.searchsorted(grams, rolling[word], side="left")
+        n = np.searchsorted(grams, rolling[word], side="right") - begin
+        row = np.arange(n.sum()) + np.repeat(begin - np.cumsum(n) + n, n)
+        word = np.repeat(word, n)
+        order = np.argsort(template[row], kind="stable")
+        row, word = row[order], word[order]
+        found, heads = np.unique(template[row], return_index=True)
+        for i, head, tail in zip(found.tolist(), heads, np.append(heads, len(row))[1:], strict=True):
+            yield i, place[row[head:tail]], word[head:tail]
+
+
+def _copies(
+    template: Template, place: np.ndarray, word: np.ndarray, words: np.ndarray, at: np.ndarray, tells: np.ndarray, least_cover: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Text and cover of each copy: votes of neighbouring diagonals, then the telling words.
+
+    ``tells`` are the places of all telling words.
+    """
+    text = np.searchsorted(at, word, side="right") - 1
+    # moved apart, so that diagonals of different texts are no neighbours
+    shift = text * (template.n_words + DRIFT + 1)
+    votes = word - place + shift
+    diagonals, one = np.unique(votes, return_index=True)
+    text, shift = text[one], shift[one]
+    hit = np.zeros((DRIFT + 1, len(diagonals), len(template.grams)), bool)
+    for drift in range(DRIFT + 1):
+        to = np.minimum(np.searchsorted(diagonals, votes - drift), len(diagonals) - 1)
+        is_near = diagonals[to] == votes - drift
+        hit[drift, to[is_near], place[is_near]] = True
+    cover = hit.any(axis=0).mean(axis=1)
+    near = np.flatnonzero(cover >= least_cover)
+    hit, text, cover, start = hit[:, near], text[near], cover[near], (diagonals - shift)[near]
+    covered, row = hit.any(axis=0), np.arange(len(near))
+    head, tail = covered.argmax(axis=1), covered.shape[1] - 1 - covered[:, ::-1].argmax(axis=1)
+    begin = np.maximum(start + hit[:, row, head].argmax(axis=0), at[text])
+    end = np.minimum(start + hit[:, row, tail].argmax(axis=0) + template.n_words, at[text + 1])
+    begin, end = np.searchsorted(tells, begin), np.searchsorted(tells, end)
+    same = np.flatnonzero(end - begin == len(template.telling))
+    told = words[tells[begin[same, None] + np.arange(len(template.telling))]]
+    same = same[(told == template.telling).all(axis=1)]
+    return text[same], cover[same]
