@@ -254,12 +254,20 @@ def test_line_dedup_equals_brute_force(spark, edits):
         for line in (text or "").split("\n"):
             again = len(line) >= 12 and any(abs(len(s) - len(line)) <= edits and edit_distance(s, line) <= edits for s in seen)
             kept += [] if again else [line]
-            seen += [line] if len(line) >= 12 else []
+            seen += [line] if len(line) >= 12 and not again else []
         expected[i] = None if text is None else "\n".join(kept)
     assert {r["doc_id"]: r["text"] for r in dedup_lines(table(spark, texts), edits=edits, least_chars=12).collect()} == expected
     assert dedup_lines(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("few", [0, 5_000])
+def test_lines_go_only_for_lines_that_stay(spark, monkeypatch, few):
+    monkeypatch.setattr("tidewell.llm.line_dedup.FEW_LINES", few)
+    chain = ["x" * 2 * i + "a" * (40 - 2 * i) for i in range(8)]
+    kept = dedup_lines(table(spark, chain)).where("n_lines_removed = 0").collect()
+    assert sorted(r["doc_id"] for r in kept) == [0, 2, 4, 6]
+
+
 def test_weights_reach_entropy_and_respect_repeats(spark):
     from math import log
 

@@ -5,29 +5,38 @@ Lines are compared over the whole corpus. Equal lines meet by hash. For the othe
 it, and longer or equally long lines probe the index with the substrings that could be that
 segment, given both lengths. Only lines that meet there are compared by edit distance, and a
 comparison ends at the first earlier line that is near enough.
+
+A line goes only for one that stays, so lines are settled in rounds: those without an earlier near
+line stay, those near one of them go, and the next round has the rest.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.sinks.staging import stage
 
+# So many lines or fewer are settled at once, from a list of their links.
+FEW_LINES = 5_000
+
 
 def dedup_lines(
     docs: DataFrame, *, edits: int = 2, least_chars: int = 30, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``docs`` with repeated lines cut from the text, and ``n_lines_removed``.
 
-    A line of at least ``least_chars`` characters goes if an earlier one, by id and place, is equal
-    or at most ``edits`` insertions, deletions or replacements away. Shorter lines, empty ones and
+    A line of at least ``least_chars`` characters goes if an earlier one that stays, by id and place,
+    is equal or at most ``edits`` insertions, deletions or replacements away. Shorter lines, empty ones and
     null texts stay as they are. Rows without id come first. Rows with the same id and text are one
     document, returned as often as they come. Other columns are passed on.
     """
     lines = _lines(docs, least_chars, id_col, text_col)
     firsts = lines.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    near = stage(_near_lines(lines, edits), "near-lines").withColumn("near", F.lit(True))
+    near = _near_lines(lines, edits).withColumn("near", F.lit(True))
     repeated = (
         firsts.join(near, "line", "left").where("n > 1 OR near").select("line", "first", F.coalesce("near", F.lit(False)).alias("near"))
     )
@@ -71,7 +80,7 @@ def _segment(i: int, length: Column, segments: int, shift: int) -> Column:
 
 
 def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """``(line)``: the lines that have a different, earlier line within ``edits``."""
+    """``(line)``: the lines that have a different, earlier line within ``edits`` that stays."""
     length = F.char_length("text")
     own = [_segment(i, length, edits + 1, 0) for i in range(edits + 1)]
     substrings = [
@@ -91,12 +100,42 @@ def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
     texts = stage(
         lines.join(wanted, "line").groupBy("line").agg(F.min("place").alias("first"), F.min("text").alias("text")), "line-texts"
     )
-    a, b = probing.join(texts, "line").alias("a"), met.join(texts, "line").alias("b")
-    return _earlier(a, b, edits).union(_earlier(b.alias("a"), a.alias("b"), edits)).distinct()
-
-
-def _earlier(lines: DataFrame, others: DataFrame, edits: int) -> DataFrame:
-    near = F.levenshtein(F.col("a.text"), F.col("b.text"), edits) >= 0
-    return lines.join(
-        others, (F.col("a.key") == F.col("b.key")) & (F.col("b.first") < F.col("a.first")) & near, "left_semi"
-    ).select("a.line")
+    return _settle(probing, met, texts, edits)
+
+
+def _settle(probing: DataFrame, met: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """The lines that go, of all in ``texts``."""
+
+    def links(later: DataFrame, earlier: DataFrame, how: str) -> DataFrame:
+        """Lines of ``later`` with a near one in ``earlier`` that comes before them."""
+        near = (
+            (F.col("a.key") == F.col("b.key")) & (F.col("b.first") < F.col("a.first"))
+            & (F.levenshtein(F.col("a.text"), F.col("b.text"), edits) >= 0)
+        )
+        found = [
+            own.join(later, "line").alias("a").join(others.join(earlier, "line").alias("b"), near, how)
+            for own, others in ((probing, met), (met, probing))
+        ]
+        columns = ["a.line"] if how == "left_semi" else ["a.line", F.col("b.line").alias("other")]
+        return found[0].select(*columns).union(found[1].select(*columns)).distinct()
+
+    gone, left = [], texts
+    while True:
+        later = stage(links(left, left, "left_semi"), "later-lines")
+        stays = left.join(later, "line", "left_anti")
+        later = left.join(later, "line")
+        gone.append(stage(links(later, stays, "left_semi"), "near-lines"))
+        left = stage(later.join(gone[-1], "line", "left_anti"), "open-lines")
+        n = left.count()
+        if n <= FEW_LINES:
+            break
+    if n:
+        before = defaultdict(list)
+        for line, other in links(left, left, "inner").collect():
+            before[line].append(other)
+        near = set()
+        for (line,) in left.orderBy("first").select("line").collect():
+            if any(other not in near for other in before[line]):
+                near.add(line)
+        gone.append(left.sparkSession.createDataFrame([(line,) for line in near], "line long"))
+    return reduce(DataFrame.union, gone)
