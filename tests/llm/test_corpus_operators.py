@@ -307,6 +307,15 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert {r["lang_pred"] for r in identify_languages(odd, fit_languages(docs.limit(0))).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_beside_common_ones(spark):
+    rng = random.Random(11)
+    styles = {"aa": ("ka ko lu ma".split(), 4000), "bb": ("wer zun qui tep".split(), 10)}
+    rows = [(" ".join(rng.choice(s) + rng.choice(s) for _ in range(30)), lang) for lang, (s, n) in styles.items() for _ in range(n)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = identify_languages(docs, fit_languages(docs, sample_documents=40))
+    assert found.where("lang <> lang_pred OR score < 0.3").count() == 0
+
+
 def test_resampling_prefers_texts_like_the_target(spark):
     rng = random.Random(9)
     texts = [" ".join(sentence(rng, 80)) if i % 4 else " ".join(rng.choices("zz# qq$ ww%".split(), k=80)) for i in range(400)]

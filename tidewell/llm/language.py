@@ -25,6 +25,7 @@ GRAM_BYTES = 4
 SLOTS = 1 << 20
 PROBES = 2
 MOST_LANGUAGES = 63
+HASHES = 1 << 52
 
 _LETTER = r"\p{L}"
 _BLANK = np.arange(256, dtype=np.uint8)
@@ -42,11 +43,13 @@ class LanguageFilters:
 
 def fit_languages(
     docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang",
-    sample_documents: int = 20_000, least_count: int = 3, least_share: float = 0.1,
+    sample_documents: int = 5_000, least_count: int = 3, least_share: float = 0.1,
 ) -> LanguageFilters:
     """Learn the filters from labelled rows; rows with a null text or label are left out.
 
-    About ``sample_documents`` whole texts are read, drawn by a hash of the text. An n-gram enters
+    Of each language all distinct texts are read if it has at most ``sample_documents``, else about
+    as many, drawn by a hash of the text, so a rare language is learned from as much as a large
+    table has of it. An n-gram enters
     a language's filter if it occurs ``least_count`` times there and at least ``least_share``
     times as often, relative to the language's text, as in the language where it is commonest.
     """
@@ -54,13 +57,16 @@ def fit_languages(
     ship_package(spark)
     rows = docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
     rows = rows.where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES + 1).collect()
+    n_texts = F.approx_count_distinct(F.xxhash64("text"))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("count"), n_texts.alias("texts")).orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES + 1).collect()
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"at most {MOST_LANGUAGES} languages fit in a slot")
     names = [r["lang"] for r in sizes]
-    drawn = min(1.0, sample_documents / max(1, sum(r["count"] for r in sizes)))
+    # the counts are estimates: a fifth more is drawn, so that no small language loses texts
+    drawn = [(r["lang"], int(min(1.0, 1.2 * sample_documents / max(1, r["texts"])) * HASHES)) for r in sizes]
     grams = (
-        rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(drawn * 1_000_000))
+        rows.join(F.broadcast(spark.createDataFrame(drawn, "lang string, drawn long")), "lang")
+        .where(F.pmod(F.xxhash64("text"), F.lit(HASHES)) < F.col("drawn")).select("text", "lang").distinct()
         .mapInArrow(_count_grams, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     )
