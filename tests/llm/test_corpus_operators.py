@@ -316,6 +316,14 @@ def test_rare_languages_are_learned_beside_common_ones(spark):
     assert found.where("lang <> lang_pred OR score < 0.3").count() == 0
 
 
+def test_more_languages_than_a_mask_has_bits(spark):
+    rng = random.Random(12)
+    styles = {f"l{i}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(4)] for i in range(130)}
+    rows = [(" ".join(rng.choices(s, k=20)), lang) for lang, s in styles.items() for _ in range(4)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert identify_languages(docs, fit_languages(docs)).where("lang <> lang_pred OR score < 0.5").count() == 0
+
+
 def test_resampling_prefers_texts_like_the_target(spark):
     rng = random.Random(9)
     texts = [" ".join(sentence(rng, 80)) if i % 4 else " ".join(rng.choices("zz# qq$ ww%".split(), k=80)) for i in range(400)]

@@ -1,7 +1,7 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-One table of fixed size holds the filters of all languages: a slot is a 64-bit mask with one bit a
-language, and the AND of an n-gram's slots names every language that has it. A text's votes are
+One table holds the filters of all languages: a slot has one bit a language, in as many 64-bit masks
+as they need, and the AND of an n-gram's slots names every language that has it. A text's votes are
 counted per language over all its n-grams, corrected for the filters' false positives, and the
 language with the largest share wins.
 """
@@ -24,7 +24,7 @@ UNDETERMINED = "und"
 GRAM_BYTES = 4
 SLOTS = 1 << 20
 PROBES = 2
-MOST_LANGUAGES = 63
+MASK_BITS = 64
 HASHES = 1 << 52
 
 _LETTER = r"\p{L}"
@@ -34,7 +34,7 @@ _BLANK[[b for b in range(128) if not chr(b).isalpha()]] = 0x20
 
 @dataclass
 class LanguageFilters:
-    """``slots`` holds the masks, ``false_rate`` each language's share of chance hits."""
+    """``slots`` holds a row of masks for every 64 languages, ``false_rate`` each language's share of chance hits."""
 
     languages: list[str]
     slots: np.ndarray
@@ -58,9 +58,7 @@ def fit_languages(
     rows = docs.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
     rows = rows.where("text IS NOT NULL AND lang IS NOT NULL")
     n_texts = F.approx_count_distinct(F.xxhash64("text"))
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("count"), n_texts.alias("texts")).orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES + 1).collect()
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"at most {MOST_LANGUAGES} languages fit in a slot")
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("count"), n_texts.alias("texts")).orderBy(F.desc("count"), "lang").collect()
     names = [r["lang"] for r in sizes]
     # the counts are estimates: a fifth more is drawn, so that no small language loses texts
     drawn = [(r["lang"], int(min(1.0, 1.2 * sample_documents / max(1, r["texts"])) * HASHES)) for r in sizes]
@@ -71,23 +69,23 @@ def fit_languages(
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     )
     totals = {r["lang"]: r["n"] for r in grams.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    rate, bit = F.lit(0.0), F.lit(0).cast("long")
-    for i, name in enumerate(names):
-        rate = F.when(F.col("lang") == name, F.col("n") / F.lit(max(1, totals.get(name, 0)))).otherwise(rate)
-        bit = F.when(F.col("lang") == name, F.lit(1 << i).cast("long")).otherwise(bit)
-    of_gram = F.struct(F.col("n"), rate.alias("rate"), bit.alias("bit"))
+    known = spark.createDataFrame(
+        [(name, *divmod(i, MASK_BITS), totals.get(name, 0)) for i, name in enumerate(names)], "lang string, part int, bit int, total long"
+    )
+    of_gram = F.struct("n", (F.col("n") / F.col("total")).alias("rate"), "part", F.expr("shiftleft(1L, bit)").alias("mask"))
     masks = (
-        grams.groupBy("gram").agg(F.collect_list(of_gram).alias("has"), F.max(rate).alias("top"))
+        grams.join(F.broadcast(known), "lang").select("gram", of_gram.alias("one"))
+        .groupBy("gram").agg(F.collect_list("one").alias("has"), F.max("one.rate").alias("top"))
         .select("gram", F.explode("has").alias("one"), "top")
         .where((F.col("one.n") >= least_count) & (F.col("one.rate") >= least_share * F.col("top")))
-        .groupBy("gram").agg(F.bit_or("one.bit").alias("mask"))
+        .groupBy("gram", "one.part").agg(F.bit_or("one.mask").alias("mask"))
     )
     filled = (
-        masks.mapInArrow(_place, "slot int, mask long").groupBy("slot").agg(F.bit_or("mask").alias("mask")).toPandas()
+        masks.mapInArrow(_place, "slot int, part int, mask long").groupBy("slot", "part").agg(F.bit_or("mask").alias("mask")).toPandas()
     )
-    slots = np.zeros(SLOTS, np.uint64)
-    slots[filled["slot"].to_numpy(np.int64)] = filled["mask"].to_numpy(np.int64).view(np.uint64)
-    fill = np.array([np.count_nonzero(slots & np.uint64(1 << i)) / SLOTS for i in range(len(names))])
+    slots = np.zeros((-(-len(names) // MASK_BITS), SLOTS), np.uint64)
+    slots[filled["part"].to_numpy(np.int64), filled["slot"].to_numpy(np.int64)] = filled["mask"].to_numpy(np.int64).view(np.uint64)
+    fill = np.array([np.count_nonzero(slots[i // MASK_BITS] & np.uint64(1 << i % MASK_BITS)) / SLOTS for i in range(len(names))])
     return LanguageFilters(names, slots, fill**PROBES)
 
 
@@ -154,7 +152,7 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for slots in _slots(batch["gram"].to_numpy().view(np.uint64)):
-            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), batch["mask"]], ["slot", "mask"])
+            yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), batch["part"], batch["mask"]], ["slot", "part", "mask"])
 
 
 def _predict(texts: pa.Array, filters: LanguageFilters) -> tuple[np.ndarray, np.ndarray]:
@@ -164,14 +162,14 @@ def _predict(texts: pa.Array, filters: LanguageFilters) -> tuple[np.ndarray, np.
         return names, scores
     lettered = pc.match_substring_regex(texts.fill_null(""), _LETTER).to_numpy(zero_copy_only=False)
     for first, grams, at in _grams(texts):
-        masks = np.full(len(grams), np.uint64(0xFFFFFFFFFFFFFFFF))
-        for slots in _slots(grams):
-            masks &= filters.slots[slots]
+        places = _slots(grams)
         sizes = np.maximum(np.diff(at), 1)
         shares = np.zeros((len(at) - 1, len(filters.languages)))
         for i, rate in enumerate(filters.false_rate):
+            if i % MASK_BITS == 0:
+                masks = np.bitwise_and.reduce([filters.slots[i // MASK_BITS][slots] for slots in places])
             hits = np.zeros(len(masks) + 1, np.int64)
-            np.cumsum((masks >> np.uint64(i)) & np.uint64(1), out=hits[1:])
+            np.cumsum((masks >> np.uint64(i % MASK_BITS)) & np.uint64(1), out=hits[1:])
             shares[:, i] = np.maximum(((hits[at[1:]] - hits[at[:-1]]) / sizes - rate) / (1 - rate), 0)
         best = shares.argmax(axis=1)
         here = slice(first, first + len(best))
