@@ -17,19 +17,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.llm.words import mix, seeds, text_chunks
+from tidewell.llm.words import hash_phrases, mix, seeds, text_runs
 from tidewell.session import ship_package
+from tidewell.sinks.staging import stage
 
 UNDETERMINED = "und"
-GRAM_BYTES = 4
+GRAM = 4
 SLOTS = 1 << 20
 PROBES = 2
 MASK_BITS = 64
 HASHES = 1 << 52
 
+# Text is handled in pieces of this size, so that memory doesn't follow the size of a batch.
+PIECE_BYTES = 1 << 18
+
 _LETTER = r"\p{L}"
-_BLANK = np.arange(256, dtype=np.uint8)
-_BLANK[[b for b in range(128) if not chr(b).isalpha()]] = 0x20
+_NO_LETTER = np.array([not chr(b).isalpha() for b in range(128)])
 
 
 @dataclass
@@ -62,11 +65,12 @@ def fit_languages(
     names = [r["lang"] for r in sizes]
     # the counts are estimates: a fifth more is drawn, so that no small language loses texts
     drawn = [(r["lang"], int(min(1.0, 1.2 * sample_documents / max(1, r["texts"])) * HASHES)) for r in sizes]
-    grams = (
+    grams = stage(
         rows.join(F.broadcast(spark.createDataFrame(drawn, "lang string, drawn long")), "lang")
         .where(F.pmod(F.xxhash64("text"), F.lit(HASHES)) < F.col("drawn")).select("text", "lang").distinct()
         .mapInArrow(_count_grams, "lang string, gram long, n long")
-        .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        .groupBy("lang", "gram").agg(F.sum("n").alias("n")),
+        "language-grams",
     )
     totals = {r["lang"]: r["n"] for r in grams.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     known = spark.createDataFrame(
@@ -100,12 +104,10 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, *, text_col: s
     ship_package(spark)
     shared = spark.sparkContext.broadcast(filters)
 
-    @F.pandas_udf("struct<lang_pred string, score double>")
-    def predict(texts):
-        import pandas as pd
-
-        names, scores = _predict(pa.Array.from_pandas(texts, type=pa.string()), shared.value)
-        return pd.DataFrame({"lang_pred": names, "score": scores})
+    @F.arrow_udf("struct<lang_pred string, score double>")
+    def predict(texts: pa.Array) -> pa.Array:
+        names, scores = _predict(texts, shared.value)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
     kept = [docs[f"`{c}`"] for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.select(*kept, predict(F.col(text_col).cast("string")).alias("__found")).select(
@@ -114,23 +116,22 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, *, text_col: s
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per run of texts: index of the first, all n-grams packed in integers, where each text begins.
+    """Per run of texts: index of the first, hashes of all n-grams, where each text begins.
 
     Letters are lower-cased, other ASCII characters blank; a text has one blank before and after.
     """
-    padded = pc.binary_join_element_wise("", pc.utf8_lower(texts.fill_null("")), "", " ")
-    for first, data, offsets in text_chunks(padded):
-        data = _BLANK[data].astype(np.uint64)
-        n = max(0, len(data) - GRAM_BYTES + 1)
-        packed = np.zeros(n, np.uint64)
-        for j in range(GRAM_BYTES):
-            packed = (packed << np.uint64(8)) | data[j : j + n]
-        inside = np.ones(len(data), bool)
-        for j in range(1, GRAM_BYTES):
-            inside[np.maximum(offsets[1:] - j, 0)] = False
-        at = np.zeros(len(offsets), np.int64)
-        np.cumsum(np.maximum(np.diff(offsets) - GRAM_BYTES + 1, 0), out=at[1:])
-        yield first, packed[inside[:n]], at
+    for first, own in text_runs(texts, PIECE_BYTES):
+        padded = pc.binary_join_element_wise("", pc.utf8_lower(own.fill_null("")), "", " ")
+        letters = np.frombuffer("".join(padded.to_pylist()).encode("utf-32-le"), np.uint32).copy()
+        letters[letters < 128] = np.where(_NO_LETTER, 0x20, np.arange(128))[letters[letters < 128]]
+        ends = np.cumsum(pc.utf8_length(padded).to_numpy(zero_copy_only=False), dtype=np.int64)
+        grams = hash_phrases(letters.astype(np.uint64), GRAM)
+        inside = np.ones(len(letters), bool)
+        for j in range(1, GRAM):
+            inside[np.maximum(ends - j, 0)] = False
+        at = np.zeros(len(ends) + 1, np.int64)
+        np.cumsum(np.maximum(np.diff(ends, prepend=0) - GRAM + 1, 0), out=at[1:])
+        yield first, grams[inside[: len(grams)]], at
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WHITE_SPACE = (0x20, *range(0x09, 0x0E))
 NOT_ALPHANUMERIC = (*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80))
@@ -53,6 +54,17 @@ def text_chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def text_runs(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of whole texts of about ``most`` bytes, as views: index of the first text, the texts."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield first, texts.slice(first, last - first)
+        first = last
+
+
 def hash_words(data: np.ndarray, offsets: np.ndarray, separators: tuple[int, ...] = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, A-Z as a-z, and per text where its words begin and end."""
     n = len(data)
