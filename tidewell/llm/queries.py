@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewell.llm.clusters import cluster_vectors
 from tidewell.llm.decontamination import find_leaks
 from tidewell.llm.html_text import extract_main_text
 from tidewell.llm.language import fit_languages, identify_languages
@@ -81,3 +82,27 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     good = labels.where(is_good).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(TARGET_DOCUMENTS)
     share = labels.agg(F.avg(is_good.cast("int"))).first()[0]
     return resample(docs, docs.join(F.broadcast(good), "doc_id"), keep_share=1.0 if share is None else share)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, with the spread of its cluster and of all, and its centroid's digest."""
+    assigned, centroids = cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    spread = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    spread = spread.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    # one row for each centroid
+    found = F.broadcast(spread.join(centroids.select("cluster", digest.alias("centroid_sha256")), "cluster"))
+    return assigned.join(found, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Per document its number of runs, the one with most periods, and digests of all runs and of the collapsed text."""
+    # a quotient of numbers below 2^26 tells any two of them apart
+    periods = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("n"), (-r["start"]).alias("at"), (-r["period"]).alias("of"), r.alias("run")))
+    best = F.array_max(periods)["run"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", "runs", "collapsed", best.alias("best")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

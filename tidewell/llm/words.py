@@ -56,12 +56,19 @@ def text_chunks(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int,
 
 def text_runs(texts: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Runs of whole texts of about ``most`` bytes, as views: index of the first text, the texts."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+    for first, last in runs_of_size(sizes, most):
+        yield first, texts.slice(first, last - first)
+
+
+def runs_of_size(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """First and last place, exclusive, of runs whose sizes add up to ``most`` or that have one item."""
+    ends = np.cumsum(sizes, dtype=np.int64)
     first = 0
-    while first < len(texts):
+    while first < len(ends):
         before = ends[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(ends, before + most, side="right")))
-        yield first, texts.slice(first, last - first)
+        yield first, last
         first = last
 
 
