@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "sensor_messages", "offset_commits", "order_extract", "customers", "customer_changes", "feature_rows",
-    "device_labels", "catalog_datasets", "lineage_edges",
+    "device_labels", "catalog_datasets", "lineage_edges", "lineitem", "part", "orders",
 ]
 
 

@@ -7,9 +7,12 @@ from tests.support import spark_rows
 from tidewell.functions.payload import decode_reading, object_keys, repair_reading
 from tidewell.operators.orders import conform_warehouse, customer_totals
 from tidewell.operators.readings import late_event_report
+from tidewell.operators.sensor import malformed_message_counts
 from tidewell.plans.sensor_platform import main as run_platform_job
 from tidewell.plans.streams import recover_dead_letters
 from tidewell.session import run_dir
+from tidewell.sinks.fs import list_names
+from tidewell.sinks.versioned import committed_versions, read_latest
 from tidewell.sources.messages import MESSAGE_SCHEMA, stream_messages
 from tidewell.streaming.runner import finish
 from tidewell.streaming.sensor_job import start_sensor_job
@@ -27,6 +30,15 @@ PAYLOADS = {
     GOOD + " trailing": (None,) * 4,
     GOOD + GOOD: (None,) * 4,
     GOOD + "," + GOOD: (None,) * 4,
+    GOOD + "}": (None,) * 4,
+    GOOD + "]": (None,) * 4,
+    GOOD + ',"x":1': (None,) * 4,
+    GOOD + ',"x":[1': (None,) * 4,
+    GOOD + "],[" + GOOD: (None,) * 4,
+    '{},"message":' + GOOD: (None,) * 4,
+    "[" + GOOD + "]": (None,) * 4,
+    " " + GOOD + " \n": ("a", 5, 1, 2.0),
+    GOOD[:-1] + ',"x":{"y":"}"}}': ("a", 5, 1, 2.0),
 }
 
 
@@ -35,6 +47,15 @@ def test_payloads_are_one_object_with_typed_fields(spark):
     assert spark_rows(df.select("t", "r.*")) == {(t, *r): 1 for t, r in PAYLOADS.items()}
 
 
+def test_broken_payloads_are_counted_and_have_no_keys(spark):
+    df = spark.createDataFrame([(t.encode(),) for t in PAYLOADS], "value binary")
+    broken = {t for t, r in PAYLOADS.items() if r == (None,) * 4 and "Infinity" not in t}
+    keys = {r["t"]: r["k"] for r in df.select(F.col("value").cast("string").alias("t"), object_keys(F.col("value")).alias("k")).collect()}
+    assert {t for t, k in keys.items() if k is None} - {t for t in keys if "Infinity" in t} == broken
+    counts = {r["reason"]: r["messages"] for r in malformed_message_counts(df).collect()}
+    assert counts["unparsable"] == sum(k is None for k in keys.values())
+
+
 # Made-up payloads with numbers sent as text or with fractions.
 REPAIRED = {
     '{"event_id":"a","timestamp":"17.9","device_id":"7.0","reading_value":" 12.5 "}': ("a", 17, 7, 12.5),
@@ -103,6 +124,17 @@ def test_platform_jobs_restart_and_report_failure(spark):
     assert run_platform_job(["enrichment", "--messages", f"{work}/source", "--out", work]) == 1
 
 
+def test_feature_table_keeps_three_versions_over_runs(spark):
+    work = run_dir(spark, "feature-runs")
+    for i in range(5):
+        _messages(spark, [(i, 5 + i, 10.0 * i)]).write.mode("append").parquet(f"{work}/source")
+        assert run_platform_job(["features", "--messages", f"{work}/source", "--out", work]) == 0
+    table = f"{work}/features/table"
+    assert committed_versions(spark, table) == [2, 3, 4]
+    assert len(list_names(spark, table)) == 3
+    assert read_latest(spark, table).first()["max_reading"] == 40.0
+
+
 def test_amounts_beyond_decimals(spark):
     clean = spark.createDataFrame([(1, 1, 1e30), (2, 1, 1.5), (3, 2, 0.1), (4, 2, 0.2)], "order_id long, customer_id long, amount double")
     assert spark_rows(customer_totals(clean)) == {(1, 1e30, 2): 1, (2, 0.3, 2): 1}

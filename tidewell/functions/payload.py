@@ -38,8 +38,7 @@ def payload_text(value: Column) -> Column:
 def decode_reading(value: Column) -> Column:
     """Struct of the four typed reading fields from a binary or string JSON payload.
 
-    The payload must be one JSON object and nothing else, which shows when it is read as the value
-    of a field. Spark's JSON reader nulls integers with a fraction, quoted numbers in integer
+    The payload must be one JSON object and nothing else (see ``_is_one_value``). Spark's JSON reader nulls integers with a fraction, quoted numbers in integer
     fields and integers beyond 64 bits, field by field. ``event_id`` is read with its JSON type,
     as Spark would render other values as text; so is a reading that is not finite, as Spark reads
     the quoted text "NaN" as a number. Of the bare words only NaN is a number.
@@ -57,8 +56,24 @@ def decode_reading(value: Column) -> Column:
     )
 
 
+def _is_one_value(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value.
+
+    Spark's reader stops at the end of the first value. So the text is also read as the value of a
+    field, and as the elements of an array: whatever may follow the value breaks one of the two. A text
+    whose first closing brace is its last character can't hold more than one object and is not read here.
+    """
+    in_object = F.from_json(_in_message(text), "message string", _JSON_OPTIONS)["message"].isNotNull()
+    in_array = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _JSON_OPTIONS)) == 1
+    return F.when(F.instr(text, "}") == F.length(text), True).otherwise(in_object & in_array)
+
+
+def _in_message(text: Column) -> Column:
+    return F.concat(F.lit('{"message":'), text, F.lit("}"))
+
+
 def _as_message_field(text: Column) -> Column:
-    return F.when(~_has_bare_infinity(text), F.concat(F.lit('{"message":'), text, F.lit("}")))
+    return F.when(_is_one_value(text) & ~_has_bare_infinity(text), _in_message(text))
 
 
 def _has_bare_infinity(text: Column) -> Column:
@@ -69,7 +84,8 @@ def _has_bare_infinity(text: Column) -> Column:
 def object_keys(value: Column) -> Column:
     """Top-level key names of a JSON object payload, null when it is not a JSON object."""
     text = payload_text(value)
-    return F.json_object_keys(F.when(text.contains("NaN"), F.regexp_replace(text, _BEFORE_BARE_NAN, "$1null")).otherwise(text))
+    without_nan = F.when(text.contains("NaN"), F.regexp_replace(text, _BEFORE_BARE_NAN, "$1null")).otherwise(text)
+    return F.json_object_keys(F.when(_is_one_value(text), without_nan))
 
 
 def is_null_or_empty(value: Column) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.operators import readings as rd
 from tidewell.operators import sensor as ops
+from tidewell.operators.failing_together import failing_together
+from tidewell.operators.level_shifts import level_shifts
 from tidewell.operators.quality import SENSOR, suite_report
 from tidewell.plans import DEFAULT_AS_OF
 from tidewell.sources.messages import read_messages
@@ -100,6 +102,14 @@ def quarantine_by_rule_day(spark: SparkSession, data_dir: str) -> DataFrame:
 # string, timestamp and device_id integers within 64 bits, reading_value any number (NaN kept).
 # ---------------------------------------------------------------------------------------------
 
+def device_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return level_shifts(valid(spark, data_dir))
+
+
+def devices_failing_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failing_together(ops.anomalies(valid(spark, data_dir)))
+
+
 DECODED_MESSAGES_SQL = r"""
 SELECT partition, "offset",
   CASE WHEN json_type(j, '$.event_id') = 'VARCHAR' THEN json_extract_string(j, '$.event_id') END AS event_id,
@@ -258,3 +268,12 @@ FROM ({COMPLETE_READINGS_SQL}) AS c
 WHERE "timestamp" < 1 OR device_id < 1 OR isnan(reading_value) OR reading_value < 0 OR reading_value > 100
 GROUP BY ALL
 """
+
+DEVICES_FAILING_TOGETHER_SQL = f"""
+WITH h AS (SELECT DISTINCT device_id, "timestamp" // 3600 AS hour FROM ({VALID_READINGS_SQL}) AS v WHERE reading_value > 70),
+n AS (SELECT device_id, count(*) AS hours FROM h GROUP BY device_id),
+p AS (SELECT a.device_id AS device_a, b.device_id AS device_b, count(*) AS shared_hours FROM h AS a JOIN h AS b ON a.hour = b.hour AND a.device_id < b.device_id GROUP BY ALL)
+SELECT device_a, device_b, shared_hours, shared_hours / (a.hours + b.hours - shared_hours) AS similarity
+FROM p JOIN n AS a ON a.device_id = device_a JOIN n AS b ON b.device_id = device_b
+WHERE shared_hours >= 3 AND 10 * shared_hours >= a.hours + b.hours - shared_hours
+"""

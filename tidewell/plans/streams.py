@@ -23,6 +23,7 @@ from tidewell.sinks.staging import stage
 from tidewell.sinks.versioned import read_latest, upsert_version
 from tidewell.sources.messages import stream_messages
 from tidewell.sources.tables import read_table
+from tidewell.streaming import device_watch as dw
 from tidewell.streaming import enrichment_stream as es
 from tidewell.streaming import storage_streams as ss
 from tidewell.streaming import windows_stream as ws
@@ -78,6 +79,18 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.hourly_quality(spark, out)
 
 
+def device_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_dir(spark, "silence_watch")
+    finish([dw.start_silence_watch(message_stream(spark, data_dir), out)])
+    return dw.silence_alerts(spark, out)
+
+
+def anomaly_recovery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_dir(spark, "recovery_watch")
+    finish([dw.start_recovery_watch(message_stream(spark, data_dir), out)])
+    return dw.anomaly_recoveries(spark, out)
+
+
 def recover_dead_letters(log: DataFrame, out_dir: str) -> DataFrame:
     """Repair the incomplete messages of ``log`` and deliver them to the sinks of a sensor job that
     ran with ``shared_decode`` into ``out_dir``; the delivered rows are returned.
@@ -333,3 +346,25 @@ FROM (SELECT *, coalesce("timestamp", 1775001600) AS t FROM ({DECODED_MESSAGES_S
 WHERE t >= 1774915200 - 86400 AND t < 1774915200
 GROUP BY device_id, t
 """
+
+DEVICE_SILENCE_ALERTS_SQL = f"""
+WITH m AS (SELECT device_id, epoch_us(msg_ts) AS t FROM ({DECODED_MESSAGES_SQL}) AS x),
+k AS (
+  SELECT DISTINCT device_id, t, count(*) OVER (PARTITION BY device_id ORDER BY t) AS n, min(t) OVER (PARTITION BY device_id) AS first_t
+  FROM m WHERE device_id IS NOT NULL
+), due AS (
+  SELECT device_id, t, lead(t) OVER (PARTITION BY device_id ORDER BY t) AS next_t, n, t + 5 * (t - first_t) // greatest(n - 1, 1) AS due FROM k
+)
+SELECT device_id, make_timestamp(t) AS last_seen, make_timestamp(due) AS alert_ts, make_timestamp(next_t) AS resumed_ts
+FROM due WHERE n >= 10 AND (next_t IS NULL OR next_t > due) AND due < (SELECT max(t) FROM m)
+"""
+
+ANOMALY_RECOVERY_STREAM_SQL = f"""
+WITH v AS (SELECT * FROM ({VALID_READINGS_SQL}) AS x),
+r AS (
+  SELECT a.partition, a."offset", a.device_id, a."timestamp", CASE WHEN n.at <= a."timestamp" + 21600 THEN n.at END AS recovered_at
+  FROM (SELECT *, "timestamp" + 1 AS later FROM v WHERE reading_value > 70) AS a
+  ASOF LEFT JOIN (SELECT DISTINCT device_id, "timestamp" AS at FROM v WHERE reading_value <= 70) AS n ON a.device_id = n.device_id AND a.later <= n.at
+)
+SELECT *, recovered_at - "timestamp" AS recovery_seconds FROM r
+"""

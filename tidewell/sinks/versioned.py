@@ -1,8 +1,9 @@
-"""Versioned tables on plain files: each write creates a new complete version folder.
+"""Versioned tables on plain files: each write creates a new complete version.
 
 Readers take the newest committed version, so a writer never overwrites the version being read.
 Versions are numbered by the caller (for streams: the micro-batch id), which makes a replayed
-batch rewrite its own version instead of adding a second one.
+batch rewrite its own version instead of adding a second one. A table has three places for
+versions and writes them in turn, so it keeps the newest three however often its job runs.
 """
 
 from __future__ import annotations
@@ -11,19 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.sinks import fs
 
-_PREFIX = "v="
+KEPT_VERSIONS = 3
+# Written last into a place: the number of the version there.
+_COMMITTED = "_version"
 
 
 def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{_PREFIX}{version:012d}"
+    return f"{root.rstrip('/')}/place={version % KEPT_VERSIONS}"
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    out = []
-    for name in fs.list_names(spark, root):
-        if name.startswith(_PREFIX) and fs.exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS"):
-            out.append(int(name[len(_PREFIX):]))
-    return sorted(out)
+    marks = [f"{version_path(root, place)}/{_COMMITTED}" for place in range(KEPT_VERSIONS)]
+    return sorted(int(fs.read_text(spark, mark)) for mark in marks if fs.exists(spark, mark))
 
 
 def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
@@ -34,6 +34,7 @@ def latest_version(spark: SparkSession, root: str, below: int | None = None) ->
 def write_version(df: DataFrame, root: str, version: int) -> str:
     path = version_path(root, version)
     df.write.mode("overwrite").parquet(path)
+    fs.write_text(spark=df.sparkSession, path=f"{path}/{_COMMITTED}", text=str(version))
     return path
 
 

@@ -18,7 +18,6 @@ from tidewell.functions.numeric import present
 from tidewell.operators.features import folded_readings, halved, infinity_flags, with_infinities
 from tidewell.operators.ordered import OrderedGroups
 from tidewell.operators.sensor import decode_messages
-from tidewell.sinks.fs import remove_own
 from tidewell.sinks.versioned import latest_version, version_path, write_version
 from tidewell.streaming.runner import batch_sink
 
@@ -62,9 +61,8 @@ def fold_batch(batch: DataFrame, previous: DataFrame | None) -> tuple[DataFrame,
     return updates, scan
 
 
-def apply_batch(table_root: str, keep_versions: int = 3):
-    """Fold a batch into the next version; of the versions written here, the newest few stay."""
-    written: list[int] = []
+def apply_batch(table_root: str):
+    """Fold a batch into the next version of the feature table."""
 
     def _apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -74,9 +72,6 @@ def apply_batch(table_root: str, keep_versions: int = 3):
         merged = updates if previous is None else previous.join(updates.select("device_id"), "device_id", "left_anti").unionByName(updates)
         write_version(merged, table_root, batch_id)
         scan.release()
-        written.append(batch_id)
-        while len(written) > keep_versions:
-            remove_own(spark, version_path(table_root, written.pop(0)))
 
     return _apply
 

@@ -24,7 +24,9 @@ from tidewell.streaming.runner import batch_sink
 COMPACT_EVERY = 20
 
 
-def _delta_writer(root: str, merged: Callable[[SparkSession, int], DataFrame], compact_every: int = COMPACT_EVERY):
+def delta_writer(root: str, merged: Callable[[SparkSession, int], DataFrame], compact_every: int = COMPACT_EVERY):
+    """A function of (batch, batch id) that writes a delta, and every so often a snapshot: ``merged(spark, batch id)``."""
+
     def _write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
             f"{root}/deltas/batch_id={batch_id}"
@@ -45,7 +47,7 @@ def _newest_snapshot(spark: SparkSession, root: str, upto: int | None) -> int |
     return best
 
 
-def _written(spark: SparkSession, root: str, upto: int | None) -> DataFrame:
+def written(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
     """The rows of the newest compacted snapshot and of later deltas."""
     base = _newest_snapshot(spark, root, upto)
     deltas = spark.read.parquet(f"{root}/deltas")
@@ -61,7 +63,7 @@ def _written(spark: SparkSession, root: str, upto: int | None) -> DataFrame:
 
 def latest_per_key(spark: SparkSession, root: str, keys: list[str], upto: int | None = None, keep_batch: bool = False) -> DataFrame:
     """Newest row per key (by batch id)."""
-    rows = _written(spark, root, upto)
+    rows = written(spark, root, upto)
     cols = [c for c in rows.columns if c not in keys and c != "_batch"]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols, "_batch"), F.col("_batch")).alias("_r"))
     return newest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols + (["_batch"] if keep_batch else [])])
@@ -70,7 +72,7 @@ def latest_per_key(spark: SparkSession, root: str, keys: list[str], upto: int |
 def start_hourly_stats(source: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
     valid = decode_messages(source).where(is_valid()).select("device_id", "reading_value", event_time("timestamp").alias("event_time"))
     out = out_dir.rstrip("/")
-    write = _delta_writer(out, lambda spark, upto: _merged_hours(spark, out, upto).withColumn("_batch", F.lit(upto).cast("bigint")))
+    write = delta_writer(out, lambda spark, upto: _merged_hours(spark, out, upto).withColumn("_batch", F.lit(upto).cast("bigint")))
 
     def _write(batch: DataFrame, batch_id: int) -> None:
         hours = batch.groupBy("device_id", F.window("event_time", "1 hour").alias("w")).agg(
@@ -83,7 +85,7 @@ def start_hourly_stats(source: DataFrame, out_dir: str, trigger: dict | None = N
 
 
 def _merged_hours(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
-    return _written(spark, root, upto).groupBy("device_id", "window_start").agg(
+    return written(spark, root, upto).groupBy("device_id", "window_start").agg(
         F.sum("readings").alias("readings"), F.sum("total").alias("total"),
         F.min("min_reading").alias("min_reading"), F.max("max_reading").alias("max_reading"),
     )
@@ -104,7 +106,7 @@ def start_quality_monitor(source: DataFrame, out_dir: str, trigger: dict | None
         valid.alias("valid"), (valid & (F.col("reading_value") > ANOMALY_THRESHOLD)).alias("anomaly"),
     )
     out = out_dir.rstrip("/")
-    write = _delta_writer(out, lambda spark, upto: _merged_events(spark, out, upto).withColumn("_batch", F.lit(upto).cast("bigint")))
+    write = delta_writer(out, lambda spark, upto: _merged_events(spark, out, upto).withColumn("_batch", F.lit(upto).cast("bigint")))
 
     def _write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("hour", "event_id").agg(
@@ -116,7 +118,7 @@ def start_quality_monitor(source: DataFrame, out_dir: str, trigger: dict | None
 
 
 def _merged_events(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
-    return _written(spark, root, upto).groupBy("hour", "event_id").agg(
+    return written(spark, root, upto).groupBy("hour", "event_id").agg(
         *[F.sum(c).alias(c) for c in ("messages", "valid", "anomalies")]
     )
 
@@ -150,5 +152,5 @@ def start_event_dedup(source: DataFrame, out_dir: str, trigger: dict | None = No
         F.min_by(F.struct(*[c for c in READING_COLUMNS if c != "event_id"]), F.struct("msg_ts", "partition", "offset")).alias("_r")
     ).select("event_id", "_r.*")
     out = out_dir.rstrip("/")
-    writer = _delta_writer(out, lambda spark, upto: latest_per_key(spark, out, ["event_id"], upto, keep_batch=True))
+    writer = delta_writer(out, lambda spark, upto: latest_per_key(spark, out, ["event_id"], upto, keep_batch=True))
     return batch_sink(first, writer, f"{out}/_checkpoints/dedup", trigger, output_mode="update")
