@@ -20,6 +20,7 @@ from tidewell.sinks.staging import stage
 _CUTS = 16
 _PASSES = 8
 BUCKET_TOKENS = 500_000
+GROUP_BUCKETS = 4_096
 
 
 def mix_sources(
@@ -36,37 +37,52 @@ def mix_sources(
     Columns named like the new ones are replaced, others are passed on. An empty table stays so.
     """
     count = F.ceil(F.octet_length(F.col(text_col)) / 4).cast("long") if tokens is None else tokens.cast("long")
-    rows = docs.withColumns({"_source": F.coalesce(F.col(source_col), F.lit("")), "_tokens": count}).where("_tokens > 0")
-    sizes = stage(rows.groupBy(F.col("_source").alias("source")).agg(F.sum("_tokens").alias("tokens")), "source-sizes")
+    # a row stays whole, so that its columns can have any names
+    rows = docs.select(
+        F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
+        count.alias("tokens"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("content"),
+    ).where("tokens > 0")
+    sizes = stage(rows.groupBy("source").agg(F.sum("tokens").alias("tokens")), "source-sizes")
     weights = stage(
         source_weights(sizes, budget=budget, target_entropy=target_entropy, most_repeats=most_repeats), "source-weights"
     )
     blocks = max(1, -(-(weights.agg(F.sum("quota")).first()[0] or 0) // block_tokens))
     plan = weights.select(
-        F.col("source").alias("_source"), F.col("quota").alias("_quota"),
-        F.ceil(F.col("quota") / F.col("tokens")).cast("int").alias("_copies"),
-        F.ceil(F.col("tokens") / BUCKET_TOKENS).cast("int").alias("_buckets"),
-    ).where("_copies > 0")
-    place = F.xxhash64(F.lit(seed), F.col("copy"), F.col(id_col), F.col(text_col))
+        "source", "quota", F.ceil(F.col("quota") / F.col("tokens")).cast("int").alias("copies"),
+        F.ceil(F.col("tokens") / BUCKET_TOKENS).cast("int").alias("buckets"),
+    ).where("copies > 0")
     draws = (
-        rows.join(plan, "_source")
-        .withColumn("copy", F.explode(F.expr("sequence(0, _copies - 1)")))
-        .withColumn("place", place)
-        .withColumn("_bucket", F.pmod(F.xxhash64("place"), F.col("_buckets")).cast("int"))
-    )
-    bucket = ["_source", "copy", "_bucket"]
-    before = Window.partitionBy("_source").orderBy("copy", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        draws.groupBy(*bucket).agg(F.sum("_tokens").alias("_sum"))
-        .select(*bucket, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+        rows.join(plan, "source")
+        .withColumn("copy", F.explode(F.expr("sequence(0, copies - 1)")))
+        .withColumn("place", F.xxhash64(F.lit(seed), F.col("copy"), F.col("content")))
+        .withColumn("bucket", F.pmod(F.xxhash64("place"), F.col("buckets")).cast("int"))
     )
+    bucket = ["source", "copy", "bucket"]
+    offsets = _offsets(draws.groupBy(*bucket).agg(F.sum("tokens").alias("sum")))
     inside = Window.partitionBy(*bucket).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    at = F.col("_offset") + F.coalesce(F.sum("_tokens").over(inside), F.lit(0))
+    at = F.col("offset") + F.coalesce(F.sum("tokens").over(inside), F.lit(0))
     return (
-        draws.join(offsets, bucket).where("_offset < _quota")
-        .withColumn("_at", at).where("_at < _quota")
-        .withColumn("block", F.floor(F.col("_at") / F.col("_quota") * blocks).cast("long"))
-        .select(*[f"`{c}`" for c in docs.columns if c not in ("copy", "block", "place")], "copy", "block", "place")
+        draws.join(offsets, bucket).where("offset < quota")
+        .withColumn("at", at).where("at < quota")
+        .withColumn("block", F.floor(F.col("at") / F.col("quota") * blocks).cast("long"))
+        .select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in ("copy", "block", "place")], "copy", "block", "place")
+    )
+
+
+def _offsets(sums: DataFrame) -> DataFrame:
+    """``(source, copy, bucket, offset)``: the tokens of a source before each bucket.
+
+    Buckets are added up in groups first, so a large source takes no single task.
+    """
+    group = F.floor(F.col("bucket") / GROUP_BUCKETS)
+    sums = sums.withColumn("group", group)
+    upto = (Window.unboundedPreceding, -1)
+    groups = sums.groupBy("source", "copy", "group").agg(F.sum("sum").alias("all")).select(
+        "source", "copy", "group", F.sum("all").over(Window.partitionBy("source").orderBy("copy", "group").rowsBetween(*upto)).alias("before")
+    )
+    inside = F.sum("sum").over(Window.partitionBy("source", "copy", "group").orderBy("bucket").rowsBetween(*upto))
+    return sums.withColumn("inside", inside).join(groups, ["source", "copy", "group"]).select(
+        "source", "copy", "bucket", (F.coalesce("before", F.lit(0)) + F.coalesce("inside", F.lit(0))).alias("offset")
     )
 
 
