@@ -21,8 +21,10 @@ from tidewell.sinks.staging import stage
 # Six kept positions each. Together they hit every 15-word passage with up to three substitutions.
 MASKS = ("111111", "10011011001", "10101111", "10001100111")
 
-FILTER_BITS = 24
-_PROBES = 2
+# The filter has 64 bits or more for each test hash, up to 2^28 bits (32 MB) for four million hashes. Beyond
+# that it lets more foreign hashes through, which costs time but changes no result.
+LEAST_FILTER_BITS, MOST_FILTER_BITS = 20, 28
+_PROBES = 4
 _REACH = 32
 
 
@@ -33,8 +35,9 @@ def find_leaks(
     """``(id, item, start, n_words, n_matched)``: the longest overlap of a document with an item.
 
     An overlap is a stretch of words in the same places in which at least ``least_match`` of the
-    words agree, ``least_words`` of them at least; the case of all letters is ignored. Items with fewer than
-    ``least_words`` words can't be told from chance and match nothing, nor do null or empty texts.
+    words agree, ``least_words`` of them at least; the case of all letters is ignored. A shorter item, of six
+    words or more, must occur whole and without a substitution. Items with fewer than six words can't be told
+    from chance and match nothing, nor do null or empty texts.
     Rows that share an id are one document, whose best overlap counts; rows without id or item id
     are left out. Other columns are ignored. The result has a row per leaking pair.
     """
@@ -124,25 +127,38 @@ def _item_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _bits(hashes: np.ndarray) -> list[np.ndarray]:
-    return [(hashes >> np.uint64(i * FILTER_BITS)) & np.uint64((1 << FILTER_BITS) - 1) for i in range(_PROBES)]
+def _bits(hashes: np.ndarray, probe: int, size: int) -> np.ndarray:
+    """The place of each hash for one probe of a filter of ``size`` bits, a power of two."""
+    step = mix(hashes) | np.uint64(1) if probe else np.uint64(0)
+    return (hashes + np.uint64(probe) * step) & np.uint64(size - 1)
 
 
 def _filter_of(hashes: DataFrame) -> np.ndarray:
-    """A Bloom filter of the test hashes. Its size is fixed (2 MB) however many items there are."""
+    """A Bloom filter of the test hashes, in words of 64 bits."""
+    size = 1 << min(MOST_FILTER_BITS, max(LEAST_FILTER_BITS, (64 * hashes.count()).bit_length()))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for bits in _bits(batch["hash"].to_numpy().view(np.uint64)):
+            hashes = batch["hash"].to_numpy().view(np.uint64)
+            for bits in (_bits(hashes, i, size) for i in range(_PROBES)):
                 mask = np.uint64(1) << (bits & np.uint64(63))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array((bits >> np.uint64(6)).astype(np.int32)), pa.array(mask.view(np.int64))], ["slot", "mask"]
                 )
 
     filled = hashes.select("hash").mapInArrow(place, "slot int, mask long").groupBy("slot").agg(F.bit_or("mask").alias("mask")).toPandas()
-    out = np.zeros((1 << FILTER_BITS) // 64, np.uint64)
+    out = np.zeros(size // 64, np.uint64)
     out[filled["slot"].to_numpy(np.int64)] = filled["mask"].to_numpy(np.int64).view(np.uint64)
-    return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool)
+    return out
+
+
+def _may_be_known(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Places of the hashes that the filter lets through; each probe looks only at those left."""
+    left = np.arange(len(hashes))
+    for i in range(_PROBES):
+        bits = _bits(hashes[left], i, 64 * len(known))
+        left = left[(known[(bits >> np.uint64(6)).astype(np.int64)] >> (bits & np.uint64(63))) & np.uint64(1) != 0]
+    return left
 
 
 def _hit_regions(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -155,9 +171,7 @@ def _hit_regions(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterat
             words, at = hash_words(data, offsets)
             places, hashes = [], []
             for fits, found in _masked(words, at):
-                hit = np.ones(len(found), bool)
-                for bits in _bits(found):
-                    hit &= known[bits.astype(np.int64)]
+                hit = _may_be_known(found, known)
                 places.append(fits[hit])
                 hashes.append(found[hit])
             place, found = np.concatenate(places), np.concatenate(hashes)
@@ -196,7 +210,7 @@ def _verify(batches: Iterator[pa.RecordBatch], least_words: int, least_match: fl
             shift = batch["start"][i].as_py() - batch["offset"][i].as_py()
             low, high = max(0, shift), min(len(item), shift + len(words))
             found = longest_overlap(item[low:high] == words[low - shift : high - shift], least_match)
-            if found and found[2] >= least_words:
+            if found and found[2] >= min(least_words, len(item)):
                 start = batch["start"][i].as_py() + low - shift + found[0]
                 values = (batch["id"][i].as_py(), batch["item"][i].as_py(), start, found[1], found[2])
                 rows.append(dict(zip(schema.names, values, strict=True)))
