@@ -100,6 +100,40 @@ def test_leaks_tolerate_substitutions(spark):
     assert find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_equal_a_comparison_at_every_offset(spark):
+    rng = random.Random(8)
+    vocabulary = [a + b for a in VOCABULARY for b in VOCABULARY[:20]]
+    items = [rng.choices(vocabulary, k=n) for n in (6, 8, 9, 15, 22, 40, 70)]
+    texts = []
+    for _ in range(60):
+        item = rng.choice(items)
+        first = rng.randint(0, max(0, len(item) - 15)) if len(item) > 15 else 0
+        part = item[first : first + rng.randint(15, 70)]
+        for i in range(rng.randrange(6), len(part), rng.randint(6, 20)):
+            part[i] = "other" if rng.random() < 0.7 else part[i]
+        texts.append(rng.choices(vocabulary, k=rng.randint(0, 50)) + part + rng.choices(vocabulary, k=rng.randint(0, 50)))
+    texts.append(rng.choices(vocabulary, k=60_000) + items[4])
+
+    def overlap(words, item):
+        best = (0, 0)
+        for shift in range(-len(item) + 1, len(words)):
+            low, high = max(0, shift), min(len(words), shift + len(item))
+            same = [words[i] == item[i - shift] for i in range(low, high)]
+            if sum(same) < min(10, len(item)):
+                continue
+            ends = [i for i, s in enumerate(same) if s]
+            best = max([best] + [(sum(same[a : b + 1]), -(b + 1 - a)) for a in ends for b in ends if a <= b and sum(same[a : b + 1]) >= 0.8 * (b + 1 - a)])
+        return best[0]
+
+    expected = {(i, j): n for i, t in enumerate(texts) for j, item in enumerate(items) if (n := overlap(t, item)) >= min(10, len(item))}
+    rows = [" ".join(t) for t in texts]
+    found = find_leaks(table(spark, [*rows, rows[0]]), table(spark, [" ".join(i) for i in items]).withColumnRenamed("doc_id", "item_id"))
+    got = {(r["doc_id"], r["item_id"]): r["n_matched"] for r in found.collect()}
+    assert {k: n for k, n in got.items() if k[0] < len(rows)} == expected
+    assert {k[1]: n for k, n in got.items() if k[0] == len(rows)} == {k[1]: n for k, n in expected.items() if k[0] == 0}
+    assert {j for _, j in expected} == set(range(len(items)))
+
+
 def test_leaks_ignore_the_case_of_accented_letters(spark):
     item = " ".join(f"é{word}" for word in sentence(random.Random(4), 20))
     leaks = find_leaks(table(spark, [f"x y {item.upper()}"]), table(spark, [item]).withColumnRenamed("doc_id", "item_id")).collect()
@@ -260,14 +294,21 @@ def test_line_dedup_equals_brute_force(spark, edits):
     assert dedup_lines(table(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("few", [0, 5_000])
-def test_lines_go_only_for_lines_that_stay(spark, monkeypatch, few):
-    monkeypatch.setattr("tidewell.llm.line_dedup.FEW_LINES", few)
+def test_lines_go_only_for_lines_that_stay(spark):
     chain = ["x" * 2 * i + "a" * (40 - 2 * i) for i in range(8)]
     kept = dedup_lines(table(spark, chain)).where("n_lines_removed = 0").collect()
     assert sorted(r["doc_id"] for r in kept) == [0, 2, 4, 6]
 
 
+def test_near_lines_that_share_a_common_segment(spark):
+    rng = random.Random(9)
+    shared = "the first third of all these lines is the same"
+    lines = [shared + "".join(rng.choices("abcdefgh", k=90)) for _ in range(2_500)]
+    near = [line[:60] + "X" + line[61:] for line in lines[:40]]
+    kept = dedup_lines(table(spark, lines + near + lines[-1:])).where("n_lines_removed = 0").select("doc_id").collect()
+    assert sorted(r["doc_id"] for r in kept) == list(range(2_500))
+
+
 def test_weights_reach_entropy_and_respect_repeats(spark):
     from math import log
 
@@ -291,6 +332,10 @@ def test_mix_fills_quotas_in_every_block(spark):
     in_block = Counter((r["block"], r["source"]) for r in rows)
     assert all(abs(20 * n - quotas[s] / 6) <= 40 for (_, s), n in in_block.items())
     assert mix_sources(docs.limit(0)).count() == 0
+    named = mix_sources(docs.withColumns({c: F.lit(c) for c in ("_quota", "_tokens", "row", "tokens", "bucket", "quota", "at", "a.b")}))
+    assert {tuple(r) for r in named.select("_quota", "_tokens", "row", "tokens", "bucket", "quota", "at", "`a.b`").distinct().collect()} == {
+        ("_quota", "_tokens", "row", "tokens", "bucket", "quota", "at", "a.b")
+    }
     assert mix_sources(docs.withColumn("text", F.lit(None).cast("string"))).count() == 0
 
 

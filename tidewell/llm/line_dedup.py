@@ -12,7 +12,6 @@ line stay, those near one of them go, and the next round has the rest.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tidewell.sinks.staging import stage
 
-# So many lines or fewer are settled at once, from a list of their links.
-FEW_LINES = 5_000
+# Lines of one segment key that are compared by one task.
+KEY_LINES = 1_000
 
 
 def dedup_lines(
@@ -30,8 +29,9 @@ def dedup_lines(
     """``docs`` with repeated lines cut from the text, and ``n_lines_removed``.
 
     A line of at least ``least_chars`` characters goes if an earlier one that stays, by id and place,
-    is equal or at most ``edits`` insertions, deletions or replacements away. Shorter lines, empty ones and
-    null texts stay as they are. Rows without id come first. Rows with the same id and text are one
+    is equal or at most ``edits`` insertions, deletions or replacements away. Shorter lines stay even where they
+    repeat, since headings, list items and short sentences belong to each text that has them. Empty lines and null
+    texts stay as they are. Rows without id come first. Rows with the same id and text are one
     document, returned as often as they come. Other columns are passed on.
     """
     lines = _lines(docs, least_chars, id_col, text_col)
@@ -100,42 +100,41 @@ def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
     texts = stage(
         lines.join(wanted, "line").groupBy("line").agg(F.min("place").alias("first"), F.min("text").alias("text")), "line-texts"
     )
+    blocks = F.ceil(F.count("*") / KEY_LINES).cast("int").alias("blocks")
+    common = probing.union(met).groupBy("key").agg(blocks).where("blocks > 1")
+    probing, met = (
+        index.join(common, "key", "left").select("key", "line", F.coalesce("blocks", F.lit(1)).alias("blocks")) for index in (probing, met)
+    )
     return _settle(probing, met, texts, edits)
 
 
 def _settle(probing: DataFrame, met: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
-    """The lines that go, of all in ``texts``."""
-
-    def links(later: DataFrame, earlier: DataFrame, how: str) -> DataFrame:
-        """Lines of ``later`` with a near one in ``earlier`` that comes before them."""
-        near = (
-            (F.col("a.key") == F.col("b.key")) & (F.col("b.first") < F.col("a.first"))
-            & (F.levenshtein(F.col("a.text"), F.col("b.text"), edits) >= 0)
-        )
-        found = [
-            own.join(later, "line").alias("a").join(others.join(earlier, "line").alias("b"), near, how)
-            for own, others in ((probing, met), (met, probing))
-        ]
-        columns = ["a.line"] if how == "left_semi" else ["a.line", F.col("b.line").alias("other")]
-        return found[0].select(*columns).union(found[1].select(*columns)).distinct()
-
+    """The lines that go, of all in ``texts``. The first of the open lines always stays, so rounds end."""
     gone, left = [], texts
     while True:
-        later = stage(links(left, left, "left_semi"), "later-lines")
+        later = left.join(stage(_after_near(left, left, probing, met, edits), "later-lines"), "line")
         stays = left.join(later, "line", "left_anti")
-        later = left.join(later, "line")
-        gone.append(stage(links(later, stays, "left_semi"), "near-lines"))
+        gone.append(stage(_after_near(later, stays, probing, met, edits), "near-lines"))
         left = stage(later.join(gone[-1], "line", "left_anti"), "open-lines")
-        n = left.count()
-        if n <= FEW_LINES:
-            break
-    if n:
-        before = defaultdict(list)
-        for line, other in links(left, left, "inner").collect():
-            before[line].append(other)
-        near = set()
-        for (line,) in left.orderBy("first").select("line").collect():
-            if any(other not in near for other in before[line]):
-                near.add(line)
-        gone.append(left.sparkSession.createDataFrame([(line,) for line in near], "line long"))
-    return reduce(DataFrame.union, gone)
+        if left.isEmpty():
+            return reduce(DataFrame.union, gone)
+        probing, met = (stage(index.join(left, "line", "left_semi"), "open-keys") for index in (probing, met))
+
+
+def _after_near(later: DataFrame, earlier: DataFrame, probing: DataFrame, met: DataFrame, edits: int) -> DataFrame:
+    """Lines of ``later`` with a near one in ``earlier`` that comes before them.
+
+    The lines of a common key are dealt to blocks, each of which is compared with all of the key's.
+    """
+    own_block = F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int").alias("block")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    near = (
+        (F.col("a.key") == F.col("b.key")) & (F.col("a.block") == F.col("b.block")) & (F.col("b.first") < F.col("a.first"))
+        & (F.levenshtein(F.col("a.text"), F.col("b.text"), edits) >= 0)
+    )
+    found = [
+        own.join(later, "line").select("*", own_block).alias("a")
+        .join(others.join(earlier, "line").select("*", every_block).alias("b"), near, "left_semi").select("line")
+        for own, others in ((probing, met), (met, probing))
+    ]
+    return found[0].union(found[1]).distinct()
