@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -255,6 +256,36 @@ def test_main_text_of_layouts_without_article():
     assert main_text(page).split("\n\n") == ["Title"] + ["A sentence of the story, with commas. And another."] * 3
 
 
+STORY = "A sentence of the story, with commas. And another, longer one for the reader."
+
+
+def test_names_with_ambiguous_words_are_content():
+    page = f"""<article><header><h1>Title</h1></header><p>{STORY}</p><p class="share-price">Up.</p><div class="related-work">Work.</div>
+    <div class=comments><p>Nice, thanks. Great!</p></div><ul class="related-posts"><li><a href=x>Other one</a></ul></article><footer>c</footer>"""
+    assert main_text(page).split("\n\n") == ["Title", STORY, "Up.", "Work."]
+
+
+def test_ratios_of_paths_decide():
+    teasers = "<p>Read on</p><p>More here</p><p>See all</p>"
+    assert main_text(f"<div class=a><p>{STORY}</p><p>{STORY}</p></div><div class=b>{teasers}</div>") == f"{STORY}\n\n{STORY}"
+    # the same names and tags, but now the second part has the text
+    assert main_text(f"<div class=a>{teasers}</div><div class=b><p>{STORY}</p><p>{STORY}</p></div>") == f"{STORY}\n\n{STORY}"
+    # so much text in an aside is no side note
+    aside = f"<aside><p>{STORY * 40}</p></aside>"
+    assert main_text(f"<section><p>Short, yes.</p></section>{aside}").endswith(STORY)
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<i>", "<a href='", "</b>", "<div><i></a>", "<!--", "<", "<p title=\"x>y", "<li><b>x"])
+def test_time_grows_with_the_length_of_broken_pages(part):
+    def seconds(n):
+        began = time.process_time()
+        main_text(f"<p>{STORY}" + part * n)
+        return time.process_time() - began
+
+    seconds(1_000)
+    assert seconds(80_000) < 8 * seconds(20_000) + 0.2
+
+
 def test_pages_without_content(spark):
     pages = spark.createDataFrame([(1, None, "t"), (2, "", "t"), (3, "<nav>x</nav>", "t")], "page_id long, html string, text string")
     assert [tuple(r) for r in extract_main_text(pages).orderBy("page_id").select("text", "n_chars").collect()] == [("", 0)] * 3
