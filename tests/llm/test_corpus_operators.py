@@ -175,6 +175,17 @@ def test_policies_and_ablations_follow_the_failed_bits(spark):
             assert (r["failing"], r["only_this_rule"]) == (sum(bool(f & bit) for f in failed), sum(f & mask == bit for f in failed))
 
 
+def test_denied_licenses_and_odd_rows(spark):
+    notice = "Licensed under the Apache License, Version 2.0."
+    texts = ["This is not under the BSD license.", "It is under the BSD license, not another one.", notice, notice, notice, None, "x " * 100_000 + notice]
+    rows = scan_licenses(table(spark, texts, [0, 1, 2, 2, None, None, 6])).collect()
+    found = sorted(((r["doc_id"] is None, r["doc_id"] or 0, r["n_words"], r["labels"]) for r in rows))
+    assert found == [
+        (False, 0, 7, ""), (False, 1, 9, "bsd"), (False, 2, 7, "apache-2.0"), (False, 6, 100_007, "apache-2.0"),
+        (True, 0, 0, ""), (True, 0, 7, "apache-2.0"),
+    ]
+
+
 def test_license_phrases_equal_brute_force(spark):
     texts = [
         None, "", "CC-BY, all rights reserved! All Rights Reserved", "cc bye general public license", "the GNU General Public\nLicense", "é cc by",

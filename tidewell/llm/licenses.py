@@ -1,14 +1,15 @@
 """License scan: find license phrases and texts by diagonal voting.
 
-Rolling hashes of k consecutive words are looked up among those of the templates. Hits on one
-diagonal (document place minus template place) belong to one copy of the template, hits on
-neighbouring diagonals to a copy with an inserted or missing word. Short phrases are one hash, so
-a hit is a place. Longer templates need most of their words, and in the span of the copy the words
-that tell licenses apart must be exactly the template's.
+The rolling hashes of all k consecutive words of all texts are joined with the places where templates
+have them. Hits on one diagonal (document place minus template place) belong to one copy of the
+template, hits on neighbouring diagonals to a copy with an inserted or missing word. Short phrases are
+one hash, so a hit is a place. Longer templates need most of their words, and in the span of the copy
+the words that tell licenses apart must be exactly the template's.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -73,53 +74,75 @@ TELLING_WORDS = (
     "granted", "denied", "permitted", "prohibited", "forbidden",
 )
 
+# One of these so many words before a license's name denies it.
+DENIALS = ("not", "no", "non", "never")
+DENIAL_REACH = 4
+
 K = 3
 DRIFT = 2
-_LOW_BITS = np.uint64((1 << 20) - 1)
 
 
 @dataclass
 class Template:
-    """A phrase or text to find: hashes of each ``k`` of its words, and its telling words."""
+    """A phrase or text to find: hashes of each ``k`` of its words, and its telling words by number."""
 
     label: str
     is_phrase: bool
     k: int
     n_words: int
-    grams: np.ndarray
-    telling: np.ndarray
+    grams: list[int]
+    telling: list[int]
 
 
 def scan_licenses(
     docs: DataFrame, *, phrases: dict[str, str] | None = None, templates: dict[str, str] | None = None,
     least_cover: float = 0.8, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
-    """One row per id: ``(id, n_words, n_base, first_word, last_word, base_labels, labels, score)``.
+    """One row per document: ``(id, n_words, n_base, first_word, last_word, base_labels, labels, score)``.
 
     ``n_base`` counts the places of all ``phrases``, and the two words are the smallest and largest
     start among them, from 0, or null. ``labels`` adds those of the ``templates`` of which at least
     ``least_cover`` of the k-grams are found within a drift of two words, if the ``TELLING_WORDS``
-    there are the template's, in its order. Both lists are distinct, sorted and joined by commas,
+    there are the template's, in its order, and no word just before them denies it. Both lists are distinct, sorted and joined by commas,
     or empty. The score is the share of the best match: 1 for a phrase, its cover for a template,
-    else 0. Rows that share an id (null is one too) are counted together, null texts have no words,
-    and other columns are ignored.
+    else 0. Rows with the same id, which may be null, and the same text are one document. Null texts have
+    no words, and other columns are ignored.
     """
-    ship_package(docs.sparkSession)
-    telling = _words(" ".join(TELLING_WORDS))
+    spark = docs.sparkSession
+    ship_package(spark)
+    telling = _words(" ".join(TELLING_WORDS)).tolist()
     known = [_template(text, label, True, telling) for text, label in (PHRASES if phrases is None else phrases).items()]
     known += [_template(text, label, False, telling) for text, label in (TEMPLATES if templates is None else templates).items()]
-    scanned = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        lambda batches: _scan(batches, known, telling, least_cover),
-        "id long, n_words long, n_base long, first_word long, last_word long, base_labels array<string>, labels array<string>, score double",
+    # telling words have numbers below zero
+    places = [(_signed(h), i, place) for i, t in enumerate(known) for place, h in enumerate(t.grams)]
+    places += [(_signed(int(hash_phrases(np.array([word], np.uint64), 1)[0])), -1 - i, 0) for i, word in enumerate(telling)]
+    sizes = sorted({1, *(t.k for t in known)})
+
+    text = F.col(text_col).cast("string")
+    grams = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text).alias("content"), text.alias("text")).mapInArrow(
+        lambda batches: _rolling(batches, sizes), "id long, content long, word int, hash long"
+    )
+    # the templates are a parameter, not data
+    hits = grams.join(F.broadcast(spark.createDataFrame(places, "hash long, template int, place int")), "hash", "left")
+    votes = (
+        hits.where("template IS NOT NULL OR hash IS NULL")
+        .groupBy("id", "content", "template", (F.col("word") - F.col("place")).alias("diagonal"))
+        .agg(F.collect_set("place").alias("places"), F.max("word").alias("word"))
+    )
+    gathered = votes.groupBy("id", "content").agg(
+        F.max(F.when(F.col("template").isNull(), F.col("word"))).cast("long").alias("n_words"),
+        F.collect_list(F.when(F.col("template").isNotNull(), F.struct("template", "diagonal", "places"))).alias("votes"),
     )
 
-    def joined(labels: str):
-        return F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_set(labels)))), ",").alias(labels)
+    @F.arrow_udf("n_base long, first_word long, last_word long, base_labels string, labels string, score double")
+    def verify(n_words: pa.Array, votes: pa.Array) -> pa.Array:
+        return _verify(n_words, votes, known, least_cover)
+
+    return gathered.select(F.col("id").alias(id_col), "n_words", verify("n_words", "votes").alias("found")).select(id_col, "n_words", "found.*")
 
-    return scanned.groupBy(F.col("id").alias(id_col)).agg(
-        F.sum("n_words").alias("n_words"), F.sum("n_base").alias("n_base"), F.min("first_word").alias("first_word"),
-        F.max("last_word").alias("last_word"), joined("base_labels"), joined("labels"), F.max("score").alias("score"),
-    )
+
+def _signed(value: int) -> int:
+    return value - (1 << 64) if value >> 63 else value
 
 
 def _words(text: str) -> np.ndarray:
@@ -127,107 +150,70 @@ def _words(text: str) -> np.ndarray:
     return hash_words(data, offsets, NOT_ALPHANUMERIC)[0]
 
 
-def _template(text: str, label: str, is_phrase: bool, telling: np.ndarray) -> Template:
+def _template(text: str, label: str, is_phrase: bool, telling: list[int]) -> Template:
     words = _words(text)
     k = len(words) if is_phrase else min(K, len(words))
-    return Template(label, is_phrase, k, len(words), hash_phrases(words, k), words[np.isin(words, telling)])
-
-
-def _low_bits(hashes: np.ndarray) -> np.ndarray:
-    """Which low bits occur: a quick test that leaves few other hashes."""
-    kept = np.zeros(1 << 20, bool)
-    kept[hashes & _LOW_BITS] = True
-    return kept
-
-
-def _scan(batches: Iterator[pa.RecordBatch], known: list[Template], telling: np.ndarray, least_cover: float) -> Iterator[pa.RecordBatch]:
-    may_tell = _low_bits(telling)
-    index = []
-    for k in sorted({t.k for t in known}):
-        own = [(i, t) for i, t in enumerate(known) if t.k == k]
-        grams = np.concatenate([t.grams for _, t in own])
-        order = np.argsort(grams, kind="stable")
-        template = np.repeat([i for i, _ in own], [len(t.grams) for _, t in own])
-        place = np.concatenate([np.arange(len(t.grams)) for _, t in own])
-        index.append((k, _low_bits(grams), grams[order], template[order], place[order]))
+    return Template(label, is_phrase, k, len(words), hash_phrases(words, k).tolist(), [telling.index(w) for w in words.tolist() if w in telling])
+
+
+def _rolling(batches: Iterator[pa.RecordBatch], sizes: list[int]) -> Iterator[pa.RecordBatch]:
+    """The hash of the k words from each word on, for each k, and per text its number of words without a hash."""
     for batch in batches:
         for first, data, offsets in text_chunks(batch["text"]):
             words, at = hash_words(data, offsets, NOT_ALPHANUMERIC)
-            tells = np.flatnonzero(may_tell[words & _LOW_BITS])
-            tells = tells[np.isin(words[tells], telling)]
-            n = len(at) - 1
-            n_base, score = np.zeros(n, np.int64), np.zeros(n)
-            first_word, last_word = np.full(n, len(words)), np.full(n, -1)
-            base_labels, labels = defaultdict(set), defaultdict(set)
-            for i, place, word in _hits(words, at, index):
-                if known[i].is_phrase:
-                    text, cover = np.searchsorted(at, word, side="right") - 1, 1.0
-                    np.add.at(n_base, text, 1)
-                    np.minimum.at(first_word, text, word - at[text])
-                    np.maximum.at(last_word, text, word - at[text])
-                else:
-                    text, cover = _copies(known[i], place, word, words, at, tells, least_cover)
-                np.maximum.at(score, text, cover)
-                for t in np.unique(text).tolist():
-                    labels[t].add(known[i].label)
-                    if known[i].is_phrase:
-                        base_labels[t].add(known[i].label)
-            none = n_base == 0
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch["id"].slice(first, n), pa.array(np.diff(at)), pa.array(n_base),
-                    pa.array(first_word, mask=none), pa.array(last_word, mask=none),
-                    *(pa.array([sorted(found.get(t, ())) for t in range(n)], pa.list_(pa.string())) for found in (base_labels, labels)),
-                    pa.array(score),
-                ],
-                ["id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"],
-            )
-
-
-def _hits(words: np.ndarray, at: np.ndarray, index: list[tuple]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Per template that has any: the places of its k-grams in the template and in ``words``."""
-    for k, may_hit, grams, template, place in index:
-        rolling = hash_phrases(words, k)
-        word = np.flatnonzero(may_hit[rolling & _LOW_BITS])
-        word = word[word + k <= at[np.searchsorted(at, word, side="right")]]
-        begin = np.searchsorted(grams, rolling[word], side="left")
-        n = np.searchsorted(grams, rolling[word], side="right") - begin
-        row = np.arange(n.sum()) + np.repeat(begin - np.cumsum(n) + n, n)
-        word = np.repeat(word, n)
-        order = np.argsort(template[row], kind="stable")
-        row, word = row[order], word[order]
-        found, heads = np.unique(template[row], return_index=True)
-        for i, head, tail in zip(found.tolist(), heads, np.append(heads, len(row))[1:], strict=True):
-            yield i, place[row[head:tail]], word[head:tail]
-
-
-def _copies(
-    template: Template, place: np.ndarray, word: np.ndarray, words: np.ndarray, at: np.ndarray, tells: np.ndarray, least_cover: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Text and cover of each copy: votes of neighbouring diagonals, then the telling words.
-
-    ``tells`` are the places of all telling words.
-    """
-    text = np.searchsorted(at, word, side="right") - 1
-    # moved apart, so that diagonals of different texts are no neighbours
-    shift = text * (template.n_words + DRIFT + 1)
-    votes = word - place + shift
-    diagonals, one = np.unique(votes, return_index=True)
-    text, shift = text[one], shift[one]
-    hit = np.zeros((DRIFT + 1, len(diagonals), len(template.grams)), bool)
-    for drift in range(DRIFT + 1):
-        to = np.minimum(np.searchsorted(diagonals, votes - drift), len(diagonals) - 1)
-        is_near = diagonals[to] == votes - drift
-        hit[drift, to[is_near], place[is_near]] = True
-    cover = hit.any(axis=0).mean(axis=1)
-    near = np.flatnonzero(cover >= least_cover)
-    hit, text, cover, start = hit[:, near], text[near], cover[near], (diagonals - shift)[near]
-    covered, row = hit.any(axis=0), np.arange(len(near))
-    head, tail = covered.argmax(axis=1), covered.shape[1] - 1 - covered[:, ::-1].argmax(axis=1)
-    begin = np.maximum(start + hit[:, row, head].argmax(axis=0), at[text])
-    end = np.minimum(start + hit[:, row, tail].argmax(axis=0) + template.n_words, at[text + 1])
-    begin, end = np.searchsorted(tells, begin), np.searchsorted(tells, end)
-    same = np.flatnonzero(end - begin == len(template.telling))
-    told = words[tells[begin[same, None] + np.arange(len(template.telling))]]
-    same = same[(told == template.telling).all(axis=1)]
-    return text[same], cover[same]
+            n = np.diff(at)
+            text = np.repeat(np.arange(len(n)), n)
+            left = at[1:][text] - np.arange(len(words))
+            found = [(np.arange(len(n)), n, pa.nulls(len(n), pa.int64()))]
+            for k in sizes:
+                whole = np.flatnonzero(left >= k)
+                found.append((text[whole], whole - at[text[whole]], pa.array(hash_phrases(words, k)[whole].view(np.int64))))
+            for text_of, word, hashes in found:
+                rows = pa.array(first + text_of)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"].take(rows), batch["content"].take(rows), pa.array(word.astype(np.int32)), hashes], ["id", "content", "word", "hash"]
+                )
+
+
+def _verify(n_words: pa.Array, votes: pa.Array, known: list[Template], least_cover: float) -> pa.Array:
+    rows = []
+    for n, votes_of_text in zip(n_words.to_pylist(), votes.to_pylist(), strict=True):
+        starts, labels, base_labels, score = [], set(), set(), 0.0
+        diagonals, tells = defaultdict(dict), []
+        for vote in votes_of_text:
+            if vote["template"] < 0:
+                tells.append((vote["diagonal"], -1 - vote["template"]))
+            elif known[vote["template"]].is_phrase:
+                starts.append(vote["diagonal"])
+                base_labels.add(known[vote["template"]].label)
+            else:
+                diagonals[vote["template"]][vote["diagonal"]] = vote["places"]
+        tells.sort()
+        for i, places in diagonals.items():
+            cover = _best_cover(known[i], places, tells, n, least_cover)
+            if cover:
+                labels.add(known[i].label)
+                score = max(score, cover)
+        rows.append({
+            "n_base": len(starts), "first_word": min(starts, default=None), "last_word": max(starts, default=None),
+            "base_labels": ",".join(sorted(base_labels)), "labels": ",".join(sorted(labels | base_labels)), "score": 1.0 if starts else score,
+        })
+    kinds = {"n_base": pa.int64(), "first_word": pa.int64(), "last_word": pa.int64(), "base_labels": pa.string(), "labels": pa.string(), "score": pa.float64()}
+    return pa.array(rows, pa.struct(list(kinds.items())))
+
+
+def _best_cover(template: Template, places: dict[int, list[int]], tells: list[tuple[int, int]], n: int, least_cover: float) -> float:
+    """The largest share of the template that neighbouring diagonals hold where its telling words stand; 0 if none."""
+    best = 0.0
+    for diagonal in places:
+        # where the template would begin, for each of its places that was hit
+        begins = {p: diagonal + drift for drift in range(DRIFT, -1, -1) for p in places.get(diagonal + drift, ())}
+        cover = len(begins) / len(template.grams)
+        if cover < least_cover or cover <= best:
+            continue
+        begin, end = max(begins[min(begins)], 0), min(begins[max(begins)] + template.n_words, n)
+        inside = tells[bisect_left(tells, (begin, -1)) : bisect_left(tells, (end, -1))]
+        before = tells[bisect_left(tells, (begin - DENIAL_REACH, -1)) : bisect_left(tells, (begin, -1))]
+        if [word for _, word in inside] == template.telling and not any(TELLING_WORDS[word] in DENIALS for _, word in before):
+            best = cover
+    return best
