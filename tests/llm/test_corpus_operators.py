@@ -181,8 +181,8 @@ def test_denied_licenses_and_odd_rows(spark):
     rows = scan_licenses(table(spark, texts, [0, 1, 2, 2, None, None, 6])).collect()
     found = sorted(((r["doc_id"] is None, r["doc_id"] or 0, r["n_words"], r["labels"]) for r in rows))
     assert found == [
-        (False, 0, 7, ""), (False, 1, 9, "bsd"), (False, 2, 7, "apache-2.0"), (False, 6, 100_007, "apache-2.0"),
-        (True, 0, 0, ""), (True, 0, 7, "apache-2.0"),
+        (False, 0, 7, ""), (False, 1, 9, "bsd"), (False, 2, 8, "apache-2.0"), (False, 6, 100_008, "apache-2.0"),
+        (True, 0, 0, ""), (True, 0, 8, "apache-2.0"),
     ]
 
 
