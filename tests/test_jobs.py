@@ -275,7 +275,7 @@ def test_update_deltas_compact_without_changing_results(spark, sf001):
     for i in range(4):
         log.where((F.col("_us") > bounds[i]) & (F.col("_us") <= bounds[i + 1])).drop("_us").write.mode("append").parquet(src)
         finish([ws.start_event_dedup(stream_messages(spark, src), f"{work}/dedup")])
-    writer = ws._delta_writer(f"{work}/dedup", lambda spark, upto: ws.latest_per_key(spark, f"{work}/dedup", ["event_id"], upto, keep_batch=True), compact_every=2)
+    writer = ws.delta_writer(f"{work}/dedup", lambda spark, upto: ws.latest_per_key(spark, f"{work}/dedup", ["event_id"], upto, keep_batch=True), compact_every=2)
     last = spark.read.parquet(f"{work}/dedup/deltas").drop("batch_id").where("_batch = 3").drop("_batch")
     writer(last, 4)
     assert fs.list_names(spark, f"{work}/dedup/compacted") == ["upto=4"]
