@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewell.operators import orders as ops
+from tidewell.operators import unusual_orders as unusual
 from tidewell.operators.quality import (
     ORDERS_EXTRACT, ORDERS_RAW, ORDERS_TYPED, ValidationError, suites_report, validation_gate,
 )
@@ -75,6 +76,11 @@ def approx_order_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return ops.amount_quantiles_by_month(cleaned_orders(spark, data_dir))
 
 
+def unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders to screen for fraud: far above what the customer had spent per order before."""
+    return unusual.unusual_orders(typed_orders(spark, data_dir))
+
+
 def orders_etl(spark: SparkSession, data_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Run the whole batch into a fresh run folder and return the loaded rows."""
     run = run_orders_etl(spark, order_extract(spark, data_dir), run_ts, run_dir(spark, "orders_etl"))
@@ -236,3 +242,19 @@ WITH clean AS ({CLEAN_ORDERS_SQL})
 SELECT order_id, customer_id, CAST(CAST(round(amount, 2) AS DECIMAL(10,2)) AS DOUBLE) AS amount, processed_timestamp
 FROM clean
 """
+
+UNUSUAL_ORDERS_SQL = f"""
+WITH timed AS (
+  SELECT order_id, customer_id, amount,
+         CASE WHEN regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+              THEN try_strptime(replace(order_date, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS order_time
+  FROM ({TYPED_ORDERS_SQL})
+), one AS (
+  SELECT * FROM timed WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND amount IS NOT NULL AND order_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY amount, order_time, customer_id) = 1
+), seen AS (
+  SELECT order_id, customer_id, order_time, amount, count(*) OVER w AS earlier_orders, avg(amount) OVER w AS usual_amount, stddev_pop(amount) OVER w AS deviation
+  FROM one WINDOW w AS (PARTITION BY customer_id ORDER BY order_time RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+)
+SELECT * FROM seen WHERE earlier_orders >= 5 AND round(amount - usual_amount - 3 * deviation, 9) >= 0.01
+"""

@@ -5,15 +5,20 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.operators import anomaly_risk as risk
 from tidewell.operators import regression as ops
 from tidewell.operators.quality import require_non_empty
 from tidewell.plans.features import current
+from tidewell.plans.sensor import valid
 from tidewell.session import run_dir
 from tidewell.sinks import fs
+from tidewell.sinks.staging import stage
 from tidewell.sources.tables import read_table
 
 
@@ -77,6 +82,40 @@ def device_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.score_unlabelled(LinearRegressionModel.load(path), current(spark, data_dir), read_table(spark, data_dir, "device_labels"))
 
 
+def run_risk_training(days: DataFrame, runs_dir: str, *, penalty: float = 0.01) -> DataFrame:
+    """Fit the risk of an anomaly on the next day and record the run: parameters, training rows and log
+    loss appended to the run table, the model saved beside it. Returns the recorded run.
+
+    Fails, recording nothing, without training rows or if all of them have the same outcome.
+    """
+    spark = days.sparkSession
+    known = days.where(F.col("target").isNotNull())
+    rows, hits = known.agg(F.count("*"), F.sum("target")).first()
+    if not rows or hits in (0, rows):
+        raise ValueError(f"can't learn the risk of anomalies: {int(hits or 0)} of {rows} training rows are followed by one")
+    scales = risk.feature_scales(known)
+    train = risk.scaled(known, scales)
+    model = risk.fit_risk(train, penalty)
+    chance = vector_to_array("probability")[F.col("target").cast("int")]
+    log_loss = model.transform(train).agg(F.avg(-F.log(chance))).first()[0]
+    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    model_path = f"{runs_dir}/device_anomaly_risk/models/{run_id}"
+    model.write().save(model_path)
+    parameters = json.dumps({"model_type": "LogisticRegression", "penalty": penalty, "scales": scales})
+    run = spark.createDataFrame([(run_id, parameters, rows, log_loss, model_path)], "run_id string, parameters string, train_rows bigint, log_loss double, model_path string")
+    run.write.mode("append").parquet(f"{runs_dir}/device_anomaly_risk/runs")
+    return run
+
+
+def device_anomaly_risk(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 3, 30)) -> DataFrame:
+    """The risk of an anomaly tomorrow for every device that reported on ``as_of``, by the saved model."""
+    days = stage(risk.device_days(valid(spark, data_dir), as_of), "device-days")
+    run = run_risk_training(days, run_dir(spark, "risk")).first()
+    today = risk.scaled(days.where(F.col("day") == F.lit(as_of)), json.loads(run["parameters"])["scales"])
+    scored = LogisticRegressionModel.load(run["model_path"]).transform(today)
+    return scored.select("device_id", "readings", vector_to_array("probability")[1].alias("risk"))
+
+
 # Reference SQL (DuckDB), used by the tests.
 
 TRAINING_SET_SQL = """
