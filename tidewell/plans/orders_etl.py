@@ -39,6 +39,25 @@ class OrdersRun:
     rows_loaded: int
 
 
+def raw_path(out_dir: str) -> str:
+    return f"{out_dir}/raw/orders"
+
+
+def clean_path(out_dir: str) -> str:
+    return f"{out_dir}/staging/orders_clean"
+
+
+def write_outputs(clean: DataFrame, out_dir: str, warehouse: Warehouse | None = None) -> tuple[str, str, int]:
+    """Write the cleaned rows as a CSV folder, one CSV file and the warehouse table. Returns the paths of
+    the first two and the number of rows."""
+    loaded = Observation("orders_loaded")
+    csv_folder = f"{out_dir}/processed/{WAREHOUSE_TABLE}"
+    write_csv(clean.observe(loaded, F.count(F.lit(1)).alias("rows")), csv_folder)
+    single_csv = export_single_csv(clean, f"{out_dir}/processed/{WAREHOUSE_TABLE}.csv", replace=True)
+    (warehouse or Warehouse(path=f"{out_dir}/warehouse")).refresh(conform_warehouse(clean), WAREHOUSE_TABLE)
+    return csv_folder, single_csv, int(loaded.get["rows"])
+
+
 def run_orders_etl(
     spark: SparkSession,
     extract: DataFrame,
@@ -52,22 +71,15 @@ def run_orders_etl(
     gate = validation_gate(typed, ORDERS_TYPED)
     rows_extracted = int(gate[0]["element_count"])
 
-    raw_copy = f"{out_dir}/raw/orders"
+    raw_copy = raw_path(out_dir)
     land_table(extract, raw_copy)
 
     # One materialised copy of the cleaned rows feeds every output: the run time and the
     # dedup survivor are decided once, and the lineage is cut.
-    staged_path = f"{out_dir}/staging/orders_clean"
+    staged_path = clean_path(out_dir)
     clean_orders(typed, run_ts).write.mode("overwrite").parquet(staged_path)
     clean = spark.read.parquet(staged_path)
-
-    loaded = Observation("orders_loaded")
-    csv_folder = f"{out_dir}/processed/{WAREHOUSE_TABLE}"
-    write_csv(clean.observe(loaded, F.count(F.lit(1)).alias("rows")), csv_folder)
-    rows_loaded = int(loaded.get["rows"])
-    single_csv = export_single_csv(clean, f"{out_dir}/processed/{WAREHOUSE_TABLE}.csv", replace=True)
-
-    (warehouse or Warehouse(path=f"{out_dir}/warehouse")).refresh(conform_warehouse(clean), WAREHOUSE_TABLE)
+    csv_folder, single_csv, rows_loaded = write_outputs(clean, out_dir, warehouse)
     fs.write_text(
         spark,
         f"{out_dir}/run_log.json",

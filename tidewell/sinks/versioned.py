@@ -54,3 +54,9 @@ def upsert_version(spark: SparkSession, root: str, merge, updates: DataFrame, ve
     new_version = (before + 1 if before is not None else 0) if version is None else version
     write_version(merge(previous, updates), root, new_version)
     return new_version
+
+
+def replace_all_versions(rows: DataFrame, root: str) -> None:
+    """Write ``rows`` as new versions until no older one is left. They must not be read from the table."""
+    for _ in range(KEPT_VERSIONS):
+        upsert_version(rows.sparkSession, root, lambda _previous, new: new, rows)
