@@ -11,6 +11,9 @@ from tidewell.session import run_dir
 from tidewell.sinks.versioned import read_latest, upsert_version
 from tidewell.sources.tables import read_table
 
+EVENT_ORDER = ["timestamp", "event_id", "partition", "offset"]
+ARRIVAL_ORDER = ["msg_ts", "partition", "offset"]
+
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feature_rows")
@@ -49,8 +52,7 @@ def feature_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_features_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features recomputed from every valid reading in event-time order."""
-    order = ["timestamp", "event_id", "partition", "offset"]
-    return ops.device_features(valid(spark, data_dir), order, F.col("timestamp"))
+    return ops.device_features(valid(spark, data_dir), EVENT_ORDER, F.col("timestamp"))
 
 
 # Reference SQL (DuckDB), used by the tests.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewell.operators import sensor as ops
 from tidewell.operators.features import device_features
 from tidewell.plans import features, orders, sensor, streams
+from tidewell.sinks.staging import stage
 
 RULE_COLUMNS = ["dataset", "rule", "success", "element_count", "unexpected_count", "missing_count"]
 
@@ -50,8 +51,10 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     the same valid readings in arrival order: what is left is the effect of late arrival alone.
     """
     streamed = streams.device_feature_stream(spark, data_dir).alias("s")
-    backfill = features.device_features_backfill(spark, data_dir).alias("b")
-    arrival = device_features(sensor.valid(spark, data_dir), ["msg_ts", "partition", "offset"], F.col("timestamp")).alias("a")
+    ordered_by = dict.fromkeys([*features.EVENT_ORDER, *features.ARRIVAL_ORDER])
+    readings = stage(sensor.valid(spark, data_dir).select("device_id", "reading_value", *ordered_by), "valid-readings")
+    backfill = device_features(readings, features.EVENT_ORDER, F.col("timestamp")).alias("b")
+    arrival = device_features(readings, features.ARRIVAL_ORDER, F.col("timestamp")).alias("a")
     seconds = F.col("s.timestamp").cast("decimal(20,0)") - F.col("b.timestamp").cast("decimal(20,0)")
     return (
         streamed.join(backfill, F.col("s.device_id") == F.col("b.device_id"), "left")
