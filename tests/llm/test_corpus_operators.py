@@ -14,7 +14,7 @@ from tidewell.llm.decontamination import find_leaks, remove_leaks
 from tidewell.llm.html_text import extract_main_text, main_text
 from tidewell.llm.language import fit_languages, identify_languages
 from tidewell.llm.licenses import PHRASES, TEMPLATES, scan_licenses
-from tidewell.llm.line_dedup import dedup_lines
+from tidewell.llm.line_dedup import PAIRS_PER_EDIT, _pair_parities, _within_edits, dedup_lines
 from tidewell.llm.mixing import mix_sources, source_weights
 from tidewell.llm.near_duplicates import near_duplicates
 from tidewell.llm.quality_rules import POLICIES, RULES, apply_policy, policy_ablations, quality_ledger
@@ -336,6 +336,25 @@ def test_line_dedup_equals_brute_force(spark, edits):
     assert dedup_lines(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_bit_masks_agree_with_the_edit_distance(spark, edits):
+    rng = random.Random(edits)
+    pairs = [("", ""), ("", "ab"), ("aé😀b", "a😀b"), ("ab", "ba")]
+    for _ in range(400):
+        a = rng.choices("abé😀", k=rng.randint(0, 12))
+        b = list(a)
+        for _ in range(rng.randint(0, edits + 2)):
+            i = rng.randint(0, len(b))
+            b[i : i + rng.randint(0, 1)] = rng.choice(["", "a", "é"])
+        pairs.append(("".join(a), "".join(b)))
+    changed = F.bit_count(_pair_parities(F.col("a")).bitwiseXOR(_pair_parities(F.col("b"))))
+    rows = spark.createDataFrame(pairs, "a string, b string").select("a", "b", _within_edits(F.col("a"), F.col("b"), edits).alias("near"), changed.alias("changed"))
+    for a, b, near, changed in rows.collect():
+        distance = edit_distance(a, b)
+        assert near == (distance <= edits), (a, b)
+        assert changed <= PAIRS_PER_EDIT * distance
+
+
 def test_lines_go_only_for_lines_that_stay(spark):
     chain = ["x" * 2 * i + "a" * (40 - 2 * i) for i in range(8)]
     kept = dedup_lines(table(spark, chain)).where("n_lines_removed = 0").collect()

@@ -3,8 +3,9 @@
 Lines are compared over the whole corpus. Equal lines meet by hash. For the others, a line cut into
 ``edits + 1`` segments keeps at least one of them whole under ``edits`` edits: its segments index
 it, and longer or equally long lines probe the index with the substrings that could be that
-segment, given both lengths. Only lines that meet there are compared by edit distance, and a
-comparison ends at the first earlier line that is near enough.
+segment, given both lengths. Lines that meet there are compared until an earlier one is near enough:
+first by the parities of their character pairs, which few edits change little, then by edit distance,
+whose band around the diagonal is one bit mask for each number of edits.
 
 A line goes only for one that stays, so lines are settled in rounds: those without an earlier near
 line stay, those near one of them go, and the next round has the rest.
@@ -21,6 +22,8 @@ from tidewell.sinks.staging import stage
 
 # Lines of one segment key that are compared by one task.
 KEY_LINES = 1_000
+# A replaced character ends two pairs of neighbours and begins two; no edit changes more.
+PAIRS_PER_EDIT = 4
 
 
 def dedup_lines(
@@ -98,7 +101,8 @@ def _near_lines(lines: DataFrame, edits: int) -> DataFrame:
     met = stage(index.join(probing.select("key").distinct(), "key", "left_semi").distinct(), "indexed-lines")
     wanted = probing.select("line").union(met.select("line")).distinct()
     texts = stage(
-        lines.join(wanted, "line").groupBy("line").agg(F.min("place").alias("first"), F.min("text").alias("text")), "line-texts"
+        lines.join(wanted, "line").groupBy("line").agg(F.min("place").alias("first"), F.min("text").alias("text"))
+        .withColumn("pairs", _pair_parities(F.col("text"))), "line-texts",
     )
     blocks = F.ceil(F.count("*") / KEY_LINES).cast("int").alias("blocks")
     common = probing.union(met).groupBy("key").agg(blocks).where("blocks > 1")
@@ -130,7 +134,8 @@ def _after_near(later: DataFrame, earlier: DataFrame, probing: DataFrame, met: D
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
     near = (
         (F.col("a.key") == F.col("b.key")) & (F.col("a.block") == F.col("b.block")) & (F.col("b.first") < F.col("a.first"))
-        & (F.levenshtein(F.col("a.text"), F.col("b.text"), edits) >= 0)
+        & (F.bit_count(F.col("a.pairs").bitwiseXOR(F.col("b.pairs"))) <= PAIRS_PER_EDIT * edits)
+        & _within_edits(F.col("a.text"), F.col("b.text"), edits)
     )
     found = [
         own.join(later, "line").select("*", own_block).alias("a")
@@ -138,3 +143,49 @@ def _after_near(later: DataFrame, earlier: DataFrame, probing: DataFrame, met: D
         for own, others in ((probing, met), (met, probing))
     ]
     return found[0].union(found[1]).distinct()
+
+
+def _characters(text: Column) -> Column:
+    """Spark splits an empty text into one empty string, which isn't a character."""
+    return F.array_remove(F.split(text, ""), "")
+
+
+def _pair_parities(text: Column) -> Column:
+    """64 bits: for each hash of two neighbouring characters, whether it occurs an odd number of times."""
+    begin = F.struct(F.lit("").alias("last"), F.lit(0).cast("long").alias("bits"))
+
+    def add(seen: Column, char: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(seen["last"], char), F.lit(64)))
+        return F.struct(char.alias("last"), seen["bits"].bitwiseXOR(bit).alias("bits"))
+
+    return F.aggregate(_characters(text), begin, add, lambda seen: seen["bits"])
+
+
+def _within_edits(a: Column, b: Column, edits: int) -> Column:
+    """Whether at most ``edits`` insertions, deletions or replacements turn ``b`` into ``a``.
+
+    Once the first ``i`` characters of ``b`` are read, bit ``d`` of mask ``e`` tells whether they become the first
+    ``i + d - edits`` of ``a`` within ``e`` edits. All places of the band advance together.
+    """
+    band = range(2 * edits + 1)
+    begin = [sum(1 << d for d in band if 0 <= d - edits <= e) for e in range(edits + 1)]
+
+    def equal_places(chars: Column) -> Column:
+        """For each character of ``b``, the places of the band where ``a`` has the same."""
+        return F.transform(_characters(b), lambda char, i: sum(
+            (F.when(F.get(chars, i + (d - edits)) == char, 1 << d).otherwise(0) for d in band), F.lit(0)
+        ))
+
+    def advance(masks: Column, equal: Column) -> Column:
+        after = [masks[0].bitwiseAND(equal)]
+        for e in range(1, edits + 1):
+            fewer = masks[e - 1]
+            inserted, deleted = F.shiftright(fewer, 1), F.shiftleft(after[-1], 1).bitwiseAND(F.lit((1 << len(band)) - 1))
+            after.append(masks[e].bitwiseAND(equal).bitwiseOR(fewer).bitwiseOR(inserted).bitwiseOR(deleted))
+        return F.array(*after)
+
+    # an array of one element, so that the characters of a are split once and not for each place
+    equal = F.transform(F.array(_characters(a)), equal_places)[0]
+    reached = F.aggregate(equal, F.array(*map(F.lit, begin)), advance)[edits]
+    end = F.char_length(a) - F.char_length(b) + edits
+    return end.between(0, 2 * edits) & (F.call_function("shiftright", reached, end).bitwiseAND(F.lit(1)) == 1)
