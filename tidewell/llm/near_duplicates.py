@@ -30,7 +30,9 @@ from tidewell.sinks.staging import stage
 
 SKETCH_SIZE = 128
 BAND_ROWS = 4
+# What one task compares exhaustively: shingles that it holds, and documents times shingles.
 BLOCK_ELEMENTS = 2_000_000
+BLOCK_STEPS = 10_000_000_000
 
 
 def near_duplicates(
@@ -133,6 +135,8 @@ def _links_in_mixed_keys(shared: DataFrame, found: DataFrame, sets: DataFrame, s
     placed = shared.join(found, shared["id"] == found["node"], "left").select(
         "key", "id", "n_shingles", "low", F.coalesce("component", "id").alias("component")
     )
+    # two blocks meet in a task, with twice the documents and twice the shingles of one
+    by_steps = 2 * F.sqrt(F.col("size") * (F.col("elements") / BLOCK_STEPS))
     mixed = (
         placed.groupBy("key")
         .agg(
@@ -142,7 +146,7 @@ def _links_in_mixed_keys(shared: DataFrame, found: DataFrame, sets: DataFrame, s
         .where("least <> most")
         # a group of documents often meets in many keys: one of them is enough
         .groupBy("size", "elements", "content").agg(F.min("key").alias("key"))
-        .select("key", F.ceil(F.col("elements") / BLOCK_ELEMENTS).cast("int").alias("blocks"))
+        .select("key", F.ceil(F.greatest(F.col("elements") / BLOCK_ELEMENTS, by_steps)).cast("int").alias("blocks"))
     )
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = (
