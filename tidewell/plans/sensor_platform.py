@@ -18,7 +18,7 @@ from tidewell.operators.regression import training_rows
 from tidewell.plans import DEFAULT_RUN_TS
 from tidewell.plans.streams import (
     CLEAN_READINGS_STREAM_SQL, DEVICE_FEATURE_STREAM_SQL, DOCUMENT_ARCHIVE_SQL, FEATURE_ENRICHMENT_STREAM_SQL, SENSOR_ANOMALY_STREAM_SQL,
-    SENSOR_FILE, SENSOR_POINTS_SQL, SENSOR_QUARANTINE_SQL, feature_snapshot,
+    SENSOR_POINTS_SQL, SENSOR_QUARANTINE_SQL, feature_snapshot,
 )
 from tidewell.plans.training import run_training
 from tidewell.session import command_session, run_dir
@@ -97,7 +97,7 @@ def sensor_platform_run(spark: SparkSession, data_dir: str) -> DataFrame:
     feature_snapshot(spark, data_dir, f"{out}/stored_features")
     for job in STREAM_JOBS:
         options = ["--features", f"{out}/stored_features"] if job == "enrichment" else []
-        if main([job, "--messages", data_dir, "--file-name", SENSOR_FILE, "--out", out, "--now", DEFAULT_RUN_TS.isoformat(), *options]):
+        if main([job, "--messages", table_path(data_dir, "sensor_messages"), "--out", out, "--now", DEFAULT_RUN_TS.isoformat(), *options]):
             raise RuntimeError(f"the {job} job failed")
     failed = main(["training", "--out", out, "--labels", labels])
     ledger = row_ledger(spark, out, spark.read.parquet(labels))
@@ -115,7 +115,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="A job of the sensor platform")
     parser.add_argument("job", choices=[*STREAM_JOBS, "training"])
     parser.add_argument("--out", required=True, help="folder of the platform's outputs, the same for all jobs and runs")
-    parser.add_argument("--messages", help="folder of Parquet files with the message log (stream jobs)")
+    parser.add_argument("--messages", help="Parquet file or folder of them with the message log (stream jobs)")
     parser.add_argument("--file-name", help="read only files of this name or pattern")
     parser.add_argument("--bus", help="bootstrap servers of the message bus, instead of --messages")
     parser.add_argument("--topic", default="telemetry-raw", help="topic to read from the bus")
