@@ -10,6 +10,7 @@ from tidewell.sources.messages import MESSAGE_SCHEMA
 BEGIN = 1_774_828_800
 ROWS = {
     "anomaly_recovery_stream": 1,
+    "clean_readings_stream": 13,
 }
 
 
