@@ -11,6 +11,7 @@ BEGIN = 1_774_828_800
 ROWS = {
     "anomaly_recovery_stream": 1,
     "clean_readings_stream": 13,
+    "device_silence_alerts": 1,
 }
 
 
