@@ -12,6 +12,7 @@ ROWS = {
     "anomaly_recovery_stream": 1,
     "clean_readings_stream": 13,
     "device_silence_alerts": 1,
+    "device_hourly_stats_stream": 2,
 }
 
 
