@@ -13,6 +13,7 @@ ROWS = {
     "clean_readings_stream": 13,
     "device_silence_alerts": 1,
     "device_hourly_stats_stream": 2,
+    "enriched_backlog_read": 1,
 }
 
 
