@@ -14,6 +14,7 @@ ROWS = {
     "device_silence_alerts": 1,
     "device_hourly_stats_stream": 2,
     "enriched_backlog_read": 1,
+    "enriched_json_messages": 14,
 }
 
 
