@@ -15,6 +15,7 @@ ROWS = {
     "device_hourly_stats_stream": 2,
     "enriched_backlog_read": 1,
     "enriched_json_messages": 14,
+    "event_dedup_stream": 14,
 }
 
 
