@@ -16,6 +16,7 @@ ROWS = {
     "enriched_backlog_read": 1,
     "enriched_json_messages": 14,
     "event_dedup_stream": 14,
+    "feature_enrichment_stream": 14,
 }
 
 
