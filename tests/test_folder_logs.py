@@ -17,6 +17,7 @@ ROWS = {
     "enriched_json_messages": 14,
     "event_dedup_stream": 14,
     "feature_enrichment_stream": 14,
+    "readings_above_stored_max": 1,
 }
 
 
