@@ -18,6 +18,7 @@ ROWS = {
     "event_dedup_stream": 14,
     "feature_enrichment_stream": 14,
     "readings_above_stored_max": 1,
+    "sensor_anomaly_stream": 1,
 }
 
 
