@@ -19,6 +19,7 @@ ROWS = {
     "feature_enrichment_stream": 14,
     "readings_above_stored_max": 1,
     "sensor_anomaly_stream": 1,
+    "sensor_points": 14,
 }
 
 
