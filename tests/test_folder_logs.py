@@ -20,6 +20,7 @@ ROWS = {
     "readings_above_stored_max": 1,
     "sensor_anomaly_stream": 1,
     "sensor_points": 14,
+    "sensor_quarantine": 1,
 }
 
 
