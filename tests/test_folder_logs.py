@@ -21,6 +21,7 @@ ROWS = {
     "sensor_anomaly_stream": 1,
     "sensor_points": 14,
     "sensor_quarantine": 1,
+    "stream_quality_monitor": 2,
 }
 
 
