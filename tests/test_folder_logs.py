@@ -22,6 +22,7 @@ ROWS = {
     "sensor_points": 14,
     "sensor_quarantine": 1,
     "stream_quality_monitor": 2,
+    "timeseries_export": 14,
 }
 
 
