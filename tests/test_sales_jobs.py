@@ -10,6 +10,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tidewell.operators.anomaly_risk import DAY_FEATURES, device_days
 from tidewell.operators.demand import demand_forecast
@@ -99,6 +101,13 @@ def test_risk_is_the_minimum_of_the_penalised_loss(spark):
     assert spark.read.parquet(f"{out}/device_anomaly_risk/runs").count() == 1
 
 
+def test_risk_is_learnt_in_a_session_that_has_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    assert run_risk_training(made_up_days(spark), run_dir(spark, "risk-observed")).count() == 1
+
+
 def test_days_after_the_last_one_are_ignored(spark):
     days = made_up_days(spark)
     assert days.where("day > '1970-01-11' OR day = '1970-01-11' AND target IS NOT NULL").count() == 0

@@ -96,11 +96,12 @@ def run_risk_training(days: DataFrame, runs_dir: str, *, penalty: float = 0.01)
     scales = risk.feature_scales(known)
     train = risk.scaled(known, scales)
     model = risk.fit_risk(train, penalty)
-    chance = vector_to_array("probability")[F.col("target").cast("int")]
-    log_loss = model.transform(train).agg(F.avg(-F.log(chance))).first()[0]
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     model_path = f"{runs_dir}/device_anomaly_risk/models/{run_id}"
     model.write().save(model_path)
+    # The saved model scores: a fitted one holds its session, which can't go to the executors once it has observed metrics.
+    chance = vector_to_array("probability")[F.col("target").cast("int")]
+    log_loss = LogisticRegressionModel.load(model_path).transform(train).agg(F.avg(-F.log(chance))).first()[0]
     parameters = json.dumps({"model_type": "LogisticRegression", "penalty": penalty, "scales": scales})
     run = spark.createDataFrame([(run_id, parameters, rows, log_loss, model_path)], "run_id string, parameters string, train_rows bigint, log_loss double, model_path string")
     run.write.mode("append").parquet(f"{runs_dir}/device_anomaly_risk/runs")
