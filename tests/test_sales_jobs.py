@@ -10,9 +10,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import Observation
+from pyspark.sql import Observation, Window
 from pyspark.sql import functions as F
 
+from tidewell.operators import recommendations as recommendation_job
 from tidewell.operators.anomaly_risk import DAY_FEATURES, device_days
 from tidewell.operators.demand import demand_forecast
 from tidewell.operators.recommendations import recommendations
@@ -40,6 +41,21 @@ def test_recommendations_for_baskets_of_any_size(spark, large_basket):
     assert {tuple(r) for r in found} == want and len(found) == len(want)
 
 
+def test_recommendations_shuffle_only_the_best_scores(spark, monkeypatch):
+    monkeypatch.setattr(recommendation_job, "BLOCK_ENTRIES", 100)
+    rows = spark.createDataFrame([(b, (7 * b + k * k) % 40) for b in range(60) for k in range(5)], "basket long, item long")
+    bought = rows.select(F.expr("basket % 9 AS buyer"), "item").where("item % 3 > 0")
+    found = recommendations(rows, bought, top=4)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Window") < plan.index("Exchange") < plan.index("FlatMapCoGroupsInArrow")
+    assert "HashAggregate" not in plan[: plan.index("FlatMapCoGroupsInArrow")]
+    pairs = rows.distinct().alias("a").join(rows.distinct().alias("b"), "basket").where("a.item <> b.item").select("a.item", F.col("b.item").alias("other"))
+    sums = bought.distinct().join(pairs, "item").groupBy("buyer", F.col("other").alias("item")).count().join(bought, ["buyer", "item"], "left_anti")
+    place = F.row_number().over(Window.partitionBy("buyer").orderBy(F.desc("count"), "item"))
+    want = sums.select("buyer", place.alias("position"), "item", "count").where("position <= 4")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_recommendations_without_rows(spark):
     none = spark.createDataFrame([], "basket long, item long")
     assert recommendations(none, none.withColumnRenamed("basket", "buyer")).count() == 0
